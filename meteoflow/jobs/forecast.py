@@ -66,7 +66,9 @@ def history_before(spark: SparkSession, root: str, date: str = FC.DEFAULT_DATE)
 def _distance_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     a = (f"pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2}))"
          f" * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2)")
-    return f"(2 * 6367 * asin(sqrt(least(1.0, {a}))))"
+    # CASE rather than least(): least(1, NULL) is 1 in DuckDB, which would
+    # turn a missing coordinate into half the Earth's circumference.
+    return f"(2 * 6367 * asin(sqrt(CASE WHEN ({a}) > 1 THEN 1.0 ELSE ({a}) END)))"
 
 
 _HOUR = "CASE WHEN regexp_full_match(substr(t.time, 1, 2), '[0-9]{2}') THEN CAST(substr(t.time, 1, 2) AS INTEGER) END"
