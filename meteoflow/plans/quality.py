@@ -20,20 +20,24 @@ def merge_reading_corrections(t: DataFrame) -> DataFrame:
 def correction_report(t: DataFrame) -> DataFrame:
     """Readings delivered in two or more distinct (value, quality) versions.
 
-    All measures are partial aggregates over the key: distinct counts of
-    structs (nulls compare equal inside a struct), and the first and latest
-    versions as min/max of a struct whose field order is the tie-break.
+    One distinct aggregate (versions) and otherwise plain min/max over the
+    key: a key has two (value, quality) versions
+    exactly when the smallest and largest (value, quality) struct differ
+    (structs compare nulls as equal); the first and latest versions are the
+    min and max of a struct whose field order is the tie-break.
     """
     v = F.col("value")
+    kind = F.struct(v.alias("value"), F.col("quality").alias("quality"))
     latest = F.max(F.struct(F.col("loaded_at"), v.isNotNull().alias("has"), v.alias("value")))
     first = F.min(F.struct(F.col("loaded_at"), v.isNull().alias("missing"), (-v).alias("neg")))
     out = t.groupBy(*READING_KEY).agg(
-        F.count_distinct(F.struct("value", "quality")).alias("_kinds"),
+        F.min(kind).alias("_lo"),
+        F.max(kind).alias("_hi"),
         F.count_distinct(F.struct("value", "quality", "loaded_at")).alias("versions"),
         first.alias("_first"),
         latest.alias("_latest"),
     )
-    return out.where(F.col("_kinds") >= 2).select(
+    return out.where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(
         *READING_KEY,
         "versions",
         (-F.col("_first.neg")).alias("first_value"),
