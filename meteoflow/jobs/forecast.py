@@ -32,7 +32,9 @@ def batch_forecast(spark: SparkSession, root: str) -> DataFrame:
     return FC.batch_forecast(temperature(spark, root), stations(spark, root), forecast_requests(spark, root))
 
 
-def rejected_forecast_requests(spark: SparkSession, root: str) -> DataFrame:
+def forecast_request_problems(spark: SparkSession, root: str) -> DataFrame:
+    """Queued requests that cannot be served as asked: no coordinates, or
+    target hours outside 0..24 (listed)."""
     return FC.rejected_requests(forecast_requests(spark, root))
 
 
@@ -181,4 +183,11 @@ STATION_DISTANCES_SQL = f"""
 SELECT station, {_distance_sql("58.4274", "14.826", "lat", "lon")} AS distance_km FROM stations
 """
 
+FORECAST_REQUEST_PROBLEMS_SQL = """
+SELECT request_id, place, lat IS NULL AS no_coordinates,
+       list_filter(hours, lambda h: NOT (h BETWEEN 0 AND 24)) AS hours_out_of_range
+FROM forecast_requests
+WHERE lat IS NULL OR len(list_filter(hours, lambda h: NOT (h BETWEEN 0 AND 24))) > 0
+"""
+
 HISTORY_BEFORE_SQL = "SELECT * FROM temperature_readings WHERE date < DATE '2013-07-04'"

@@ -67,10 +67,11 @@ CASES = {
     "reading_kernel_weights": (forecast.reading_kernel_weights, forecast.READING_KERNEL_WEIGHTS_SQL),
     "station_distances": (forecast.station_distances, forecast.STATION_DISTANCES_SQL),
     "history_before": (forecast.history_before, forecast.HISTORY_BEFORE_SQL),
+    "forecast_request_problems": (forecast.forecast_request_problems, forecast.FORECAST_REQUEST_PROBLEMS_SQL),
 }
 
 # Jobs whose results must not be empty on the sf0.01 tables.
-NON_EMPTY = set(CASES) - {"stations_without_coordinates"}
+NON_EMPTY = set(CASES) - {"stations_without_coordinates", "forecast_request_problems"}
 
 
 @pytest.fixture(scope="module")
