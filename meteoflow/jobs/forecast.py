@@ -191,3 +191,46 @@ WHERE lat IS NULL OR len(list_filter(hours, lambda h: NOT (h BETWEEN 0 AND 24)))
 """
 
 HISTORY_BEFORE_SQL = "SELECT * FROM temperature_readings WHERE date < DATE '2013-07-04'"
+
+
+def forecast_bandwidth_search(spark: SparkSession, root: str, **params) -> DataFrame:
+    return FC.forecast_bandwidth_search(temperature(spark, root), stations(spark, root), **params)
+
+
+FORECAST_BANDWIDTH_SEARCH_SQL = f"""
+WITH tg AS (
+  SELECT row_number() OVER () AS tid, t.date AS d, s.lat AS plat, s.lon AS plon, {_HOUR} AS thr, t.value AS tv
+  FROM temperature_readings t JOIN stations s ON t.station = s.station
+  WHERE t.value IS NOT NULL AND s.lat IS NOT NULL AND s.lon IS NOT NULL
+    AND t.date IN (DATE '2013-07-04', DATE '2014-01-15')),
+hs AS (
+  SELECT t.date, t.value, s.lat, s.lon, {_HOUR} AS hr
+  FROM temperature_readings t JOIN stations s ON t.station = s.station
+  WHERE t.value IS NOT NULL AND s.lat IS NOT NULL AND s.lon IS NOT NULL AND t.date < DATE '2014-01-15'),
+g AS (
+  SELECT tg.tid, tg.d, tg.plat, tg.plon, tg.thr, tg.tv, hs.value,
+         {_distance_sql("tg.plat", "tg.plon", "hs.lat", "hs.lon")} AS dist,
+         least((tg.d - hs.date) % 365, 365 - (tg.d - hs.date) % 365) AS dg,
+         least(abs(tg.thr - hs.hr), 24 - abs(tg.thr - hs.hr)) AS hg
+  FROM tg JOIN hs ON hs.date < tg.d),
+b AS (
+  SELECT a.x AS bk, b.y AS bd, c.z AS bh
+  FROM (SELECT unnest([100.0, 200.0, 400.0]) AS x) a, (SELECT unnest([6.0, 12.0, 24.0]) AS y) b,
+       (SELECT unnest([1.0, 2.0, 4.0]) AS z) c),
+w AS (
+  SELECT b.bk, b.bd, b.bh, g.tid, g.tv, g.value,
+         exp(-pow(g.dist / b.bk, 2)) AS kd, exp(-pow(g.dg / b.bd, 2)) AS ky, exp(-pow(g.hg / b.bh, 2)) AS kh
+  FROM g, b),
+f AS (
+  SELECT bk, bd, bh, tid, tv,
+         sum((kd + ky + kh) * value) / sum(kd + ky + kh) AS fs,
+         sum(kd * ky * kh * value) / nullif(sum(kd * ky * kh), 0) AS fp
+  FROM w GROUP BY bk, bd, bh, tid, tv),
+e AS (
+  SELECT 'sum' AS kernel, bk, bd, bh, fs AS fc, tv FROM f
+  UNION ALL SELECT 'product', bk, bd, bh, fp, tv FROM f),
+m AS (
+  SELECT kernel, bk AS h_distance, bd AS h_days, bh AS h_hours, count(*) AS targets, avg(abs(fc - tv)) AS mae
+  FROM e WHERE fc IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT *, row_number() OVER (PARTITION BY kernel ORDER BY mae, h_distance, h_days, h_hours) = 1 AS best FROM m
+"""

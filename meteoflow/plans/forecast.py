@@ -331,3 +331,88 @@ def station_distances(stations: DataFrame, lat: float = DEFAULT_LAT, lon: float
     return stations.select(
         "station", haversine_km(F.lit(float(lat)), F.lit(float(lon)), F.col("lat"), F.col("lon")).alias("distance_km")
     )
+
+
+def forecast_bandwidth_search(t: DataFrame, stations: DataFrame, dates=("2013-07-04", "2014-01-15"),
+                              km=(100.0, 200.0, 400.0), days=(6.0, 12.0, 24.0),
+                              hours=(1.0, 2.0, 4.0)) -> DataFrame:
+    """Mean absolute error of both forecasts for every bandwidth triple.
+
+    Targets are the readings of the evaluation dates (with a value and a
+    placed station), each forecast at its station, date and hour from the
+    history strictly before that date. The history is reduced once per
+    evaluation date to (station, hour) sums carrying one season-weighted sum
+    per day bandwidth; all triples are then evaluated as columns of the same
+    aggregation, so the readings are scanned once whatever the grid size.
+    ``best`` marks the lowest mae of each kernel (ties: smallest triple).
+    """
+    from pyspark.sql import Window
+
+    spark = t.sparkSession
+    dd = sorted({_date(d) for d in dates})
+    eval_dates = spark.createDataFrame([(d,) for d in dd], "D date")
+    placed = placed_stations(stations)
+    readings = with_value(t).select("station", "date", hour_of("time").alias("h"), "value")
+    daily = readings.groupBy("station", "date", "h").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("sv"))
+    pairs = daily.join(eval_dates, F.col("date") < F.col("D"))
+    sums = [F.sum("n").alias("n"), F.sum("sv").alias("sv")]
+    for j, bw in enumerate(days):
+        ky = gaussian(day_gap(F.col("D"), F.col("date")), bw)
+        sums += [F.sum(ky * F.col("n")).alias(f"yn{j}"), F.sum(ky * F.col("sv")).alias(f"ysv{j}")]
+    summary = pairs.groupBy("D", "station", "h").agg(*sums).join(placed, "station")
+
+    targets = with_value(t).where(F.col("date").isin(*dd)).join(placed, "station").select(
+        F.col("date").alias("D"), F.col("station").alias("target"), F.col("lat").alias("plat"),
+        F.col("lon").alias("plon"), hour_of("time").alias("hour"), "value",
+    )
+    places = targets.groupBy("D", "target", "plat", "plon").agg(F.collect_set("hour").alias("hours"))
+    joined = places.join(summary, "D")
+    dist = haversine_km(F.col("plat"), F.col("plon"), F.col("lat"), F.col("lon"))
+    joined = joined.withColumns({f"kd{i}": gaussian(dist, bw) for i, bw in enumerate(km)})
+    per_hour_aggs = [F.sum("n").alias("N"), F.sum("sv").alias("SV")]
+    for i in range(len(km)):
+        per_hour_aggs += [F.sum(F.col(f"kd{i}") * F.col("n")).alias(f"KDN{i}"),
+                          F.sum(F.col(f"kd{i}") * F.col("sv")).alias(f"KDSV{i}")]
+    for j in range(len(days)):
+        per_hour_aggs += [F.sum(f"yn{j}").alias(f"YN{j}"), F.sum(f"ysv{j}").alias(f"YSV{j}")]
+        for i in range(len(km)):
+            per_hour_aggs += [F.sum(F.col(f"kd{i}") * F.col(f"yn{j}")).alias(f"KDYN{i}_{j}"),
+                              F.sum(F.col(f"kd{i}") * F.col(f"ysv{j}")).alias(f"KDYSV{i}_{j}")]
+    per_hour = joined.groupBy("D", "target", "h", "hours").agg(*per_hour_aggs)
+    per_target = per_hour.withColumn("hour", F.explode("hours"))
+    gap = hour_gap(F.col("hour"), F.col("h"))
+    per_target = per_target.withColumns({f"kh{k}": gaussian(gap, bw) for k, bw in enumerate(hours)})
+    combo_sums = []
+    combos = []
+    for i, bkm in enumerate(km):
+        for j, bday in enumerate(days):
+            for k, bhour in enumerate(hours):
+                kh = F.col(f"kh{k}")
+                tag = f"{i}_{j}_{k}"
+                combo_sums += [
+                    F.sum(F.col(f"KDSV{i}") + F.col(f"YSV{j}") + kh * F.col("SV")).alias(f"sn{tag}"),
+                    F.sum(F.col(f"KDN{i}") + F.col(f"YN{j}") + kh * F.col("N")).alias(f"sd{tag}"),
+                    F.sum(kh * F.col(f"KDYSV{i}_{j}")).alias(f"pn{tag}"),
+                    F.sum(kh * F.col(f"KDYN{i}_{j}")).alias(f"pd{tag}"),
+                ]
+                combos.append(F.struct(
+                    F.lit(float(bkm)).alias("h_distance"), F.lit(float(bday)).alias("h_days"),
+                    F.lit(float(bhour)).alias("h_hours"),
+                    (F.col(f"sn{tag}") / F.col(f"sd{tag}")).alias("f_sum"),
+                    F.try_divide(F.col(f"pn{tag}"), F.col(f"pd{tag}")).alias("f_product"),
+                ))
+    forecasts = per_target.groupBy("D", "target", "hour").agg(*combo_sums).select(
+        "D", "target", "hour", F.explode(F.array(*combos)).alias("c")
+    )
+    scored = targets.join(forecasts, ["D", "target", "hour"]).select(
+        "value", "c.h_distance", "c.h_days", "c.h_hours", "c.f_sum", "c.f_product"
+    )
+    long = scored.unpivot(["value", "h_distance", "h_days", "h_hours"], ["f_sum", "f_product"], "kernel", "f")
+    long = long.where(F.col("f").isNotNull()).withColumn(
+        "kernel", F.when(F.col("kernel") == "f_sum", F.lit("sum")).otherwise(F.lit("product"))
+    )
+    errors = long.groupBy("kernel", "h_distance", "h_days", "h_hours").agg(
+        F.count(F.lit(1)).alias("targets"), F.avg(F.abs(F.col("f") - F.col("value"))).alias("mae")
+    )
+    w = Window.partitionBy("kernel").orderBy("mae", "h_distance", "h_days", "h_hours")
+    return errors.withColumn("best", F.row_number().over(w) == 1)

@@ -68,6 +68,7 @@ CASES = {
     "station_distances": (forecast.station_distances, forecast.STATION_DISTANCES_SQL),
     "history_before": (forecast.history_before, forecast.HISTORY_BEFORE_SQL),
     "forecast_request_problems": (forecast.forecast_request_problems, forecast.FORECAST_REQUEST_PROBLEMS_SQL),
+    "forecast_bandwidth_search": (forecast.forecast_bandwidth_search, forecast.FORECAST_BANDWIDTH_SEARCH_SQL),
 }
 
 # Jobs whose results must not be empty on the sf0.01 tables.
