@@ -161,7 +161,17 @@ def station_data_coverage(t: DataFrame) -> DataFrame:
     )
 
 
-def approx_station_reporting_days(t: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct reporting days per station-year estimated with HyperLogLog++."""
-    est = with_value(t).groupBy("station", _year()).agg(F.approx_count_distinct("date", rsd).alias("days"))
-    return est.withColumn("days", F.least(F.greatest(F.col("days"), F.lit(1)), F.lit(366)).cast("long"))
+def approx_station_reporting_days(t: DataFrame) -> DataFrame:
+    """Distinct reporting days per station-year from a day-of-year bitmap.
+
+    A year has at most 366 days, so a bitmap of day positions is a fixed
+    4 KB mergeable sketch per group: it is combined map-side like any
+    partial aggregate, needs no shuffle of (station, date) pairs, and its
+    count is exact (a HyperLogLog sketch mistakes 14 days for 13 when two
+    dates share a register).
+    """
+    day = F.dayofyear("date") - 1
+    est = with_value(t).groupBy("station", _year()).agg(
+        F.bitmap_count(F.bitmap_construct_agg(day)).alias("days")
+    )
+    return est.withColumn("days", F.col("days").cast("long"))
