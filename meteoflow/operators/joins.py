@@ -53,3 +53,12 @@ def peak_readings(r: DataFrame, station_max: DataFrame) -> DataFrame:
     """
     maxima = station_max.select("station", F.col("max_temp").alias("value"))
     return r.join(maxima, ["station", "value"], "inner")
+
+
+def with_network_total(r: DataFrame, network_totals: DataFrame) -> DataFrame:
+    """Attaches the all-station total of each reading's date.
+
+    ``network_totals`` has one row per date (bounded by the calendar), so the
+    planner can broadcast it; readings are never grouped by date.
+    """
+    return r.join(network_totals.withColumnRenamed("total_precip", "network_total"), "date", "inner")

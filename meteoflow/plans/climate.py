@@ -113,7 +113,7 @@ def top_monthly_temperatures(t: DataFrame, n: int = 20, first: int | None = 1960
     return O.top(A.station_monthly_mean(in_years(t, first, last)), n, "avg_temp", "year", "month", "station")
 
 
-def approx_monthly_temperature_quantiles(t: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_monthly_temperature_quantiles(t: DataFrame, accuracy: int = 1000) -> DataFrame:
     """10th, 50th and 90th percentile per month from mergeable quantile sketches.
 
     ``percentile_approx`` keeps a bounded summary per group and map task, so

@@ -22,3 +22,12 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(root, name))
+
+
+def register_views(spark: SparkSession, root: str, names=None) -> list[str]:
+    """Registers the tables under ``root`` as temporary views named after
+    them, so they can be queried with ``spark.sql``; returns the names."""
+    names = list(names) if names is not None else list(TABLE_SCHEMAS)
+    for name in names:
+        load_table(spark, root, name).createOrReplaceTempView(name)
+    return names

@@ -269,3 +269,36 @@ def test_csv_export_and_other_lines(spark, readings, scratch):
     save_regional_precipitation(regional.regional_precipitation(p, members, "R", 2000, 2000),
                                 os.path.join(scratch, "rp"))
     assert [r.value for r in spark.read.text(os.path.join(scratch, "rp")).collect()] == ["('2000-07', 150.0)"]
+
+
+def test_views_and_network_total(spark, data_dir, readings):
+    from meteoflow.operators.aggregates import network_daily_total
+    from meteoflow.operators.joins import with_network_total
+    from meteoflow.sources.tables import register_views
+
+    names = register_views(spark, f"{data_dir}/sf0.001", ["stations", "temperature_readings"])
+    assert names == ["stations", "temperature_readings"]
+    assert spark.sql("SELECT count(*) AS n FROM stations").first().n > 0
+    p = readings([("A", "2000-07-01", 60.0), ("B", "2000-07-01", 40.0), ("B", "2000-07-02", None)])
+    rows = sorted(tuple(r) for r in with_network_total(p, network_daily_total(p)).select("station", "network_total").collect())
+    assert rows == [("A", 100.0), ("B", 100.0)]
+
+
+def test_text_readers(spark, scratch):
+    from meteoflow.sources.lines import read_readings_text, read_station_list_text, read_stations_text
+
+    # Made-up delivered files.
+    files = {"t.csv": "100;2000-01-01;12:00:00;1.5;G\n100;2000-01-02;12:00:00;2.5;G\n",
+             "bad.csv": "100;2000-01-01;12:00:00;x;G\n100;2000-01-02;12:00:00;2.5;G\n",
+             "s.csv": "100;Name;2.0;58.1;15.2;;;10\n200;Other;2.0;;15.0\n300;short\n",
+             "r.csv": "100;region\n200\n"}
+    for name, text in files.items():
+        with open(os.path.join(scratch, name), "w") as fh:
+            fh.write(text)
+    assert read_readings_text(spark, os.path.join(scratch, "t.csv")).count() == 2
+    with pytest.raises(Exception):
+        read_readings_text(spark, os.path.join(scratch, "bad.csv")).collect()
+    assert read_readings_text(spark, os.path.join(scratch, "bad.csv"), mode="PERMISSIVE").count() == 1
+    st = sorted(tuple(r) for r in read_stations_text(spark, os.path.join(scratch, "s.csv")).collect())
+    assert st == [("100", 58.1, 15.2), ("200", None, 15.0)]
+    assert sorted(r.station for r in read_station_list_text(spark, os.path.join(scratch, "r.csv")).collect()) == ["100", "200"]
