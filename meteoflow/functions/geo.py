@@ -17,8 +17,8 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM,
                  swap_axes: bool = False) -> Column:
     """Haversine distance in km between two points given in decimal degrees.
 
-    ``swap_axes=True`` reproduces the original model's distance, which feeds
-    latitude where longitude is expected and vice versa. Nulls propagate.
+    ``swap_axes=True`` gives the literal-axes distance, which feeds latitude
+    where longitude is expected and vice versa. Nulls propagate.
     """
     if swap_axes:
         lat1, lon1, lat2, lon2 = lon1, lat1, lon2, lat2

@@ -36,7 +36,7 @@ def yearly_lows(t: DataFrame, first: int | None = 1950, last: int | None = 2014)
 
 
 def yearly_highs_station_order(t: DataFrame, first: int | None = 1950, last: int | None = 2014) -> DataFrame:
-    """Yearly highs in the saved order of the original job: station text
+    """Yearly highs in the order of the saved tuple-line folders: station text
     descending, then value descending, then year ascending."""
     rows = extreme_stations(in_years(t, first, last).select(_year(), "station", "value"), ["year"], "max", "max_temp")
     return O.by_station_and_measure(rows, "max_temp", "year")

@@ -35,8 +35,8 @@ from meteoflow.functions.kernels import day_gap, gaussian, hour_gap
 from meteoflow.operators.filters import before, with_value
 from meteoflow.operators.joins import placed_stations
 
-# Default model: the place, the day and the hours of the original forecast,
-# and its bandwidths (200 km, 12 days, 2 hours).
+# Default model: the place, the day and the target hours of the standard
+# forecast, and its bandwidths (200 km, 12 days, 2 hours).
 DEFAULT_LAT = 58.4274
 DEFAULT_LON = 14.826
 DEFAULT_DATE = "2013-07-04"
@@ -170,7 +170,7 @@ def forecast_product(t: DataFrame, stations: DataFrame, **kw) -> DataFrame:
 
 
 def forecast_literal_axes(t: DataFrame, stations: DataFrame, **kw) -> DataFrame:
-    """Both forecasts with the original distance that swaps latitude and longitude."""
+    """Both forecasts with the literal-axes distance, which swaps latitude and longitude."""
     return forecast(t, stations, swap_axes=True, **kw)
 
 
