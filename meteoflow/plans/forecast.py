@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoflow.functions.calendar import date_lit, hour_of
@@ -63,29 +63,80 @@ def history(t: DataFrame, stations: DataFrame, date) -> DataFrame:
     return before(with_value(t), _date(date)).join(placed_stations(stations), "station", "inner")
 
 
-def history_summary(t: DataFrame, stations: DataFrame, dates: DataFrame, day_bw: float) -> DataFrame:
-    """Per target date D, station and reading hour: n, sv, yn, ysv over the
-    readings strictly before D (see module doc).
-
-    ``dates`` holds one row per distinct target date in column ``D``. A
-    reading before several target dates joins each of them; the join is a
-    range join against the distinct dates only (bounded by the calendar),
-    and its rows are folded into the per-(D, station, hour) sums in the same
-    stage, never shuffled one by one.
+EPOCH = dt.date(1970, 1, 1)
+# The day kernel repeats every 365 days, so readings 365 days apart share
+# their seasonal distance to any target date.
+CYCLE = 365
+
+
+def _epoch_day(c) -> Column:
+    return F.datediff(c, F.lit(EPOCH))
+
+
+def cycle_series(t: DataFrame) -> DataFrame:
+    """Running totals of the readings per (station, hour, day of the 365-day cycle).
+
+    One row per station, reading hour and date with readings: ``cn`` and
+    ``csv`` are the count and value sum of all readings of that series up to
+    and including the date, and ``ep_next`` is the next date of the series
+    (epoch days), null for its last date. Every series holds at most one row
+    per year, so the window over a series is small whatever the data size,
+    and a station with a large share of readings spreads over 24 * 365 series.
     """
-    readings = with_value(t).select("station", "date", hour_of("time").alias("h"), "value")
-    # Collapse repeats of (station, date, hour) first: the range join below
-    # then sees at most one row per station, day and hour.
-    daily = readings.groupBy("station", "date", "h").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("value").alias("sv")
+    readings = with_value(t).select("station", hour_of("time").alias("h"), _epoch_day(F.col("date")).alias("ep"),
+                                    "value")
+    daily = readings.groupBy("station", "h", "ep").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("sv"))
+    daily = daily.withColumn("k", F.pmod(F.col("ep"), F.lit(CYCLE)))
+    w = Window.partitionBy("station", "h", "k").orderBy("ep")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select(
+        "station", "h", "k", "ep",
+        F.sum("n").over(upto).alias("cn"),
+        F.sum("sv").over(upto).alias("csv"),
+        F.lead("ep").over(w).alias("ep_next"),
     )
-    pairs = daily.join(dates, F.col("date") < F.col("D"))
-    ky = gaussian(day_gap(F.col("D"), F.col("date")), day_bw)
+
+
+def history_pairs(t: DataFrame, dates: DataFrame) -> DataFrame:
+    """For every target date D and series: the series' totals over the dates
+    strictly before D, with the seasonal gap of the series to D.
+
+    The right row of a series for D is the one whose date is the last before
+    D, i.e. with ep < D <= ep_next. Rows that have a successor cover the
+    interval (ep, ep_next], which is matched to the target dates through an
+    equi-join on 365-day buckets (a range join without a nested loop); the
+    last row of each series matches every later target date. The join emits
+    one row per series and target date, never one per reading.
+    """
+    series = cycle_series(t)
+    # One row per distinct target date: bounded by the calendar (a century
+    # is 36,525 rows), so it is always the side to broadcast. Without the
+    # hint a date list of unknown size could make the planner broadcast
+    # the series instead.
+    targets = F.broadcast(dates.select("D").distinct().select("D", _epoch_day(F.col("D")).alias("tep")).withColumn(
+        "b", F.floor(F.col("tep") / CYCLE)
+    ))
+    bounded = series.where(F.col("ep_next").isNotNull()).withColumn(
+        "b", F.explode(F.sequence(F.floor(F.col("ep") / CYCLE), F.floor(F.col("ep_next") / CYCLE)))
+    )
+    bounded = bounded.join(targets, "b").where((F.col("tep") > F.col("ep")) & (F.col("tep") <= F.col("ep_next")))
+    last = series.where(F.col("ep_next").isNull()).join(targets.drop("b"), F.col("tep") > F.col("ep"))
+    cols = ["D", "station", "h", "cn", "csv", "gap"]
+    m = F.pmod(F.col("tep") - F.col("k"), F.lit(CYCLE))
+    gap = F.least(m, F.lit(CYCLE) - m).alias("gap")
+    return bounded.select("*", gap).select(*cols).unionByName(last.select("*", gap).select(*cols))
+
+
+def history_summary(t: DataFrame, stations: DataFrame, dates: DataFrame, day_bw: float) -> DataFrame:
+    """Per target date D (column ``D`` of ``dates``), station and reading
+    hour: n, sv, yn, ysv over the readings strictly before D (see module doc)."""
+    pairs = history_pairs(t, dates)
+    ky = gaussian(F.col("gap"), day_bw)
     summary = pairs.groupBy("D", "station", "h").agg(
-        F.sum("n").alias("n"),
-        F.sum("sv").alias("sv"),
-        F.sum(ky * F.col("n")).alias("yn"),
-        F.sum(ky * F.col("sv")).alias("ysv"),
+        F.sum("cn").alias("n"),
+        F.sum("csv").alias("sv"),
+        F.sum(ky * F.col("cn")).alias("yn"),
+        F.sum(ky * F.col("csv")).alias("ysv"),
     )
     return summary.join(placed_stations(stations), "station", "inner")
 
@@ -346,19 +397,15 @@ def forecast_bandwidth_search(t: DataFrame, stations: DataFrame, dates=("2013-07
     aggregation, so the readings are scanned once whatever the grid size.
     ``best`` marks the lowest mae of each kernel (ties: smallest triple).
     """
-    from pyspark.sql import Window
-
     spark = t.sparkSession
     dd = sorted({_date(d) for d in dates})
     eval_dates = spark.createDataFrame([(d,) for d in dd], "D date")
     placed = placed_stations(stations)
-    readings = with_value(t).select("station", "date", hour_of("time").alias("h"), "value")
-    daily = readings.groupBy("station", "date", "h").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("sv"))
-    pairs = daily.join(eval_dates, F.col("date") < F.col("D"))
-    sums = [F.sum("n").alias("n"), F.sum("sv").alias("sv")]
+    pairs = history_pairs(t, eval_dates)
+    sums = [F.sum("cn").alias("n"), F.sum("csv").alias("sv")]
     for j, bw in enumerate(days):
-        ky = gaussian(day_gap(F.col("D"), F.col("date")), bw)
-        sums += [F.sum(ky * F.col("n")).alias(f"yn{j}"), F.sum(ky * F.col("sv")).alias(f"ysv{j}")]
+        ky = gaussian(F.col("gap"), bw)
+        sums += [F.sum(ky * F.col("cn")).alias(f"yn{j}"), F.sum(ky * F.col("csv")).alias(f"ysv{j}")]
     summary = pairs.groupBy("D", "station", "h").agg(*sums).join(placed, "station")
 
     targets = with_value(t).where(F.col("date").isin(*dd)).join(placed, "station").select(
