@@ -57,3 +57,22 @@ def test_extremes_do_not_window_raw_readings(spark, data_dir):
 def test_no_forced_broadcast(spark, data_dir):
     for job in (stations.readings_with_coordinates, forecast.forecast_sum, precipitation.regional_precipitation):
         assert "broadcast" not in _optimized(job(spark, f"{data_dir}/sf0.01")).lower()
+
+
+def test_latest_version_is_a_partial_aggregate(spark, data_dir):
+    plan = _plan(quality.merge_reading_corrections(spark, f"{data_dir}/sf0.01"))
+    assert "Window" not in plan
+    assert "partial_min" in plan
+
+
+def test_hot_group_of_copies(spark, readings):
+    # A third of the rows are copies of one reading (made up for the test).
+    from meteoflow.plans import quality as Q
+
+    hot = [("H", "2000-01-01", 5.0, "12:00:00", "G", "2000-01-01 13:00:00")] * 300
+    rest = [(f"S{i}", "2000-01-01", float(i), "12:00:00", "G", "2000-01-01 13:00:00") for i in range(600)]
+    t = readings(hot + rest).repartition(8)
+    merged = Q.merge_reading_corrections(t)
+    assert merged.count() == 601
+    assert Q.dedupe_readings(t).count() == 601
+    assert Q.correction_report(t).count() == 0
