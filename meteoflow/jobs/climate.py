@@ -114,6 +114,11 @@ def approx_station_reporting_days(spark: SparkSession, root: str) -> DataFrame:
     return C.approx_station_reporting_days(temperature(spark, root))
 
 
+def station_month_anomaly(spark: SparkSession, root: str) -> DataFrame:
+    """Station-month mean temperature against the station's normal for that calendar month."""
+    return C.station_month_anomaly(temperature(spark, root))
+
+
 # ---- delivered formats -------------------------------------------------
 
 def yearly_extreme_line(measure: str):
@@ -292,3 +297,16 @@ SELECT station, year, count(*) AS days, CAST(sum(n) AS BIGINT) AS readings, min(
        max(date) AS last_date, CAST(coalesce(max(gap), 0) AS INTEGER) AS longest_gap_days
 FROM g GROUP BY 1, 2
 """
+
+STATION_MONTH_ANOMALY_SQL = f"""
+WITH m AS (
+  SELECT station, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+         {_EXACT_MEAN} AS avg_temp
+  FROM temperature_readings WHERE value IS NOT NULL GROUP BY 1, 2, 3),
+n AS (
+  SELECT station, month, CAST(sum(CAST(avg_temp AS DECIMAL(18,6))) AS DOUBLE) / count(*) AS normal_temp,
+         count(*) AS years
+  FROM m GROUP BY 1, 2)
+SELECT m.station, m.year, m.month, m.avg_temp, n.normal_temp, m.avg_temp - n.normal_temp AS anomaly, n.years
+FROM m JOIN n USING (station, month)
+"""

@@ -175,3 +175,22 @@ def approx_station_reporting_days(t: DataFrame) -> DataFrame:
         F.bitmap_count(F.bitmap_construct_agg(day)).alias("days")
     )
     return est.withColumn("days", F.col("days").cast("long"))
+
+
+def station_month_anomaly(t: DataFrame, first: int | None = None, last: int | None = None) -> DataFrame:
+    """Each station-month mean beside the station's normal for that calendar
+    month (the mean of its monthly means over all years, each year weighing
+    the same) and their difference.
+
+    Both sides are aggregates (one row per station-month and per station and
+    calendar month), so the join never touches individual readings.
+    """
+    from meteoflow.functions.numeric import exact_mean
+
+    means = A.station_monthly_mean(in_years(t, first, last))
+    normals = means.groupBy("station", "month").agg(
+        exact_mean("avg_temp").alias("normal_temp"), F.count(F.lit(1)).alias("years")
+    )
+    out = means.join(normals, ["station", "month"])
+    return out.select("station", "year", "month", "avg_temp", "normal_temp",
+                      (F.col("avg_temp") - F.col("normal_temp")).alias("anomaly"), "years")

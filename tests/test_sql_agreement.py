@@ -26,6 +26,7 @@ CASES = {
     "readings_above_threshold": (climate.readings_above_threshold, climate.READINGS_ABOVE_THRESHOLD_SQL),
     "peak_temperature_readings": (climate.peak_temperature_readings, climate.PEAK_TEMPERATURE_READINGS_SQL),
     "station_data_coverage": (climate.station_data_coverage, climate.STATION_DATA_COVERAGE_SQL),
+    "station_month_anomaly": (climate.station_month_anomaly, climate.STATION_MONTH_ANOMALY_SQL),
     "station_daily_precip": (precipitation.station_daily_precip, precipitation.STATION_DAILY_PRECIP_SQL),
     "network_daily_precip": (precipitation.network_daily_precip, precipitation.NETWORK_DAILY_PRECIP_SQL),
     "station_monthly_precip": (precipitation.station_monthly_precip, precipitation.STATION_MONTHLY_PRECIP_SQL),
