@@ -86,6 +86,16 @@ def current_readings(spark: SparkSession, table_dir: str) -> DataFrame:
     return latest_versions(versions, READING_KEY)
 
 
+def compact_current_readings(spark: SparkSession, table_dir: str, new_table_dir: str) -> None:
+    """Writes the merged current readings as batch 0 of a new table folder.
+
+    Readers of the new folder see the same rows while reading one version
+    per key instead of every batch; later upserts go to the new folder with
+    higher batch ids. Nothing in the old folder is changed or removed.
+    """
+    write_batch(current_readings(spark, table_dir), new_table_dir, 0)
+
+
 # ---- daily precipitation that closes after a delay ---------------------
 
 def start_daily_precip_on_time(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,

@@ -155,3 +155,15 @@ def test_load_lines_stream_restart(spark, scratch):
         loading.load_readings_lines(raw).collect())
     assert sorted(r.line_id for r in SB.quarantined_lines(spark, out).collect()) == [2, 4]
     assert dt.date(1999, 2, 28) in [r.date for r in SB.loaded_lines(spark, out).collect()]
+
+
+def test_compaction_keeps_the_table(spark, scratch):
+    table, compacted = os.path.join(scratch, "t"), os.path.join(scratch, "t2")
+    SB.upsert_current_readings(spark.createDataFrame(_rows(FIRST), READINGS), table, 1)
+    SB.upsert_current_readings(spark.createDataFrame(_rows(SECOND + THIRD), READINGS), table, 2)
+    SB.compact_current_readings(spark, table, compacted)
+    SB.upsert_current_readings(spark.createDataFrame(_rows(SECOND), READINGS), compacted, 3)
+    want = canonical(latest_versions(_all(spark)).collect())
+    assert canonical(SB.current_readings(spark, table).collect()) == want
+    assert canonical(SB.current_readings(spark, compacted).collect()) == want
+    assert spark.read.parquet(os.path.join(compacted, "batch_id=0")).count() == len(want)
