@@ -8,7 +8,7 @@ file is rewritten or deleted to apply an update.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,20 +16,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
 
 
-def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        from pyspark.sql import types as T
-
-        reader = reader.schema(T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())]))
-    return reader.parquet(path)
-
-
 def latest_per_key(updates: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:
     """For each key, the values of the row with the largest ``order``.
 
-    A partial-aggregate ``max_by`` (no window, no sort), so a key with many
-    updates never gathers them in one task before combining.
+    A partial-aggregate ``max_by`` (no window), so a key with many updates
+    is combined in every map task before the shuffle.
     """
     values = [c for c in updates.columns if c not in keys and c != order]
     packed = F.struct(*[F.col(c) for c in values])

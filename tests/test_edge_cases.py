@@ -152,11 +152,10 @@ def test_forecast_equals_direct_weights(readings, station_table):
             for i, s in enumerate("ABC") for m in range(1, 8) for d in range(0, 5)]
     t = readings(rows)
     fast = {r.hour: (r.temp_sum, r.temp_product) for r in forecast.forecast(t, st).collect()}
+    from meteoflow.operators.aggregates import weighted_mean
+
     w = forecast.reading_kernel_weights(t, st)
-    direct = w.groupBy("hour").agg(
-        (F.sum(F.col("w_sum") * F.col("value")) / F.sum("w_sum")).alias("s"),
-        (F.sum(F.col("w_product") * F.col("value")) / F.sum("w_product")).alias("p"),
-    ).collect()
+    direct = weighted_mean(w, ["hour"], {"s": "w_sum", "p": "w_product"}).collect()
     assert len(direct) == len(fast) == 11
     for r in direct:
         assert fast[r.hour][0] == pytest.approx(r.s, rel=1e-9)
