@@ -29,6 +29,20 @@ def raw_line_audit(spark: SparkSession, root: str) -> DataFrame:
     return L.raw_line_audit(raw_lines(spark, root))
 
 
+def save_station_coordinates(df: DataFrame, path: str) -> None:
+    """Writes the parsed station coordinates as a Parquet table."""
+    from meteoflow.sources.sinks import write_table
+
+    write_table(df, path)
+
+
+def save_loaded_lines(spark: SparkSession, root: str, source: str, readings_path: str, quarantine_path: str,
+                      strict: bool = False) -> dict:
+    """Typed readings and quarantine of one delivered file (see
+    :func:`meteoflow.plans.loading.write_loaded_lines`)."""
+    return L.write_loaded_lines(raw_lines(spark, root), source, readings_path, quarantine_path, strict)
+
+
 _CLASSIFIED = r"""
 WITH l AS (
   SELECT line_id, source, line, string_split(regexp_replace(line, '\r$', ''), ';') AS f

@@ -24,6 +24,25 @@ def late_readings_report(spark: SparkSession, root: str, delay_days: int = 3) ->
     return Q.late_readings_report(temperature(spark, root), precipitation(spark, root), delay_days)
 
 
+def save_deduplicated(df: DataFrame, path: str) -> None:
+    from meteoflow.sources.sinks import write_table
+
+    write_table(df, path)
+
+
+def upsert_current(spark: SparkSession, root: str, table_dir: str, load_id: int) -> DataFrame:
+    """Upserts the temperature readings under ``root`` into the current-readings
+    table at ``table_dir`` and returns the table as it stands afterwards.
+
+    New keys are inserted and older versions replaced; an older version never
+    wins, and loading the same input again leaves the table unchanged.
+    """
+    from meteoflow.streaming.batches import current_readings, upsert_current_readings
+
+    upsert_current_readings(temperature(spark, root), table_dir, load_id)
+    return current_readings(spark, table_dir)
+
+
 DEDUPE_READINGS_SQL = "SELECT DISTINCT * FROM temperature_readings"
 
 MERGE_READING_CORRECTIONS_SQL = """

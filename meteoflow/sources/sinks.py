@@ -17,6 +17,11 @@ def write_lines(df: DataFrame, path: str, line: str | Column = "line") -> None:
     df.select(col.alias("value")).write.mode("errorifexists").text(path)
 
 
+def write_table(df: DataFrame, path: str) -> None:
+    """Writes a Parquet table; fails if ``path`` exists."""
+    df.write.mode("errorifexists").parquet(path)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Comma-separated parts without header; fails and leaves ``path`` as it is if it exists."""
     df.write.mode("errorifexists").option("header", "false").csv(path)

@@ -301,3 +301,25 @@ def test_text_readers(spark, scratch):
     st = sorted(tuple(r) for r in read_stations_text(spark, os.path.join(scratch, "s.csv")).collect())
     assert st == [("100", 58.1, 15.2), ("200", None, 15.0)]
     assert sorted(r.station for r in read_station_list_text(spark, os.path.join(scratch, "r.csv")).collect()) == ["100", "200"]
+
+
+def test_job_writers(spark, data_dir, scratch):
+    from meteoflow.jobs import forecast as FJ
+    from meteoflow.jobs import loading as LJ
+    from meteoflow.jobs import quality as QJ
+
+    root = f"{data_dir}/sf0.001"
+    FJ.save_batch_forecast(FJ.batch_forecast(spark, root), FJ.forecast_request_problems(spark, root),
+                           os.path.join(scratch, "fc"))
+    fc = spark.read.parquet(os.path.join(scratch, "fc", "forecasts"))
+    assert fc.count() == fc.select("request_id", "hour").distinct().count() > 0
+    QJ.save_deduplicated(QJ.dedupe_readings(spark, root), os.path.join(scratch, "dd"))
+    assert spark.read.parquet(os.path.join(scratch, "dd")).count() == QJ.dedupe_readings(spark, root).count()
+    LJ.save_station_coordinates(LJ.load_station_lines(spark, root), os.path.join(scratch, "st"))
+    assert spark.read.parquet(os.path.join(scratch, "st")).count() > 0
+    out = LJ.save_loaded_lines(spark, root, "temperature-readings.csv", os.path.join(scratch, "g"),
+                               os.path.join(scratch, "q"))
+    assert spark.read.parquet(out["readings"]).count() == LJ.load_temperature_lines(spark, root).count()
+    first = QJ.upsert_current(spark, root, os.path.join(scratch, "cur"), 1).count()
+    again = QJ.upsert_current(spark, root, os.path.join(scratch, "cur"), 2)
+    assert again.count() == first == QJ.merge_reading_corrections(spark, root).count()
