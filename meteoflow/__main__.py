@@ -23,8 +23,10 @@ def _jobs():
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if fn.__module__ != mod.__name__ or name.startswith("_") or name.startswith("save_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"]:
+            params = list(inspect.signature(fn).parameters.values())
+            rest_default = all(p.default is not inspect.Parameter.empty or p.kind == p.VAR_KEYWORD
+                               for p in params[2:])
+            if [p.name for p in params[:2]] == ["spark", "root"] and rest_default:
                 yield f"{mod_name}.{name}", fn
 
 
