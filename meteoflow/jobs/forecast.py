@@ -234,3 +234,35 @@ m AS (
   FROM e WHERE fc IS NOT NULL GROUP BY 1, 2, 3, 4)
 SELECT *, row_number() OVER (PARTITION BY kernel ORDER BY mae, h_distance, h_days, h_hours) = 1 AS best FROM m
 """
+
+
+def forecast_station_holdout(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Per station: leave-one-station-out error of both forecasts on the evaluation dates."""
+    return FC.forecast_station_holdout(temperature(spark, root), stations(spark, root), **params)
+
+
+FORECAST_STATION_HOLDOUT_SQL = f"""
+WITH tg AS (
+  SELECT row_number() OVER () AS tid, t.station AS ts, t.date AS d, s.lat AS plat, s.lon AS plon,
+         {_HOUR} AS thr, t.value AS tv
+  FROM temperature_readings t JOIN stations s ON t.station = s.station
+  WHERE t.value IS NOT NULL AND s.lat IS NOT NULL AND s.lon IS NOT NULL
+    AND t.date IN (DATE '2013-07-04', DATE '2014-01-15')),
+hs AS (
+  SELECT t.station, t.date, t.value, s.lat, s.lon, {_HOUR} AS hr
+  FROM temperature_readings t JOIN stations s ON t.station = s.station
+  WHERE t.value IS NOT NULL AND s.lat IS NOT NULL AND s.lon IS NOT NULL AND t.date < DATE '2014-01-15'),
+w AS (
+  SELECT tg.tid, tg.ts, tg.tv, hs.value,
+         exp(-pow({_distance_sql("tg.plat", "tg.plon", "hs.lat", "hs.lon")} / 200.0, 2)) AS kd,
+         exp(-pow(least((tg.d - hs.date) % 365, 365 - (tg.d - hs.date) % 365) / 12.0, 2)) AS ky,
+         exp(-pow(least(abs(tg.thr - hs.hr), 24 - abs(tg.thr - hs.hr)) / 2.0, 2)) AS kh
+  FROM tg JOIN hs ON hs.date < tg.d AND hs.station <> tg.ts),
+f AS (
+  SELECT tid, ts, tv, sum((kd + ky + kh) * value) / sum(kd + ky + kh) AS fs,
+         sum(kd * ky * kh * value) / nullif(sum(kd * ky * kh), 0) AS fp
+  FROM w GROUP BY tid, ts, tv)
+SELECT ts AS station, count(fs) AS targets, avg(abs(fs - tv)) AS mae_sum,
+       count(fp) AS targets_product, avg(abs(fp - tv)) AS mae_product
+FROM f GROUP BY ts
+"""

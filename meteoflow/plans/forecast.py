@@ -161,11 +161,14 @@ def forecast_places(summary: DataFrame, places: DataFrame, bandwidths=DEFAULT_BA
     """Sum and product forecasts for every place and target hour.
 
     ``places`` has ``place_id``, ``plat``, ``plon``, ``D`` and ``hours``
-    (array of distinct target hours). Returns place_id, hour, temp_sum,
+    (array of distinct target hours), and optionally ``exclude_station``,
+    a station whose readings that place does not use. Returns place_id, hour, temp_sum,
     temp_product and the number of history readings used.
     """
     km_bw, _, hour_bw = bandwidths
     joined = places.join(summary, "D")
+    if "exclude_station" in places.columns:
+        joined = joined.where(F.col("station") != F.col("exclude_station"))
     kd = gaussian(haversine_km(F.col("plat"), F.col("plon"), F.col("lat"), F.col("lon"),
                                radius_km, swap_axes), km_bw)
     per_hour = joined.withColumn("kd", kd).groupBy("place_id", "h", "hours").agg(
@@ -463,3 +466,38 @@ def forecast_bandwidth_search(t: DataFrame, stations: DataFrame, dates=("2013-07
     )
     w = Window.partitionBy("kernel").orderBy("mae", "h_distance", "h_days", "h_hours")
     return errors.withColumn("best", F.row_number().over(w) == 1)
+
+
+def forecast_station_holdout(t: DataFrame, stations: DataFrame, dates=("2013-07-04", "2014-01-15"),
+                             bandwidths=DEFAULT_BANDWIDTHS) -> DataFrame:
+    """Leave-one-station-out error of both forecasts, per station.
+
+    Every reading of a placed station on an evaluation date is forecast at
+    the station's coordinates, date and hour from the history of all other
+    stations strictly before that date. Per station: the number of readings
+    with a forecast and the mean absolute error of each kernel. Stations
+    whose neighbours explain them poorly stand out.
+    """
+    spark = t.sparkSession
+    dd = sorted({_date(d) for d in dates})
+    eval_dates = spark.createDataFrame([(d,) for d in dd], "D date")
+    placed = placed_stations(stations)
+    summary = history_summary(t, stations, eval_dates, bandwidths[1])
+    targets = with_value(t).where(F.col("date").isin(*dd)).join(placed, "station").select(
+        F.col("date").alias("D"), "station", "lat", "lon", hour_of("time").alias("hour"), "value"
+    )
+    places = targets.groupBy("D", "station", "lat", "lon").agg(F.collect_set("hour").alias("hours")).select(
+        F.struct("D", "station").alias("place_id"), F.col("lat").alias("plat"), F.col("lon").alias("plon"),
+        "D", "hours", F.col("station").alias("exclude_station"),
+    )
+    fc = forecast_places(summary, places, bandwidths).select(
+        F.col("place_id.D").alias("D"), F.col("place_id.station").alias("station"), "hour", "temp_sum",
+        "temp_product",
+    )
+    scored = targets.join(fc, ["D", "station", "hour"])
+    return scored.groupBy("station").agg(
+        F.count("temp_sum").alias("targets"),
+        F.avg(F.abs(F.col("temp_sum") - F.col("value"))).alias("mae_sum"),
+        F.count("temp_product").alias("targets_product"),
+        F.avg(F.abs(F.col("temp_product") - F.col("value"))).alias("mae_product"),
+    )

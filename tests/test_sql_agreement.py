@@ -70,6 +70,7 @@ CASES = {
     "history_before": (forecast.history_before, forecast.HISTORY_BEFORE_SQL),
     "forecast_request_problems": (forecast.forecast_request_problems, forecast.FORECAST_REQUEST_PROBLEMS_SQL),
     "forecast_bandwidth_search": (forecast.forecast_bandwidth_search, forecast.FORECAST_BANDWIDTH_SEARCH_SQL),
+    "forecast_station_holdout": (forecast.forecast_station_holdout, forecast.FORECAST_STATION_HOLDOUT_SQL),
 }
 
 # Jobs whose results must not be empty on the sf0.01 tables.
