@@ -81,6 +81,12 @@ def regional_yearly_highs(spark: SparkSession, root: str, region: str | None = N
     return R.regional_yearly_highs(temperature(spark, root), region_stations(spark, root), region, first, last)
 
 
+def regional_precipitation_by_region(spark: SparkSession, root: str, first: int = 1993,
+                                     last: int = 2016) -> DataFrame:
+    """Mean monthly precipitation of every region, with the number of reporting members."""
+    return R.regional_precipitation_by_region(precipitation(spark, root), region_stations(spark, root), first, last)
+
+
 def region_list_check(spark: SparkSession, root: str) -> DataFrame:
     from meteoflow.jobs._tables import stations
 
@@ -208,3 +214,16 @@ SELECT l.region, l.station, l.listings,
 FROM l
 WHERE l.listings > 1 OR l.station NOT IN (SELECT station FROM rep)
 """
+
+REGIONAL_PRECIPITATION_BY_REGION_SQL = """
+WITH t AS (
+  SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, station,
+         CAST(sum(CAST(value AS DECIMAL(18,6))) AS DOUBLE) AS total_precip
+  FROM precipitation_readings
+  WHERE value IS NOT NULL AND date >= DATE '1993-01-01' AND date < DATE '2017-01-01'
+  GROUP BY 1, 2, 3),
+m AS (SELECT DISTINCT region, station FROM region_stations)
+SELECT m.region, t.year, t.month,
+       CAST(sum(CAST(t.total_precip AS DECIMAL(18,6))) AS DOUBLE) / count(*) AS avg_precip, count(*) AS stations
+FROM t JOIN m ON t.station = m.station GROUP BY 1, 2, 3
+"""

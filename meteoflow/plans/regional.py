@@ -76,3 +76,20 @@ def region_list_check(region_stations: DataFrame, stations: DataFrame, t: DataFr
         F.coalesce("reports", F.lit(False)).alias("reports"),
     )
     return out.where((F.col("listings") > 1) | ~F.col("reports"))
+
+
+def regional_precipitation_by_region(p: DataFrame, region_stations: DataFrame, first: int | None = 1993,
+                                     last: int | None = 2016) -> DataFrame:
+    """Mean monthly precipitation of every region at once.
+
+    Station-month totals are aggregated first (one row per station and
+    month) and only then joined to the distinct (region, station) list
+    rows, so a station listed twice in a region counts once and the
+    readings are never joined row by row.
+    """
+    totals = A.station_monthly_total(in_years(p, first, last))
+    members = region_stations.select("region", "station").distinct()
+    out = totals.join(members, "station").groupBy("region", "year", "month").agg(
+        exact_mean("total_precip").alias("avg_precip"), F.count(F.lit(1)).alias("stations")
+    )
+    return out.orderBy("region", F.col("avg_precip").desc(), "year", "month")

@@ -46,6 +46,8 @@ CASES = {
                                      precipitation.REGIONAL_MONTHLY_TEMPERATURE_SQL),
     "regional_yearly_highs": (precipitation.regional_yearly_highs, precipitation.REGIONAL_YEARLY_HIGHS_SQL),
     "region_list_check": (precipitation.region_list_check, precipitation.REGION_LIST_CHECK_SQL),
+    "regional_precipitation_by_region": (precipitation.regional_precipitation_by_region,
+                                         precipitation.REGIONAL_PRECIPITATION_BY_REGION_SQL),
     "readings_with_coordinates": (stations.readings_with_coordinates, stations.READINGS_WITH_COORDINATES_SQL),
     "stations_without_coordinates": (stations.stations_without_coordinates,
                                      stations.STATIONS_WITHOUT_COORDINATES_SQL),
