@@ -57,7 +57,8 @@ def test_approx_quantiles_rank_error(spark, root):
             lo = vs.index(got) + 1
             hi = n - vs[::-1].index(got)
             assert got in vs
-            assert min(abs(lo - target), abs(hi - target), 0 if lo <= target <= hi else n) <= max(1, 0.01 * n)
+            # the value's ranks span lo..hi (ties); the nearest must be within 1% of n
+            assert min(abs(lo - target), abs(hi - target), 0 if lo <= target <= hi else n) <= 0.01 * n
 
 
 def test_forecasts_within_history_range(spark, root):
