@@ -24,6 +24,11 @@ def build_session(master: str | None = None, app_name: str = "meteoflow", **conf
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        # Streaming aggregate state (keyed by month, station-month or
+        # station-year) lives in RocksDB, off the JVM heap, so it can grow
+        # with the network without garbage-collection pauses.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
