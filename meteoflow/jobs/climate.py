@@ -14,31 +14,38 @@ _EXACT_MEAN = "CAST(sum(CAST(value AS DECIMAL(18,6))) AS DOUBLE) / count(value)"
 
 
 def yearly_highs(spark: SparkSession, root: str, first: int = 1950, last: int = 2014) -> DataFrame:
+    """Highest temperature of each year with every station that measured it."""
     return C.yearly_highs(temperature(spark, root), first, last)
 
 
 def yearly_lows(spark: SparkSession, root: str, first: int = 1950, last: int = 2014) -> DataFrame:
+    """Lowest temperature of each year with every station that measured it; mildest first."""
     return C.yearly_lows(temperature(spark, root), first, last)
 
 
 def yearly_highs_station_order(spark: SparkSession, root: str, first: int = 1950, last: int = 2014) -> DataFrame:
+    """Yearly highs ordered by station text, then value, both descending."""
     return C.yearly_highs_station_order(temperature(spark, root), first, last)
 
 
 def yearly_max(spark: SparkSession, root: str) -> DataFrame:
+    """Highest temperature per year, without the station."""
     return C.yearly_max(temperature(spark, root))
 
 
 def yearly_min(spark: SparkSession, root: str) -> DataFrame:
+    """Lowest temperature per year, without the station."""
     return C.yearly_min(temperature(spark, root))
 
 
 def yearly_extremes_csv_export(spark: SparkSession, root: str, first: int = 1950, last: int = 2014) -> DataFrame:
+    """Yearly highest and lowest temperature without stations (saved as two CSV folders)."""
     return C.yearly_extremes(temperature(spark, root), first, last)
 
 
 def warm_readings(spark: SparkSession, root: str, first: int = 1950, last: int = 2014,
                   threshold: float = 10.0) -> DataFrame:
+    """Readings strictly above a threshold per year and month, largest count first."""
     return C.warm_readings(temperature(spark, root), first, last, threshold)
 
 
@@ -51,66 +58,81 @@ def warm_readings_tuple_lines(spark: SparkSession, root: str, first: int = 1950,
 
 def warm_stations(spark: SparkSession, root: str, first: int = 1950, last: int = 2014,
                   threshold: float = 10.0) -> DataFrame:
+    """Distinct stations with a reading above a threshold per year and month."""
     return C.warm_stations(temperature(spark, root), first, last, threshold)
 
 
 def approx_warm_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct stations with a reading above 10 degrees per month (HyperLogLog++)."""
     return C.approx_warm_stations(temperature(spark, root))
 
 
 def monthly_reading_count(spark: SparkSession, root: str) -> DataFrame:
+    """Readings with a value per year and month."""
     return C.monthly_reading_count(temperature(spark, root))
 
 
 def station_months(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct station-months that have temperature readings."""
     return C.station_months(temperature(spark, root))
 
 
 def monthly_station_count(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct reporting stations per year and month."""
     return C.monthly_station_count(temperature(spark, root))
 
 
 def monthly_temperature(spark: SparkSession, root: str, first: int = 1960, last: int = 2014) -> DataFrame:
+    """Plain mean temperature of every station-month in a year range, warmest first."""
     return C.monthly_temperature(temperature(spark, root), first, last)
 
 
 def monthly_temperature_rounded(spark: SparkSession, root: str, first: int = 1960, last: int = 2014) -> DataFrame:
+    """Station-month mean temperature rounded to two decimals, halves away from zero."""
     return C.monthly_temperature_rounded(temperature(spark, root), first, last)
 
 
 def top_monthly_temperatures(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """The n warmest station-months."""
     return C.top_monthly_temperatures(temperature(spark, root), n)
 
 
 def approx_monthly_temperature_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated 10th, 50th and 90th percentile temperature per year and month, with the exact reading count."""
     return C.approx_monthly_temperature_quantiles(temperature(spark, root))
 
 
 def readings_with_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Temperature readings with year, month, day, year-month and hour."""
     return C.readings_with_calendar(temperature(spark, root))
 
 
 def readings_in_years(spark: SparkSession, root: str, first: int = 1950, last: int = 2014) -> DataFrame:
+    """Temperature readings from 1 January of the first year to 31 December of the last."""
     from meteoflow.operators.filters import in_years
 
     return in_years(temperature(spark, root), first, last)
 
 
 def readings_above_threshold(spark: SparkSession, root: str, threshold: float = 10.0) -> DataFrame:
+    """Temperature readings strictly above a threshold."""
     from meteoflow.operators.filters import above
 
     return above(temperature(spark, root), threshold)
 
 
 def peak_temperature_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Every reading equal to its station's all-time maximum, with its year."""
     return C.peak_temperature_readings(temperature(spark, root))
 
 
 def station_data_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and year: reporting days, readings, first and last date and the longest gap."""
     return C.station_data_coverage(temperature(spark, root))
 
 
 def approx_station_reporting_days(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct reporting days per station and year from a day-of-year bitmap sketch."""
     return C.approx_station_reporting_days(temperature(spark, root))
 
 

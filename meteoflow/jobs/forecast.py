@@ -9,26 +9,32 @@ from meteoflow.plans import forecast as FC
 
 
 def forecast_sum(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Forecast weighted by the sum of the distance, season and clock kernels."""
     return FC.forecast_sum(temperature(spark, root), stations(spark, root), **params)
 
 
 def forecast_product(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Forecast weighted by the product of the distance, season and clock kernels."""
     return FC.forecast_product(temperature(spark, root), stations(spark, root), **params)
 
 
 def forecast_literal_axes(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Both forecasts with the literal-axes distance (latitude and longitude swapped)."""
     return FC.forecast_literal_axes(temperature(spark, root), stations(spark, root), **params)
 
 
 def sampled_forecast(spark: SparkSession, root: str, fraction: float = 0.1, seed: int = 7) -> DataFrame:
+    """Both forecasts from a random sample of the readings."""
     return FC.sampled_forecast(temperature(spark, root), stations(spark, root), fraction, seed)
 
 
 def forecast_by_grid_cell(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Both forecasts for one date and hour at every point of a latitude-longitude grid."""
     return FC.forecast_by_grid_cell(temperature(spark, root), stations(spark, root), **params)
 
 
 def batch_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Sum and product kernel forecasts for every queued request and target hour."""
     return FC.batch_forecast(temperature(spark, root), stations(spark, root), forecast_requests(spark, root))
 
 
@@ -46,18 +52,22 @@ def save_batch_forecast(forecasts: DataFrame, rejected: DataFrame, path: str) ->
 
 
 def kernel_profile(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Each kernel's weight over the whole-number gaps in the history, with reading counts."""
     return FC.kernel_profile(temperature(spark, root), stations(spark, root), **params)
 
 
 def reading_kernel_weights(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Per history reading and target hour: gaps, kernel weights and their sum and product."""
     return FC.reading_kernel_weights(temperature(spark, root), stations(spark, root), **params)
 
 
 def station_distances(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Great-circle distance from every station to a place."""
     return FC.station_distances(stations(spark, root), **params)
 
 
 def history_before(spark: SparkSession, root: str, date: str = FC.DEFAULT_DATE) -> DataFrame:
+    """Readings strictly before a date: the history a forecast may use."""
     from meteoflow.operators.filters import before
 
     return before(temperature(spark, root), date)
@@ -194,6 +204,7 @@ HISTORY_BEFORE_SQL = "SELECT * FROM temperature_readings WHERE date < DATE '2013
 
 
 def forecast_bandwidth_search(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Forecast error on actual readings of evaluation days for every bandwidth triple."""
     return FC.forecast_bandwidth_search(temperature(spark, root), stations(spark, root), **params)
 
 

@@ -10,22 +10,27 @@ from meteoflow.schemas import PRECIPITATION_FILE, TEMPERATURE_FILE
 
 
 def load_temperature_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of the good lines of the delivered temperature file."""
     return L.load_readings_lines(raw_lines(spark, root), TEMPERATURE_FILE)
 
 
 def load_precipitation_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of the good lines of the delivered precipitation file."""
     return L.load_readings_lines(raw_lines(spark, root), PRECIPITATION_FILE)
 
 
 def load_station_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Station id, latitude and longitude from the delivered station register lines."""
     return L.load_station_lines(raw_lines(spark, root))
 
 
 def quarantine_malformed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivered readings line that fails validation, with the first failed rule."""
     return L.quarantine_malformed_lines(raw_lines(spark, root))
 
 
 def raw_line_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivered file: lines, good, malformed and the longest line."""
     return L.raw_line_audit(raw_lines(spark, root))
 
 

@@ -12,45 +12,55 @@ from meteoflow.sources.sinks import number_text, quoted, write_lines
 
 
 def station_daily_precip(spark: SparkSession, root: str) -> DataFrame:
+    """Total precipitation per station and date."""
     return P.station_daily_precip(precipitation(spark, root))
 
 
 def network_daily_precip(spark: SparkSession, root: str) -> DataFrame:
+    """Total precipitation per date over all stations."""
     return P.network_daily_precip(precipitation(spark, root))
 
 
 def station_monthly_precip(spark: SparkSession, root: str, first: int | None = None,
                            last: int | None = None) -> DataFrame:
+    """Total precipitation per station and month."""
     return P.station_monthly_precip(precipitation(spark, root), first, last)
 
 
 def station_max_daily_precip(spark: SparkSession, root: str) -> DataFrame:
+    """Largest daily precipitation total of each station."""
     return P.station_max_daily_precip(precipitation(spark, root))
 
 
 def station_max_network_precip(spark: SparkSession, root: str) -> DataFrame:
+    """Per station, the largest network daily total over the dates it reported rain."""
     return P.station_max_network_precip(precipitation(spark, root))
 
 
 def mean_monthly_precip(spark: SparkSession, root: str) -> DataFrame:
+    """Mean of the station monthly totals over the reporting stations, per month."""
     return P.mean_monthly_precip(precipitation(spark, root))
 
 
 def station_max_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """All-time highest temperature per station."""
     from meteoflow.operators.aggregates import station_max
 
     return station_max(temperature(spark, root))
 
 
 def warm_wet_stations(spark: SparkSession, root: str, temp=(25, 30), rain=(100, 200)) -> DataFrame:
+    """Stations whose peak temperature and largest daily rain lie in the bands."""
     return P.warm_wet_stations(temperature(spark, root), precipitation(spark, root), temp, rain)
 
 
 def warm_wet_stations_truncated(spark: SparkSession, root: str, temp=(25, 30), rain=(100, 200)) -> DataFrame:
+    """As warm_wet_stations with both maxima truncated toward zero before the test."""
     return P.warm_wet_stations_truncated(temperature(spark, root), precipitation(spark, root), temp, rain)
 
 
 def warm_wet_network(spark: SparkSession, root: str, temp=(25, 30), rain=(100, 200)) -> DataFrame:
+    """Band screen with network-wide daily rain, one row per peak temperature reading."""
     return P.warm_wet_network(temperature(spark, root), precipitation(spark, root), temp, rain)
 
 
@@ -63,6 +73,7 @@ def regional_precipitation(spark: SparkSession, root: str, region: str | None =
 
 def regional_precipitation_joined(spark: SparkSession, root: str, region: str | None = None,
                                   first: int = 1993, last: int = 2016) -> DataFrame:
+    """Regional monthly precipitation where a station listed twice counts twice."""
     region = region if region is not None else default_region(spark, root)
     return R.regional_precipitation_joined(precipitation(spark, root), region_stations(spark, root), region,
                                            first, last)
@@ -70,6 +81,7 @@ def regional_precipitation_joined(spark: SparkSession, root: str, region: str |
 
 def regional_monthly_temperature(spark: SparkSession, root: str, region: str | None = None,
                                  first: int = 1960, last: int = 2014) -> DataFrame:
+    """Mean of the region's station-month mean temperatures, with their number."""
     region = region if region is not None else default_region(spark, root)
     return R.regional_monthly_temperature(temperature(spark, root), region_stations(spark, root), region,
                                           first, last)
@@ -77,6 +89,7 @@ def regional_monthly_temperature(spark: SparkSession, root: str, region: str | N
 
 def regional_yearly_highs(spark: SparkSession, root: str, region: str | None = None,
                           first: int = 1950, last: int = 2014) -> DataFrame:
+    """Yearly highest temperature among a region's stations, with every tied station."""
     region = region if region is not None else default_region(spark, root)
     return R.regional_yearly_highs(temperature(spark, root), region_stations(spark, root), region, first, last)
 
@@ -88,6 +101,7 @@ def regional_precipitation_by_region(spark: SparkSession, root: str, first: int
 
 
 def region_list_check(spark: SparkSession, root: str) -> DataFrame:
+    """Region list rows that are repeated or name a station without any reading."""
     from meteoflow.jobs._tables import stations
 
     return R.region_list_check(region_stations(spark, root), stations(spark, root), temperature(spark, root),

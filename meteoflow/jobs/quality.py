@@ -9,18 +9,22 @@ from meteoflow.plans import quality as Q
 
 
 def dedupe_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Temperature readings without exact repeated rows."""
     return Q.dedupe_readings(temperature(spark, root))
 
 
 def merge_reading_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """The latest delivered version of every temperature reading."""
     return Q.merge_reading_corrections(temperature(spark, root))
 
 
 def correction_report(spark: SparkSession, root: str) -> DataFrame:
+    """Readings delivered in two or more versions, with first and latest values."""
     return Q.correction_report(temperature(spark, root))
 
 
 def late_readings_report(spark: SparkSession, root: str, delay_days: int = 3) -> DataFrame:
+    """Rows, late rows and the largest delivery delay per table and month."""
     return Q.late_readings_report(temperature(spark, root), precipitation(spark, root), delay_days)
 
 

@@ -9,14 +9,17 @@ from meteoflow.plans import stations as S
 
 
 def readings_with_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    """Temperature readings with their station's latitude and longitude."""
     return S.readings_with_coordinates(temperature(spark, root), stations(spark, root))
 
 
 def stations_without_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    """Reporting stations that cannot be placed on the map, with their reading counts."""
     return S.stations_without_coordinates(temperature(spark, root), stations(spark, root))
 
 
 def station_month_climate(spark: SparkSession, root: str) -> DataFrame:
+    """Mean temperature beside total precipitation per station-month."""
     return S.station_month_climate(temperature(spark, root), precipitation(spark, root))
 
 

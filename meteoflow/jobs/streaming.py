@@ -25,36 +25,42 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_load_temperature_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Streams delivered temperature lines into the typed readings table."""
     out, ck = _folders(spark, "stream_load_temperature_lines")
     SB.start_load_lines(spark, root, out, ck, glob=RAW_LINES_GLOB)
     return SB.loaded_lines(spark, out)
 
 
 def stream_yearly_highs(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly highs with their stations kept current by a stream, late readings included."""
     out, ck = _folders(spark, "stream_yearly_highs")
     SA.start_yearly_highs(spark, root, out, ck, glob=TEMPERATURE_GLOB)
     return SA.yearly_highs_result(spark, out)
 
 
 def stream_warm_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly warm-reading counts kept current by a stream."""
     out, ck = _folders(spark, "stream_warm_readings")
     SA.start_warm_readings(spark, root, out, ck, glob=TEMPERATURE_GLOB)
     return SA.warm_readings_result(spark, out)
 
 
 def stream_warm_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct warm stations per month kept current by a stream."""
     out, ck = _folders(spark, "stream_warm_stations")
     SA.start_warm_stations(spark, root, out, ck, glob=TEMPERATURE_GLOB)
     return SA.warm_stations_result(spark, out)
 
 
 def stream_monthly_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """Station-month mean temperatures kept current by a stream."""
     out, ck = _folders(spark, "stream_monthly_temperature")
     SA.start_monthly_temperature(spark, root, out, ck, glob=TEMPERATURE_GLOB)
     return SA.monthly_temperature_result(spark, out)
 
 
 def stream_regional_precipitation(spark: SparkSession, root: str, region: str | None = None) -> DataFrame:
+    """Regional mean monthly precipitation kept current by a stream."""
     region = region if region is not None else default_region(spark, root)
     out, ck = _folders(spark, "stream_regional_precipitation")
     SA.start_regional_precipitation(spark, root, region_stations(spark, root), region, out, ck,
@@ -63,12 +69,14 @@ def stream_regional_precipitation(spark: SparkSession, root: str, region: str |
 
 
 def stream_station_daily_precip_on_time(spark: SparkSession, root: str, delay_days: int = 3) -> DataFrame:
+    """Station daily totals of on-time rows; late rows go to a late table."""
     out, ck = _folders(spark, "stream_station_daily_precip_on_time")
     SB.start_daily_precip_on_time(spark, root, out, ck, delay_days, glob=PRECIPITATION_GLOB)
     return SB.daily_totals_at_end(spark, out, delay_days)
 
 
 def stream_merge_reading_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Streams readings into the current-readings table as a continuous upsert."""
     out, ck = _folders(spark, "stream_merge_reading_corrections")
     SB.start_merge_corrections(spark, root, out, ck, glob=TEMPERATURE_GLOB)
     return SB.current_readings(spark, out)
