@@ -162,13 +162,21 @@ def forecast_places(summary: DataFrame, places: DataFrame, bandwidths=DEFAULT_BA
 
     ``places`` has ``place_id``, ``plat``, ``plon``, ``D`` and ``hours``
     (array of distinct target hours), and optionally ``exclude_station``,
-    a station whose readings that place does not use. Returns place_id, hour, temp_sum,
-    temp_product and the number of history readings used.
+    a station whose readings that place does not use. Returns place_id,
+    hour, temp_sum, temp_product and the number of history readings used.
     """
-    km_bw, _, hour_bw = bandwidths
     joined = places.join(summary, "D")
     if "exclude_station" in places.columns:
         joined = joined.where(F.col("station") != F.col("exclude_station"))
+    return fold_places(joined, bandwidths, swap_axes, radius_km)
+
+
+def fold_places(joined: DataFrame, bandwidths=DEFAULT_BANDWIDTHS, swap_axes: bool = False,
+                radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+    """Forecasts from summary rows that carry their place (``place_id``,
+    ``plat``, ``plon``, ``hours``): kd per (place, station), sums per
+    (place, reading hour), then the target hours expanded with ``explode``."""
+    km_bw, _, hour_bw = bandwidths
     kd = gaussian(haversine_km(F.col("plat"), F.col("plon"), F.col("lat"), F.col("lon"),
                                radius_km, swap_axes), km_bw)
     per_hour = joined.withColumn("kd", kd).groupBy("place_id", "h", "hours").agg(
@@ -192,13 +200,14 @@ def forecast_places(summary: DataFrame, places: DataFrame, bandwidths=DEFAULT_BA
     )
 
 
-def _one_place(spark_df: DataFrame, lat: float, lon: float, date, hours) -> DataFrame:
+def _at_place(summary: DataFrame, lat: float, lon: float, hours) -> DataFrame:
+    """Summary rows of one date with the one place attached as literals."""
     hs = target_hours(hours)
-    return spark_df.sparkSession.range(1).select(
+    return summary.select(
+        "*",
         F.lit(0).cast("long").alias("place_id"),
         F.lit(float(lat)).alias("plat"),
         F.lit(float(lon)).alias("plon"),
-        date_lit(_date(date)).alias("D"),
         F.array(*[F.lit(h) for h in hs]).alias("hours"),
     )
 
@@ -211,7 +220,7 @@ def forecast(t: DataFrame, stations: DataFrame, lat: float = DEFAULT_LAT, lon: f
     No rows when the history is empty. One scan of the readings.
     """
     summary = single_date_summary(t, stations, date, bandwidths[1])
-    out = forecast_places(summary, _one_place(t, lat, lon, date, hours), bandwidths, swap_axes)
+    out = fold_places(_at_place(summary, lat, lon, hours), bandwidths, swap_axes)
     return out.select(F.col("hour").cast("int"), "temp_sum", "temp_product").orderBy(F.col("hour").desc())
 
 
@@ -243,7 +252,7 @@ def sampled_forecast(t: DataFrame, stations: DataFrame, fraction: float = 0.1, s
     bandwidths = kw.pop("bandwidths", DEFAULT_BANDWIDTHS)
     sample = t.sample(withReplacement=False, fraction=float(fraction), seed=int(seed))
     summary = single_date_summary(sample, stations, date, bandwidths[1])
-    out = forecast_places(summary, _one_place(t, lat, lon, date, hours), bandwidths)
+    out = fold_places(_at_place(summary, lat, lon, hours), bandwidths)
     return out.select(F.col("hour").cast("int"), "temp_sum", "temp_product", "readings").orderBy(F.col("hour").desc())
 
 
@@ -266,21 +275,24 @@ def forecast_by_grid_cell(t: DataFrame, stations: DataFrame, date=DEFAULT_DATE,
     n_lat, n_lon = grid_points(lat_range, lon_range, step)
     hs = target_hours([hour])
     d = _date(date)
-    grid = t.sparkSession.range(1).select(
-        F.explode(F.sequence(F.lit(0), F.lit(n_lat - 1))).alias("i")
-    ).select("i", F.explode(F.sequence(F.lit(0), F.lit(n_lon - 1))).alias("j"))
-    places = grid.select(
-        (F.col("i") * F.lit(n_lon) + F.col("j")).cast("long").alias("place_id"),
-        F.round(F.lit(lat_range[0]) + F.col("i") * F.lit(step), 6).alias("plat"),
-        F.round(F.lit(lon_range[0]) + F.col("j") * F.lit(step), 6).alias("plon"),
-        date_lit(d).alias("D"),
-        F.array(*[F.lit(h) for h in hs]).alias("hours"),
-    )
     summary = single_date_summary(t, stations, d, bandwidths[1])
-    out = forecast_places(summary, places, bandwidths)
-    return out.join(places.select("place_id", "plat", "plon"), "place_id").select(
-        F.col("plat").alias("lat"), F.col("plon").alias("lon"), "temp_sum", "temp_product"
+    # Each summary row (one per station and reading hour) is paired with every
+    # grid point by generating the point indices, so no join is needed.
+    grid = summary.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(n_lat - 1)))).withColumn(
+        "j", F.explode(F.sequence(F.lit(0), F.lit(n_lon - 1)))
+    )
+    plat = F.round(F.lit(lat_range[0]) + F.col("i") * F.lit(step), 6)
+    plon = F.round(F.lit(lon_range[0]) + F.col("j") * F.lit(step), 6)
+    grid = grid.select(
+        "*",
+        F.struct(plat.alias("lat"), plon.alias("lon")).alias("place_id"),
+        plat.alias("plat"),
+        plon.alias("plon"),
+        F.array(*[F.lit(h) for h in hs]).alias("hours"),
     )
+    out = fold_places(grid, bandwidths)
+    return out.select(F.col("place_id.lat").alias("lat"), F.col("place_id.lon").alias("lon"), "temp_sum",
+                      "temp_product")
 
 
 def batch_forecast(t: DataFrame, stations: DataFrame, requests: DataFrame,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meteoflow.operators import aggregates as A
 from meteoflow.operators import ordering as O
 from meteoflow.operators.filters import in_band, in_truncated_band, in_years, with_value
-from meteoflow.operators.joins import join_on_station, peak_readings
+from meteoflow.operators.joins import join_on_station
 
 
 def station_daily_precip(p: DataFrame) -> DataFrame:
@@ -30,12 +30,18 @@ def station_max_daily_precip(p: DataFrame) -> DataFrame:
 def station_max_network_precip(p: DataFrame) -> DataFrame:
     """Per station, the largest network-wide daily total over its reporting dates.
 
-    Both sides are reduced before the join: distinct (station, date) pairs on
-    one side, one total per date on the other.
+    One scan: exact station-day partial sums are computed once; the network
+    total of a date is the sum of that date's station-day sums (decimal, so
+    identical to summing the readings), and the station-day keys are the
+    dates each station reported. Only one row per date meets the
+    station-day rows in the join.
     """
-    days = with_value(p).select("station", "date").distinct()
-    totals = A.network_daily_total(p)
-    return days.join(totals, "date").groupBy("station").agg(F.max("total_precip").alias("max_network_precip"))
+    from meteoflow.functions.numeric import EXACT
+
+    daily = with_value(p).groupBy("station", "date").agg(F.sum(F.col("value").cast(EXACT)).alias("_day"))
+    totals = daily.groupBy("date").agg(F.sum("_day").cast("double").alias("total_precip"))
+    joined = daily.select("station", "date").join(totals, "date")
+    return joined.groupBy("station").agg(F.max("total_precip").alias("max_network_precip"))
 
 
 def mean_monthly_precip(p: DataFrame) -> DataFrame:
@@ -79,6 +85,6 @@ def warm_wet_network(t: DataFrame, p: DataFrame, temp: tuple[float, float] = (25
     smax = A.station_max(t)
     rain_max = station_max_network_precip(p)
     passing = in_band(in_band(join_on_station(smax, rain_max), "max_temp", *temp), "max_network_precip", *rain)
-    peaks = peak_readings(with_value(t).select("station", "value"), passing.select("station", "max_temp"))
-    out = peaks.join(passing.select("station", "max_network_precip"), "station")
-    return O.by_station(out.select("station", F.col("value").alias("max_temp"), "max_network_precip"))
+    keys = passing.select("station", F.col("max_temp").alias("value"), "max_network_precip")
+    peaks = with_value(t).select("station", "value").join(keys, ["station", "value"])
+    return O.by_station(peaks.select("station", F.col("value").alias("max_temp"), "max_network_precip"))
