@@ -1,19 +1,54 @@
 """A result table kept as one folder per written batch.
 
-Each batch lands in ``<path>/batch_id=<n>``, overwritten as a whole when the
-same batch is written again, so replaying a batch after a restart never adds
-rows twice. Readers take, for every key, the row of the highest batch; no
-file is rewritten or deleted to apply an update.
+Each write of batch ``n`` lands in a new folder
+``<path>/batch_id=<n>/attempt=<time>-<random>``; nothing is ever overwritten
+or deleted. A batch replayed after a restart carries the same rows, so
+readers take the first committed attempt (the one with a ``_SUCCESS``
+marker) of every batch and ignore the others, including any attempt cut
+short by a crash. Readers of keyed results then take, for every key, the
+row of the highest batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
+    attempt = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}/attempt={attempt}")
+
+
+def committed_attempts(spark: SparkSession, path: str) -> list[str]:
+    """Folder of the first committed attempt of every batch under ``path``.
+
+    One glob over the ``_SUCCESS`` markers: the list grows with the number of
+    batches, not with their size.
+    """
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/batch_id=*/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(pattern) or []
+    first = {}
+    for status in statuses:
+        attempt_dir = status.getPath().getParent()
+        batch_dir = attempt_dir.getParent().toString()
+        name = attempt_dir.getName()
+        if batch_dir not in first or name < first[batch_dir][0]:
+            first[batch_dir] = (name, attempt_dir.toString())
+    return [first[b][1] for b in sorted(first)]
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """All committed batches under ``path``, one attempt each, with ``batch_id``."""
+    folders = committed_attempts(spark, path)
+    if not folders:
+        raise FileNotFoundError(f"no committed batch under {path}")
+    return spark.read.option("basePath", path).parquet(*folders).drop("attempt")
 
 
 def latest_per_key(updates: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:

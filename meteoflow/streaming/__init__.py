@@ -2,8 +2,9 @@
 
 Every job reads a folder where Parquet files of readings (or raw lines) land,
 keeps its progress and state under ``checkpoint_dir`` and writes its output
-under ``out_dir``. Output is written per micro-batch into
-``<table>/batch_id=<n>`` with overwrite, so a batch replayed after a crash
-rewrites the same folder and nothing is counted twice; readers merge the
-batch folders (see :mod:`meteoflow.sources.result_table`).
+under ``out_dir``. Output is written per micro-batch into a new attempt
+folder of ``<table>/batch_id=<n>``; a batch replayed after a crash writes a
+second attempt with the same rows, and readers take one committed attempt
+per batch, so nothing is counted twice and nothing is ever deleted (see
+:mod:`meteoflow.sources.result_table`).
 """

@@ -16,7 +16,7 @@ from meteoflow.functions.numeric import EXACT
 from meteoflow.operators.extremes import extreme_stations
 from meteoflow.operators.filters import above, in_years, with_value
 from meteoflow.operators.joins import region_members
-from meteoflow.sources.result_table import latest_per_key, write_batch
+from meteoflow.sources.result_table import latest_per_key, read_batches, write_batch
 from meteoflow.streaming.common import file_stream, run_to_end, start
 
 
@@ -50,7 +50,7 @@ def start_warm_readings(spark: SparkSession, source_dir: str, out_dir: str, chec
 
 
 def warm_readings_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    latest = latest_per_key(spark.read.parquet(out_dir), ["year", "month"])
+    latest = latest_per_key(read_batches(spark, out_dir), ["year", "month"])
     return latest.select("year", "month", "readings").orderBy(F.col("readings").desc(), "year", "month")
 
 
@@ -68,7 +68,7 @@ def start_warm_stations(spark: SparkSession, source_dir: str, out_dir: str, chec
 
 
 def warm_stations_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    pairs = spark.read.parquet(out_dir).select("year", "month", "station").distinct()
+    pairs = read_batches(spark, out_dir).select("year", "month", "station").distinct()
     counts = pairs.groupBy("year", "month").agg(F.count(F.lit(1)).alias("stations"))
     return counts.orderBy(F.col("stations").desc(), "year", "month")
 
@@ -88,7 +88,7 @@ def start_monthly_temperature(spark: SparkSession, source_dir: str, out_dir: str
 
 
 def monthly_temperature_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    latest = latest_per_key(spark.read.parquet(out_dir), ["year", "month", "station"])
+    latest = latest_per_key(read_batches(spark, out_dir), ["year", "month", "station"])
     out = latest.select("year", "month", "station",
                         (F.col("total").cast("double") / F.col("n")).cast("double").alias("avg_temp"))
     return out.orderBy(F.col("avg_temp").desc(), "year", "month", "station")
@@ -108,7 +108,7 @@ def start_yearly_highs(spark: SparkSession, source_dir: str, out_dir: str, check
 
 
 def yearly_highs_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    latest = latest_per_key(spark.read.parquet(out_dir), ["year", "station"])
+    latest = latest_per_key(read_batches(spark, out_dir), ["year", "station"])
     rows = extreme_stations(latest.select("year", "station", "value"), ["year"], "max", "max_temp")
     return rows.orderBy(F.col("max_temp").desc(), "station", "year")
 
@@ -129,7 +129,7 @@ def start_regional_precipitation(spark: SparkSession, source_dir: str, region_st
 
 
 def regional_precipitation_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    latest = latest_per_key(spark.read.parquet(out_dir), ["year", "month", "station"])
+    latest = latest_per_key(read_batches(spark, out_dir), ["year", "month", "station"])
     out = latest.groupBy("year", "month").agg(
         (F.sum(F.col("total").cast("double").cast(EXACT)).cast("double") / F.count(F.lit(1))).alias("avg_precip")
     )

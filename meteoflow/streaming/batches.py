@@ -9,7 +9,7 @@ from meteoflow.functions.numeric import EXACT
 from meteoflow.operators.dedupe import READING_KEY, latest_versions
 from meteoflow.schemas import RAW_LINES, TEMPERATURE_FILE
 from meteoflow.sources.lines import classify_readings_lines, good_readings, malformed_lines
-from meteoflow.sources.result_table import write_batch
+from meteoflow.sources.result_table import committed_attempts, read_batches, write_batch
 from meteoflow.streaming.common import file_stream, run_to_end, start
 
 
@@ -47,11 +47,11 @@ def start_load_lines(spark: SparkSession, source_dir: str, out_dir: str, checkpo
 
 
 def loaded_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(_folder(out_dir, "readings")).drop("batch_id")
+    return read_batches(spark, _folder(out_dir, "readings")).drop("batch_id")
 
 
 def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(_folder(out_dir, "quarantine")).drop("batch_id")
+    return read_batches(spark, _folder(out_dir, "quarantine")).drop("batch_id")
 
 
 # ---- current readings as a continuous upsert ---------------------------
@@ -82,7 +82,7 @@ def upsert_current_readings(updates: DataFrame, table_dir: str, load_id: int) ->
 
 def current_readings(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current-readings table: the latest version of every key."""
-    versions = spark.read.parquet(table_dir).drop("batch_id")
+    versions = read_batches(spark, table_dir).drop("batch_id")
     return latest_versions(versions, READING_KEY)
 
 
@@ -138,18 +138,16 @@ def start_daily_precip_on_time(spark: SparkSession, source_dir: str, out_dir: st
 
 
 def _previous_as_of(spark: SparkSession, out_dir: str, batch_id: int):
-    from meteoflow.sources.sinks import path_exists
-
     path = _folder(out_dir, "progress")
-    if not path_exists(spark, path):
+    if not committed_attempts(spark, path):
         return None
-    row = spark.read.parquet(path).where(F.col("batch_id") < batch_id).agg(F.max("as_of").alias("m")).first()
+    row = read_batches(spark, path).where(F.col("batch_id") < batch_id).agg(F.max("as_of").alias("m")).first()
     return row.m
 
 
 def _totals(spark: SparkSession, out_dir: str, upto_batch: int, after, until, close_days: int) -> DataFrame:
     """Totals of the days closing in (after, until]; all days when both are None."""
-    partials = spark.read.parquet(_folder(out_dir, "partials"))
+    partials = read_batches(spark, _folder(out_dir, "partials"))
     if upto_batch is not None:
         partials = partials.where(F.col("batch_id") <= upto_batch)
     closes = F.date_add("date", close_days).cast("timestamp_ntz")
@@ -162,7 +160,7 @@ def _totals(spark: SparkSession, out_dir: str, upto_batch: int, after, until, cl
 
 def closed_daily_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every total emitted so far (each closed day once)."""
-    return spark.read.parquet(_folder(out_dir, "closed")).drop("batch_id")
+    return read_batches(spark, _folder(out_dir, "closed")).drop("batch_id")
 
 
 def daily_totals_at_end(spark: SparkSession, out_dir: str, delay_days: int = 3) -> DataFrame:
@@ -172,4 +170,4 @@ def daily_totals_at_end(spark: SparkSession, out_dir: str, delay_days: int = 3)
 
 
 def late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(_folder(out_dir, "late")).drop("batch_id")
+    return read_batches(spark, _folder(out_dir, "late")).drop("batch_id")

@@ -166,4 +166,21 @@ def test_compaction_keeps_the_table(spark, scratch):
     want = canonical(latest_versions(_all(spark)).collect())
     assert canonical(SB.current_readings(spark, table).collect()) == want
     assert canonical(SB.current_readings(spark, compacted).collect()) == want
-    assert spark.read.parquet(os.path.join(compacted, "batch_id=0")).count() == len(want)
+    from meteoflow.sources.result_table import read_batches
+
+    assert read_batches(spark, compacted).where("batch_id = 0").count() == len(want)
+
+
+def test_replayed_batch_is_read_once(spark, scratch):
+    from meteoflow.sources.result_table import read_batches, write_batch
+
+    rows = spark.createDataFrame(_rows(FIRST), READINGS)
+    table = os.path.join(scratch, "r")
+    write_batch(rows, table, 0)
+    write_batch(rows, table, 0)
+    write_batch(rows.limit(1), table, 1)
+    # A crashed attempt leaves no _SUCCESS marker and is ignored.
+    os.makedirs(os.path.join(table, "batch_id=1", "attempt=0000000000000-crashed"))
+    got = read_batches(spark, table)
+    assert got.where("batch_id = 0").count() == len(FIRST)
+    assert got.where("batch_id = 1").count() == 1
