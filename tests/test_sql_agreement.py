@@ -2,7 +2,7 @@
 
 import pytest
 
-from meteoflow.jobs import climate, forecast, loading, precipitation, quality, stations
+from meteoflow.jobs import climate, forecast, loading, precipitation, quality, stations, streaming
 from tests.sql_agreement import canonical, duck
 
 CASES = {
@@ -73,6 +73,17 @@ CASES = {
     "forecast_request_problems": (forecast.forecast_request_problems, forecast.FORECAST_REQUEST_PROBLEMS_SQL),
     "forecast_bandwidth_search": (forecast.forecast_bandwidth_search, forecast.FORECAST_BANDWIDTH_SEARCH_SQL),
     "forecast_station_holdout": (forecast.forecast_station_holdout, forecast.FORECAST_STATION_HOLDOUT_SQL),
+    "stream_load_temperature_lines": (streaming.stream_load_temperature_lines, loading.LOAD_TEMPERATURE_LINES_SQL),
+    "stream_yearly_highs": (streaming.stream_yearly_highs, climate.YEARLY_HIGHS_SQL),
+    "stream_warm_readings": (streaming.stream_warm_readings, climate.WARM_READINGS_SQL),
+    "stream_warm_stations": (streaming.stream_warm_stations, climate.WARM_STATIONS_SQL),
+    "stream_station_daily_precip_on_time": (streaming.stream_station_daily_precip_on_time,
+                                            streaming.STATION_DAILY_PRECIP_ON_TIME_SQL),
+    "stream_merge_reading_corrections": (streaming.stream_merge_reading_corrections,
+                                         quality.MERGE_READING_CORRECTIONS_SQL),
+    "stream_monthly_temperature": (streaming.stream_monthly_temperature, climate.MONTHLY_TEMPERATURE_SQL),
+    "stream_regional_precipitation": (streaming.stream_regional_precipitation,
+                                      precipitation.REGIONAL_PRECIPITATION_SQL),
 }
 
 # Jobs whose results must not be empty on the sf0.01 tables.
