@@ -1,4 +1,8 @@
-"""Small hand-built tables for the semantic corner cases."""
+"""Small hand-built tables for the semantic corner cases.
+
+Every station id, reading, line and file in this module is made up for the
+test; none comes from a real network.
+"""
 
 import datetime as dt
 import os

@@ -1,6 +1,9 @@
 """Streaming jobs over small landing folders: several micro-batches, a stop,
 more files, a restart on the same checkpoint. The final tables must equal
-the batch plans over everything that landed."""
+the batch plans over everything that landed.
+
+All readings and lines written here are made up for the test.
+"""
 
 import datetime as dt
 import os
