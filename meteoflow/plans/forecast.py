@@ -11,7 +11,10 @@ history is reduced before any place is looked at:
 1. readings before D are aggregated per (station, reading hour) into
    n = count, sv = sum of values, yn = sum of ky and ysv = sum of ky * value
    (one pass, map-side combined; the busiest station collapses to at most
-   24 rows per target date);
+   24 rows per target date). With many target dates at once the readings
+   first become running totals per (station, hour, day of the 365-day
+   cycle), and each date takes the last total before it (see
+   :func:`history_pairs`);
 2. the place set is joined to that summary on D, kd is computed once per
    (place, station) and the sums are folded per (place, hour) - at most 24
    rows per place;
