@@ -241,20 +241,18 @@ def forecast_literal_axes(t: DataFrame, stations: DataFrame, **kw) -> DataFrame:
 
 
 def sampled_forecast(t: DataFrame, stations: DataFrame, fraction: float = 0.1, seed: int = 7,
-                     **kw) -> DataFrame:
-    """Both forecasts from a Bernoulli sample of the readings, for quick answers.
-
-    Sampling happens per partition before the aggregation, so the cost
-    shrinks with ``fraction``. ``readings`` is how many sampled history rows
-    the forecast used.
+                     lat: float = DEFAULT_LAT, lon: float = DEFAULT_LON, date=DEFAULT_DATE,
+                     hours=DEFAULT_HOURS, bandwidths=DEFAULT_BANDWIDTHS) -> DataFrame:
+    """Both forecasts from a Bernoulli sample of the history, for quick answers.
+
+    The date filter runs first, so it still reaches the Parquet scan; the
+    sample is then drawn per partition before the aggregation, so the cost
+    of everything after the scan shrinks with ``fraction``. ``readings`` is
+    how many sampled history rows the forecast used.
     """
-    lat = kw.pop("lat", DEFAULT_LAT)
-    lon = kw.pop("lon", DEFAULT_LON)
-    date = kw.pop("date", DEFAULT_DATE)
-    hours = kw.pop("hours", DEFAULT_HOURS)
-    bandwidths = kw.pop("bandwidths", DEFAULT_BANDWIDTHS)
-    sample = t.sample(withReplacement=False, fraction=float(fraction), seed=int(seed))
-    summary = single_date_summary(sample, stations, date, bandwidths[1])
+    d = _date(date)
+    sample = before(with_value(t), d).sample(withReplacement=False, fraction=float(fraction), seed=int(seed))
+    summary = single_date_summary(sample, stations, d, bandwidths[1])
     out = fold_places(_at_place(summary, lat, lon, hours), bandwidths)
     return out.select(F.col("hour").cast("int"), "temp_sum", "temp_product", "readings").orderBy(F.col("hour").desc())
 

@@ -76,3 +76,9 @@ def test_hot_group_of_copies(spark, readings):
     assert merged.count() == 601
     assert Q.dedupe_readings(t).count() == 601
     assert Q.correction_report(t).count() == 0
+
+
+def test_sampled_forecast_keeps_date_pushdown(spark, data_dir):
+    plan = _plan(forecast.sampled_forecast(spark, f"{data_dir}/sf0.01"))
+    scan = next(line for line in plan.splitlines() if "FileScan parquet" in line and "temperature" in line)
+    assert "LessThan(date," in scan
