@@ -269,9 +269,9 @@ def forecast_by_grid_cell(t: DataFrame, stations: DataFrame, date=DEFAULT_DATE,
                           bandwidths=DEFAULT_BANDWIDTHS) -> DataFrame:
     """Both forecasts for one date and hour at every point of a lat/lon grid.
 
-    The grid is generated on the executors from its parameters
-    (``sequence`` + ``explode``), and joins the per-station history summary
-    on the date.
+    The history is reduced once to (station, reading hour) sums for the
+    date; every such row is then paired with the grid points generated on
+    the executors from the grid parameters (``sequence`` + ``explode``).
     """
     n_lat, n_lon = grid_points(lat_range, lon_range, step)
     hs = target_hours([hour])
