@@ -147,14 +147,19 @@ def _previous_as_of(spark: SparkSession, out_dir: str, batch_id: int):
 
 def _totals(spark: SparkSession, out_dir: str, upto_batch: int, after, until, close_days: int) -> DataFrame:
     """Totals of the days closing in (after, until]; all days when both are None."""
+    import datetime as dt
+
     partials = read_batches(spark, _folder(out_dir, "partials"))
     if upto_batch is not None:
         partials = partials.where(F.col("batch_id") <= upto_batch)
-    closes = F.date_add("date", close_days).cast("timestamp_ntz")
+    # A day closes at midnight starting its date + close_days. As plain date
+    # bounds the test reaches the Parquet reader, which skips row groups of
+    # days outside (after, until].
+    shift = dt.timedelta(days=close_days)
     if until is not None:
-        partials = partials.where(closes <= F.lit(until))
+        partials = partials.where(F.col("date") <= F.lit((until - shift).date()))
     if after is not None:
-        partials = partials.where(closes > F.lit(after))
+        partials = partials.where(F.col("date") > F.lit((after - shift).date()))
     return partials.groupBy("station", "date").agg(F.sum("total").cast("double").alias("total_precip"))
 
 

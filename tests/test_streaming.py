@@ -136,7 +136,9 @@ def test_daily_precip_on_time(spark, scratch, landing):
     closed = SB.closed_daily_totals(spark, out).collect()
     keys = [(r.station, str(r.date)) for r in closed]
     assert len(keys) == len(set(keys))
-    assert set(keys) <= set(totals)
+    # By the last batch the feed has passed every day's closing time, so each
+    # day was emitted exactly once, with its final total.
+    assert {(r.station, str(r.date)): r.total_precip for r in closed} == totals
 
 
 def test_load_lines_stream_restart(spark, scratch):
