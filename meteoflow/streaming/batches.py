@@ -103,8 +103,10 @@ def start_daily_precip_on_time(spark: SparkSession, source_dir: str, out_dir: st
                                max_files_per_trigger: int | None = None, available_now: bool = True):
     """Station daily totals of on-time rows; late rows go to ``out_dir/late``.
 
-    A row is on time when loaded_at is before its date + 1 day + the delay.
-    Each batch writes its on-time partial sums per (station, date) to
+    A row is on time when loaded_at is before its date + 1 day + the delay
+    and its day was still open when the row's batch started (rows arrive in
+    loaded_at order, so the second condition only catches files delivered
+    out of order). Each batch writes its on-time partial sums per (station, date) to
     ``out_dir/partials`` and its latest loaded_at to ``out_dir/progress``.
     A day is closed once the feed has passed its closing time; since every
     later row of a closed day is late by definition, a closed total never
@@ -115,15 +117,21 @@ def start_daily_precip_on_time(spark: SparkSession, source_dir: str, out_dir: st
     close_days = 1 + int(delay_days)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("_late", ~(F.col("loaded_at") < F.date_add("date", close_days).cast("timestamp_ntz")))
-        batch = batch.persist()
+        previous = _previous_as_of(spark, out_dir, batch_id)
+        closes = F.date_add("date", close_days).cast("timestamp_ntz")
+        late = ~(F.col("loaded_at") < closes)
+        if previous is not None:
+            # A row of a day the feed had already closed (possible only when
+            # files arrive out of loaded_at order) is late too: closed totals
+            # never change.
+            late = late | (closes <= F.lit(previous))
+        batch = batch.withColumn("_late", late).persist()
         try:
             write_batch(batch.where("_late").drop("_late"), _folder(out_dir, "late"), batch_id)
             on_time = batch.where(~F.col("_late") & F.col("value").isNotNull())
             partial = on_time.groupBy("station", "date").agg(F.sum(F.col("value").cast(EXACT)).alias("total"))
             write_batch(partial, _folder(out_dir, "partials"), batch_id)
             seen = batch.agg(F.max("loaded_at").alias("as_of")).first().as_of
-            previous = _previous_as_of(spark, out_dir, batch_id)
             as_of = max([x for x in (seen, previous) if x is not None], default=None)
             progress = spark.createDataFrame([(as_of,)], "as_of timestamp_ntz")
             write_batch(progress, _folder(out_dir, "progress"), batch_id)

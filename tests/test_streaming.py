@@ -132,7 +132,10 @@ def test_daily_precip_on_time(spark, scratch, landing):
     assert totals[("200", "1999-07-01")] == 51.0
     assert totals[("100", "1999-07-01")] == 43.0
     assert ("100", "1998-12-31") not in totals
-    assert [str(r.date) for r in SB.late_rows(spark, out).collect()] == ["1998-12-31"]
+    # The third file arrives after the feed passed 1999-08-01, so its row for
+    # 1999-07-15 (closed on 07-19) is late although loaded within the delay.
+    assert sorted(str(r.date) for r in SB.late_rows(spark, out).collect()) == ["1998-12-31", "1999-07-15"]
+    assert ("300", "1999-07-15") not in totals
     closed = SB.closed_daily_totals(spark, out).collect()
     keys = [(r.station, str(r.date)) for r in closed]
     assert len(keys) == len(set(keys))
