@@ -38,7 +38,7 @@ def in_year_range(first: int | None, last: int | None, date: str | Column = "dat
 def hour_of(time: str | Column = "time") -> Column:
     """Integer of the first two characters of ``time``; null unless two digits."""
     two = F.substring(_col(time), 1, 2)
-    return F.when(two.rlike("^[0-9]{2}$"), two.cast("int"))
+    return F.when(two.rlike(r"\A[0-9]{2}\z"), two.cast("int"))
 
 
 def year_month(date: str | Column = "date") -> Column:

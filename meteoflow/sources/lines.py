@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A good readings line, field by field.
-STATION_RE = r"^[0-9]+$"
-DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_RE = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# A good readings line, field by field. The patterns are anchored with \A and
+# \z: in Java regular expressions ``$`` also matches before a final line
+# terminator, which would let a field ending in "\r" or "\n" pass.
+STATION_RE = r"\A[0-9]+\z"
+DATE_RE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME_RE = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+DECIMAL_RE = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+FINAL_CR_RE = r"\r\z"
 
 
 def _field(parts: Column, i: int) -> Column:
@@ -34,7 +37,7 @@ def classify_readings_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     ``yyyy-mm-dd``, a time ``HH:MM:SS`` (hour 00-23), a finite '.' decimal
     value and any quality text. ``reason`` names the first rule that fails.
     """
-    clean = F.regexp_replace(F.col(line), "\r$", "")
+    clean = F.regexp_replace(F.col(line), FINAL_CR_RE, "")
     parts = F.split(clean, ";", -1)
     station = _field(parts, 0)
     date_text = _field(parts, 1)
