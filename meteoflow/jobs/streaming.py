@@ -1,6 +1,7 @@
 """Streaming jobs run over a table folder until everything has passed.
 
-Each job streams the table's Parquet files from ``root`` (``availableNow``),
+Each job streams the table's Parquet files (a single file under ``root`` or
+a folder of part files) with ``availableNow``,
 keeps its checkpoint and output in a new folder under the session's
 checkpoint root, and returns the result table as it stands at the end.
 """
@@ -11,12 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meteoflow.jobs._tables import default_region, region_stations
 from meteoflow.session import run_folder
+from meteoflow.sources.tables import table_path
 from meteoflow.streaming import aggregates as SA
 from meteoflow.streaming import batches as SB
 
-TEMPERATURE_GLOB = "temperature_readings.parquet"
-PRECIPITATION_GLOB = "precipitation_readings.parquet"
-RAW_LINES_GLOB = "raw_lines.parquet"
+def _source(spark: SparkSession, root: str, table: str) -> dict:
+    """Where a table's files land: the table folder itself when the table is
+    a folder of part files, else ``root`` filtered to the table's file."""
+    path = table_path(root, table)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return {"source_dir": path, "glob": "*.parquet"}
+    return {"source_dir": root, "glob": f"{table}.parquet"}
 
 
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -27,35 +36,40 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
 def stream_load_temperature_lines(spark: SparkSession, root: str) -> DataFrame:
     """Streams delivered temperature lines into the typed readings table."""
     out, ck = _folders(spark, "stream_load_temperature_lines")
-    SB.start_load_lines(spark, root, out, ck, glob=RAW_LINES_GLOB)
+    src = _source(spark, root, "raw_lines")
+    SB.start_load_lines(spark, src["source_dir"], out, ck, glob=src["glob"])
     return SB.loaded_lines(spark, out)
 
 
 def stream_yearly_highs(spark: SparkSession, root: str) -> DataFrame:
     """Yearly highs with their stations kept current by a stream, late readings included."""
     out, ck = _folders(spark, "stream_yearly_highs")
-    SA.start_yearly_highs(spark, root, out, ck, glob=TEMPERATURE_GLOB)
+    src = _source(spark, root, "temperature_readings")
+    SA.start_yearly_highs(spark, src["source_dir"], out, ck, glob=src["glob"])
     return SA.yearly_highs_result(spark, out)
 
 
 def stream_warm_readings(spark: SparkSession, root: str) -> DataFrame:
     """Monthly warm-reading counts kept current by a stream."""
     out, ck = _folders(spark, "stream_warm_readings")
-    SA.start_warm_readings(spark, root, out, ck, glob=TEMPERATURE_GLOB)
+    src = _source(spark, root, "temperature_readings")
+    SA.start_warm_readings(spark, src["source_dir"], out, ck, glob=src["glob"])
     return SA.warm_readings_result(spark, out)
 
 
 def stream_warm_stations(spark: SparkSession, root: str) -> DataFrame:
     """Exact distinct warm stations per month kept current by a stream."""
     out, ck = _folders(spark, "stream_warm_stations")
-    SA.start_warm_stations(spark, root, out, ck, glob=TEMPERATURE_GLOB)
+    src = _source(spark, root, "temperature_readings")
+    SA.start_warm_stations(spark, src["source_dir"], out, ck, glob=src["glob"])
     return SA.warm_stations_result(spark, out)
 
 
 def stream_monthly_temperature(spark: SparkSession, root: str) -> DataFrame:
     """Station-month mean temperatures kept current by a stream."""
     out, ck = _folders(spark, "stream_monthly_temperature")
-    SA.start_monthly_temperature(spark, root, out, ck, glob=TEMPERATURE_GLOB)
+    src = _source(spark, root, "temperature_readings")
+    SA.start_monthly_temperature(spark, src["source_dir"], out, ck, glob=src["glob"])
     return SA.monthly_temperature_result(spark, out)
 
 
@@ -63,22 +77,25 @@ def stream_regional_precipitation(spark: SparkSession, root: str, region: str |
     """Regional mean monthly precipitation kept current by a stream."""
     region = region if region is not None else default_region(spark, root)
     out, ck = _folders(spark, "stream_regional_precipitation")
-    SA.start_regional_precipitation(spark, root, region_stations(spark, root), region, out, ck,
-                                    glob=PRECIPITATION_GLOB)
+    src = _source(spark, root, "precipitation_readings")
+    SA.start_regional_precipitation(spark, src["source_dir"], region_stations(spark, root), region, out, ck,
+                                    glob=src["glob"])
     return SA.regional_precipitation_result(spark, out)
 
 
 def stream_station_daily_precip_on_time(spark: SparkSession, root: str, delay_days: int = 3) -> DataFrame:
     """Station daily totals of on-time rows; late rows go to a late table."""
     out, ck = _folders(spark, "stream_station_daily_precip_on_time")
-    SB.start_daily_precip_on_time(spark, root, out, ck, delay_days, glob=PRECIPITATION_GLOB)
+    src = _source(spark, root, "precipitation_readings")
+    SB.start_daily_precip_on_time(spark, src["source_dir"], out, ck, delay_days, glob=src["glob"])
     return SB.daily_totals_at_end(spark, out, delay_days)
 
 
 def stream_merge_reading_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Streams readings into the current-readings table as a continuous upsert."""
     out, ck = _folders(spark, "stream_merge_reading_corrections")
-    SB.start_merge_corrections(spark, root, out, ck, glob=TEMPERATURE_GLOB)
+    src = _source(spark, root, "temperature_readings")
+    SB.start_merge_corrections(spark, src["source_dir"], out, ck, glob=src["glob"])
     return SB.current_readings(spark, out)
 
 

@@ -192,3 +192,15 @@ def test_replayed_batch_is_read_once(spark, scratch):
     got = read_batches(spark, table)
     assert got.where("batch_id = 0").count() == len(FIRST)
     assert got.where("batch_id = 1").count() == 1
+
+
+def test_registered_stream_reads_a_table_folder(spark, scratch, data_dir):
+    from meteoflow.jobs import climate as CJ
+    from meteoflow.jobs import streaming as SJ
+
+    root = os.path.join(scratch, "tables")
+    # The same rows re-landed as a folder of several part files.
+    t = spark.read.parquet(f"{data_dir}/sf0.001/temperature_readings.parquet")
+    t.repartition(3).write.parquet(os.path.join(root, "temperature_readings.parquet"))
+    got = canonical(SJ.stream_warm_readings(spark, root).collect())
+    assert got == canonical(CJ.warm_readings(spark, f"{data_dir}/sf0.001").collect())
