@@ -326,7 +326,7 @@ WITH m AS (
          {_EXACT_MEAN} AS avg_temp
   FROM temperature_readings WHERE value IS NOT NULL GROUP BY 1, 2, 3),
 n AS (
-  SELECT station, month, CAST(sum(CAST(avg_temp AS DECIMAL(18,6))) AS DOUBLE) / count(*) AS normal_temp,
+  SELECT station, month, avg(avg_temp) AS normal_temp,
          count(*) AS years
   FROM m GROUP BY 1, 2)
 SELECT m.station, m.year, m.month, m.avg_temp, n.normal_temp, m.avg_temp - n.normal_temp AS anomaly, n.years

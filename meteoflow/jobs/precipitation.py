@@ -205,7 +205,7 @@ WITH m AS (
   WHERE value IS NOT NULL AND date >= DATE '1960-01-01' AND date < DATE '2015-01-01'
     AND station IN (SELECT station FROM region_stations WHERE region = {_REGION})
   GROUP BY 1, 2, 3)
-SELECT year, month, CAST(sum(CAST(v AS DECIMAL(18,6))) AS DOUBLE) / count(*) AS avg_temp, count(*) AS stations
+SELECT year, month, avg(v) AS avg_temp, count(*) AS stations
 FROM m GROUP BY 1, 2
 """
 

@@ -185,11 +185,11 @@ def station_month_anomaly(t: DataFrame, first: int | None = None, last: int | No
     Both sides are aggregates (one row per station-month and per station and
     calendar month), so the join never touches individual readings.
     """
-    from meteoflow.functions.numeric import exact_mean
-
     means = A.station_monthly_mean(in_years(t, first, last))
+    # A mean of already-derived means: averaged as doubles (a decimal cast
+    # would round every monthly mean at its 6th decimal first).
     normals = means.groupBy("station", "month").agg(
-        exact_mean("avg_temp").alias("normal_temp"), F.count(F.lit(1)).alias("years")
+        F.avg("avg_temp").alias("normal_temp"), F.count(F.lit(1)).alias("years")
     )
     out = means.join(normals, ["station", "month"])
     return out.select("station", "year", "month", "avg_temp", "normal_temp",

@@ -46,8 +46,9 @@ def regional_monthly_temperature(t: DataFrame, region_stations: DataFrame, regio
     """Mean of the members' station-month mean temperatures, with their number."""
     r = in_region(in_years(t, first, last), region_stations, region)
     means = A.station_monthly_mean(r)
+    # Averaged as doubles: the inputs are derived means, not measurements.
     return means.groupBy("year", "month").agg(
-        exact_mean("avg_temp").alias("avg_temp"), F.count(F.lit(1)).alias("stations")
+        F.avg("avg_temp").alias("avg_temp"), F.count(F.lit(1)).alias("stations")
     )
 
 

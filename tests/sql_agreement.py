@@ -15,12 +15,28 @@ def duck(root):
     return con
 
 
-def _norm(v):
+def _key(v):
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6) + 0.0
-    return v
+        return (False, "nan" if math.isnan(v) else f"{round(v, 3) + 0.0:.3f}")
+    return (v is None, str(v))
 
 
 def canonical(records):
-    rows = [tuple(_norm(x) for x in r) for r in records]
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+    """Rows as tuples in a fixed order; floats only ordered to 3 decimals."""
+    rows = [tuple(r) for r in records]
+    return sorted(rows, key=lambda r: tuple(_key(x) for x in r))
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def same_rows(got, want):
+    """Equal as multisets of rows, floats equal to 1e-9 (relative or absolute)."""
+    g, w = canonical(got), canonical(want)
+    return len(g) == len(w) and all(len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+                                    for a, b in zip(g, w))

@@ -3,7 +3,7 @@
 import pytest
 
 from meteoflow.jobs import climate, forecast, loading, precipitation, quality, stations, streaming
-from tests.sql_agreement import canonical, duck
+from tests.sql_agreement import duck, same_rows
 
 CASES = {
     "yearly_highs": (climate.yearly_highs, climate.YEARLY_HIGHS_SQL),
@@ -100,8 +100,8 @@ def connections(data_dir):
 def test_job_matches_sql(spark, data_dir, connections, folder, name):
     job, sql = CASES[name]
     root = f"{data_dir}/{folder}"
-    got = canonical(job(spark, root).collect())
-    want = canonical(connections[folder].execute(sql).fetchall())
-    assert got == want
+    got = job(spark, root).collect()
+    want = connections[folder].execute(sql).fetchall()
+    assert same_rows(got, want)
     if folder == "sf0.01" and name in NON_EMPTY:
         assert got
