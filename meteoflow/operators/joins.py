@@ -49,7 +49,10 @@ def peak_readings(r: DataFrame, station_max: DataFrame) -> DataFrame:
 
     Joins on (station, value) against the one-row-per-station maxima, so the
     readings are never grouped by station: a station holding a large share
-    of all rows spreads over many (station, value) keys.
+    of all rows spreads over many (station, value) keys. The maxima side has
+    one row per station, so it is broadcast while small; beyond that the
+    shuffle join's skew handling (AQE) splits a key that still dominates,
+    such as many copies of one peak reading.
     """
     maxima = station_max.select("station", F.col("max_temp").alias("value"))
     return r.join(maxima, ["station", "value"], "inner")
