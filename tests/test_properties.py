@@ -95,3 +95,22 @@ def test_sampled_forecast_runs_on_a_fraction(spark, root):
     assert {r.hour for r in sampled} == set(full)
     history = spark.read.parquet(f"{root}/temperature_readings.parquet").where("date < DATE'2013-07-04'").count()
     assert 0 < sampled[0].readings < history
+
+
+def test_anomalies_sum_to_zero_per_station_month(spark, root):
+    a = climate.station_month_anomaly(spark, root)
+    sums = a.groupBy("station", "month").agg(F.sum("anomaly").alias("s"), F.max(F.abs("anomaly")).alias("m"))
+    assert all(abs(r.s) <= 1e-9 * max(1.0, r.m) * 100 for r in sums.collect())
+
+
+def test_all_regions_agree_with_single_region(spark, root):
+    from meteoflow.jobs import precipitation as PJ
+
+    all_regions = PJ.regional_precipitation_by_region(spark, root)
+    regions = [r.region for r in all_regions.select("region").distinct().collect()]
+    assert regions
+    for region in regions[:3]:
+        one = {(r.year, r.month): r.avg_precip for r in PJ.regional_precipitation(spark, root, region).collect()}
+        many = {(r.year, r.month): r.avg_precip for r in all_regions.where(F.col("region") == region).collect()}
+        assert one.keys() == many.keys()
+        assert all(math.isclose(one[k], many[k], rel_tol=1e-12, abs_tol=1e-12) for k in one)
