@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meteoflow.jobs._tables import default_region, region_stations
 from meteoflow.session import run_folder
-from meteoflow.sources.tables import table_path
+from meteoflow.sources.tables import resolve_table_path
 from meteoflow.streaming import aggregates as SA
 from meteoflow.streaming import batches as SB
 
 def _source(spark: SparkSession, root: str, table: str) -> dict:
     """Where a table's files land: the table folder itself when the table is
     a folder of part files, else ``root`` filtered to the table's file."""
-    path = table_path(root, table)
+    path = resolve_table_path(spark, root, table)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

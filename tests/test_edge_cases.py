@@ -327,3 +327,15 @@ def test_job_writers(spark, data_dir, scratch):
     first = QJ.upsert_current(spark, root, os.path.join(scratch, "cur"), 1).count()
     again = QJ.upsert_current(spark, root, os.path.join(scratch, "cur"), 2)
     assert again.count() == first == QJ.merge_reading_corrections(spark, root).count()
+
+
+def test_tables_without_suffix(spark, data_dir, scratch):
+    from meteoflow.jobs import climate as CJ
+    from meteoflow.jobs import streaming as SJ
+
+    # The same rows stored as a bare folder of part files, without ".parquet".
+    spark.read.parquet(f"{data_dir}/sf0.001/temperature_readings.parquet").repartition(2).write.parquet(
+        os.path.join(scratch, "temperature_readings"))
+    want = sorted(tuple(r) for r in CJ.yearly_max(spark, f"{data_dir}/sf0.001").collect())
+    assert sorted(tuple(r) for r in CJ.yearly_max(spark, scratch).collect()) == want
+    assert SJ.stream_warm_readings(spark, scratch).count() == CJ.warm_readings(spark, f"{data_dir}/sf0.001").count()
