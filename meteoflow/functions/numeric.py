@@ -26,23 +26,29 @@ def exact_mean(c) -> Column:
     return (F.sum(x.cast(EXACT)).cast("double") / F.count(x)).cast("double")
 
 
+# Measurements are added as whole millionths (the same six decimals as
+# EXACT), so sums and rounding below are integer arithmetic.
+UNITS = 10 ** 6
+
+
 def round_mean_half_away(c, digits: int = 2) -> Column:
-    """Mean of one-decimal values rounded to ``digits`` decimals, halves away from zero.
+    """Mean rounded to ``digits`` decimals, halves away from zero, exactly.
 
-    Works on whole tenths: with S = sum of value*10 and n = count, the result
-    is sign(S) * ((2*|S|*10^(digits-1) + n) div 2n) / 10^digits, all in
-    integers, so no binary rounding can move a half. A negative mean that
-    rounds to zero comes out as 0.0.
+    With S = sum of the values in whole millionths and n = count, the result
+    is sign(S) * ((2*|S|*10^digits + n*10^6) div (2*n*10^6)) / 10^digits,
+    all in integers, so no binary rounding can move a half (Spark's own
+    ``round`` of a double mean can turn 2.675 into 2.67 or 2.68 depending on
+    its binary value). A negative mean that rounds to zero comes out as 0.0.
     """
     x = _col(c)
-    tenths = F.sum(F.round(x * 10).cast("long"))
+    units = F.sum(F.round(x * F.lit(float(UNITS))).cast("long"))
     n = F.count(x)
-    scale = 10 ** (digits - 1)
-    num = F.abs(tenths) * (2 * scale) + n
-    den = n * 2
-    # Integer division done exactly: (num - num mod den) is a multiple of den.
-    mag = ((num - F.pmod(num, den)) / den).cast("long")
-    signed = F.when(tenths < 0, -mag).otherwise(mag)
+    num = F.abs(units) * F.lit(2 * 10 ** digits) + n * F.lit(UNITS)
+    den = n * F.lit(2 * UNITS)
+    # (num - num mod den) is a multiple of den: the decimal division is exact.
+    whole = (num - F.pmod(num, den)).cast("decimal(38,0)") / den.cast("decimal(38,0)")
+    mag = whole.cast("long")
+    signed = F.when(units < 0, -mag).otherwise(mag)
     return (signed.cast("double") / F.lit(float(10 ** digits))) + F.lit(0.0)
 
 

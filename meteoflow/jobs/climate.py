@@ -282,10 +282,10 @@ GROUP BY 1, 2, 3 ORDER BY avg_temp DESC, year, month, station
 MONTHLY_TEMPERATURE_ROUNDED_SQL = f"""
 WITH s AS (
   SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, station,
-         CAST(sum(CAST(round(value * 10) AS BIGINT)) AS BIGINT) AS tenths, count(value) AS n
+         CAST(sum(CAST(round(value * 1000000) AS BIGINT)) AS HUGEINT) AS units, count(value) AS n
   FROM temperature_readings WHERE value IS NOT NULL AND {_YEARS_60_14} GROUP BY 1, 2, 3)
 SELECT year, month, station,
-       CAST(sign(tenths) * ((abs(tenths) * 20 + n) // (2 * n)) AS DOUBLE) / 100 + 0.0 AS avg_temp
+       CAST(sign(units) * ((abs(units) * 200 + n * 1000000) // (2 * n * 1000000)) AS DOUBLE) / 100 + 0.0 AS avg_temp
 FROM s ORDER BY avg_temp DESC, year, month, station
 """
 

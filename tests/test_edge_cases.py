@@ -250,7 +250,7 @@ def test_tuple_line_writers(spark, readings, scratch):
     assert text["hi"] == ["('1975', ('102190', 36.1))"]
     assert text["lo"] == ["('1966', ('140480', -49.4))"]
     assert sorted(text["warm"]) == ["(('2007', '08'), 1)", "(('2007', '10'), 1)"]
-    assert text["mean"] == ["(('2007', '08', '133250'), 12.6)"]
+    assert text["mean"] == ["(('2007', '08', '133250'), 12.64)"]
     with pytest.raises(Exception):
         save_yearly_highs(climate.yearly_highs(t, 1975, 1975), os.path.join(scratch, "hi"))
 

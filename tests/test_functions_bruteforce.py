@@ -46,7 +46,8 @@ def test_rounding_matches_exact_decimal(spark):
     rows = []
     groups = {}
     for g in range(300):
-        vals = [RNG.randrange(-400, 400) / 10 for _ in range(RNG.randrange(1, 9))]
+        step = RNG.choice([10, 100, 1000])
+        vals = [RNG.randrange(-40 * step, 40 * step) / step for _ in range(RNG.randrange(1, 9))]
         groups[g] = vals
         rows += [(g, v) for v in vals]
     df = spark.createDataFrame(rows, "g int, value double")
