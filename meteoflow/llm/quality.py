@@ -7,6 +7,7 @@ own and no Python runs per row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 
 from meteoflow.llm.tables import read
 
-#: White space that separates words: space, tab, newline, vertical tab, form feed, return.
-SPACE = " \t\n\x0b\x0c\r"
+#: White space that separates words, and symbols that are rare in prose, as character classes.
+SPACE = r" \t\n\x0B\f\r"
 SYMBOLS = "#*$%&|<>"
 #: Common function words of English, French, German and Spanish.
 STOP_WORDS = (
@@ -32,67 +33,86 @@ RULES = [
     ("mean_word_length", 2.0, 15.0),
     ("symbols_per_word", None, 0.25),
     ("stop_word_share", 0.02, None),
-    ("repeated_line_share", None, 0.3),
+    ("repeated_line_share", None, 0.5),
 ]
 
 
-def with_measures(docs: DataFrame) -> DataFrame:
-    """(row, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and the
-    ratios that the rules test); ``row`` holds all columns of ``docs``.
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is worked out once however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
-    Repeated three-word windows are found by sorting the hashes of a text's
-    windows with their places: equal ones then stand side by side.
+
+def _repeated_words(words: Column) -> Column:
+    """Words in three-word windows that occur twice or more.
+
+    Each window becomes one number, 40 bits of its hash before 24 of its place.
+    Sorted, equal windows stand side by side; their words are then compared.
+    Texts without an equal pair of hashes, the most, need no sorting.
     """
-    text = F.coalesce(F.col("row.text"), F.lit(""))
-    word = F.transform(F.sequence(F.lit(0), F.col("n_words") - 3), lambda i: F.struct(
-        F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)).alias("window"), i.alias("at")))
-    lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, SPACE, "")) > 0)
-    covered = F.aggregate(
-        F.sort_array("repeated"), F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
+    hashes = F.slice(F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2))), F.lit(1), F.size(words) - 2)
+    numbers = lambda found: F.sort_array(F.transform(found, lambda h, i: F.shiftleft(F.shiftright(h, 24), 24) + i))
+    place = lambda x: x.bitwiseAND(F.lit((1 << 24) - 1)).cast("int")
+
+    def same(x: Column, y: Column) -> Column:
+        equal = (F.shiftright(x, 24) == F.shiftright(y, 24)) & (F.slice(words, place(x) + 1, 3) == F.slice(words, place(y) + 1, 3))
+        return F.coalesce(equal, F.lit(False))
+
+    repeated = lambda x: F.transform(F.filter(x, lambda n, i: same(n, F.get(x, i - 1)) | same(n, F.get(x, i + 1))), place)
+    covered = lambda found: F.aggregate(
+        F.sort_array(_let(numbers(found), repeated)), F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
         lambda seen, at: F.struct((seen["n"] + at + 3 - F.greatest(seen["end"], at)).alias("n"), (at + 3).alias("end")),
         lambda seen: seen["n"])
-    several = F.greatest("n_words", F.lit(1))
-    return (
-        docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-        .withColumn("words", F.filter(F.split(text, r"[ \t\n\x0B\f\r]+"), lambda w: w != ""))
-        .withColumn("n_words", F.size("words"))
-        .withColumn("windows", F.when(F.col("n_words") > 3, F.sort_array(word)))
-        .withColumn("repeated", F.transform(F.filter("windows", lambda x, i: (
-            F.coalesce(x["window"] == F.get("windows", i - 1)["window"], F.lit(False))
-            | F.coalesce(x["window"] == F.get("windows", i + 1)["window"], F.lit(False)))), lambda x: x["at"]))
-        .withColumn("lines", lines)
-        .select(
-            "row", F.col("n_words").cast("bigint").alias("n_words"),
-            F.length(F.translate(text, SPACE, "")).cast("bigint").alias("word_chars"),
-            (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
-            (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
-            covered.cast("bigint").alias("n_repeat_words"),
-            (F.size(F.filter("words", lambda w: w.isin(STOP_WORDS + [w.capitalize() for w in STOP_WORDS]))) / several).alias("stop_word_share"),
-            F.size("lines").alias("n_lines"))
-        .withColumn("repeated_word_share", F.col("n_repeat_words") / several)
-        .withColumn("mean_word_length", F.col("word_chars") / several)
-        .withColumn("symbols_per_word", F.col("n_symbols") / several)
-        .withColumn("repeated_line_share", F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)))
-    )
-
-
-def passes(rules: list[tuple] = RULES) -> Column:
-    """The rule table as one condition on the measures."""
-    bounds = [F.col(m) >= least for m, least, _ in rules if least is not None]
-    bounds += [F.col(m) <= most for m, _, most in rules if most is not None]
+    return F.when(F.size(words) > 3, _let(hashes, lambda found: F.when(
+        F.size(F.array_distinct(found)) < F.size(found), covered(found)).otherwise(0))).otherwise(0)
+
+
+def measures(text: Column) -> Column:
+    """A struct of n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and
+    the ratios that the rules test. A null text counts as empty."""
+    text = F.coalesce(text, F.lit(""))
+    words = F.filter(F.split(text, f"[{SPACE}]+"), lambda w: w != "")
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
+    stop_words = STOP_WORDS + [w.capitalize() for w in STOP_WORDS]
+
+    def counted(words: Column) -> Column:
+        return F.struct(
+            F.size(words).cast("bigint").alias("n_words"),
+            F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
+            F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("bigint").alias("n_symbols"),
+            _let(lines, lambda x: F.struct(F.size(x).alias("all"), F.size(F.array_distinct(x)).alias("distinct"))).alias("lines"),
+            _repeated_words(words).cast("bigint").alias("n_repeat_words"),
+            F.size(F.filter(words, lambda w: w.isin(stop_words))).alias("n_stop_words"))
+
+    def with_ratios(m: Column) -> Column:
+        several = F.greatest(m["n_words"], F.lit(1))
+        repeated_lines = (m["lines"]["all"] - m["lines"]["distinct"]).cast("bigint")
+        return F.struct(
+            *(m[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_repeat_words")), repeated_lines.alias("n_dup_lines"),
+            (m["n_repeat_words"] / several).alias("repeated_word_share"), (m["word_chars"] / several).alias("mean_word_length"),
+            (m["n_symbols"] / several).alias("symbols_per_word"), (m["n_stop_words"] / several).alias("stop_word_share"),
+            (repeated_lines / F.greatest(m["lines"]["all"], F.lit(1))).alias("repeated_line_share"))
+
+    return _let(_let(words, counted), with_ratios)
+
+
+def passes(m: Column, rules: list[tuple] = RULES) -> Column:
+    """The rule table as one condition on ``measures``."""
+    bounds = [m[name] >= least for name, least, _ in rules if least is not None]
+    bounds += [m[name] <= most for name, _, most in rules if most is not None]
     return reduce(Column.__and__, bounds, F.lit(True))
 
 
 def acceptable(docs: DataFrame, rules: list[tuple] = RULES) -> DataFrame:
     """The rows of ``docs``, all columns, that pass the rules. A null or
     empty text has no words and goes by the word count."""
-    return with_measures(docs).where(passes(rules)).select("row.*")
+    return docs.where(_let(measures(docs["text"]), lambda m: passes(m, rules)))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Measures and verdict for every row of ``documents``."""
-    too_poor = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return with_measures(read(spark, root, "documents").select("doc_id", "text")).select(
-        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        too_poor.alias("base_failed"), (~too_poor & passes()).alias("kept"),
-        "mean_word_length", "symbols_per_word", "stop_word_share", "repeated_line_share")
+    m = F.col("m")
+    too_poor = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > 50 * m["n_words"])
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return read(spark, root, "documents").select("doc_id", measures(F.col("text")).alias("m")).select(
+        "doc_id", *(m[c].alias(c) for c in names), too_poor.alias("base_failed"), (~too_poor & passes(m)).alias("kept"),
+        *(m[c].alias(c) for c in ("mean_word_length", "symbols_per_word", "stop_word_share", "repeated_line_share")))
