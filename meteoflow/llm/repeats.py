@@ -27,7 +27,7 @@ from meteoflow.llm.tables import read
 
 LENGTH, DIGIT = 50, 16
 #: Bytes of text in a shard, and of those hashed at once.
-SHARD_BYTES, CHUNK_BYTES = 16 << 20, 1 << 21
+SHARD_BYTES, CHUNK_BYTES = 8 << 20, 1 << 20
 _SEVERAL = np.uint32(0)
 _OPEN = np.iinfo(np.int64).max  # in an answer: equal digits, but the runs differ
 _NO_ID = np.iinfo(np.int64).min
@@ -150,10 +150,11 @@ class Shard:
         for first, end in spans:
             np.add.at(steps, first, 1)
             np.add.at(steps, end, -1)
-        gone = np.cumsum(steps[:-1]) > 0
+        gone = np.cumsum(steps[:-1], dtype=np.int32) > 0
         opens = gone & ~np.r_[False, gone[:-1]]
-        opens[self.bounds[:-1][self.bounds[:-1] < gone.size]] |= gone[self.bounds[:-1][self.bounds[:-1] < gone.size]]
-        removed, runs = (np.diff(np.r_[0, np.cumsum(x)][self.bounds]) for x in (gone, opens))
+        begins = self.bounds[:-1][self.bounds[:-1] < gone.size]
+        opens[begins] |= gone[begins]
+        removed, runs = (np.diff(np.r_[np.int32(0), np.cumsum(x, dtype=np.int32)][self.bounds]) for x in (gone, opens))
         rest = self.data[~gone].tobytes()
         ends = np.r_[0, np.cumsum(np.diff(self.bounds) - removed)]
         return [rest[a:b] for a, b in zip(ends, ends[1:])], removed, runs
@@ -204,7 +205,7 @@ def _answer(messages: pa.Table, kinds: list[type]) -> pa.Table:
     shards, passed, parts = [], [], []
     for to, shard, data in zip(*(c.to_pylist() for c in messages.columns)):
         if to < 0:
-            passed.append((shard, shard, data))  # from a shard to itself
+            passed.append((shard, shard, data))
         else:
             parts.append(_unpack(data, *kinds))
             shards.append(np.full(len(parts[-1][0]), shard, np.int64))
@@ -238,7 +239,6 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SH
     """
     total = docs.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     shards = -(-total // shard_bytes) or 1
-    buckets = -(-shards // 2)
     dealt = docs.select(
         F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("bigint").alias("shard"),
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID)).alias("doc_id"),
@@ -248,7 +248,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SH
         return Shard(table["doc_id"].to_numpy(), table["text"].to_pylist(), length)
 
     def send_digits(table: pa.Table) -> pa.Table:
-        return _messages(_dealt(table["shard"][0].as_py(), buckets, *load(table).entries()))
+        return _messages(_dealt(table["shard"][0].as_py(), shards, *load(table).entries()))
 
     def send_windows(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
@@ -257,10 +257,10 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SH
         number = table["shard"][0].as_py()
         entries = shard.window_entries(*shard.windows(shard.decide(told)[1]))
         return _messages([(-1 - number, number, b"1" + x) for x in told] + [
-            (b, s, x) for b, s, x in _dealt(number, buckets, *entries)])
+            (b, s, x) for b, s, x in _dealt(number, shards, *entries)])
 
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
-        data = answers["data"].to_pylist()
+        data = answers["data"].to_pylist()  # of 16 bytes an entry, but for the leading byte of those passed on
         shard = load(table)
         repeated, still_open = shard.decide([x[1:] for x in data if len(x) % 16])
         starts, hashes = shard.windows(still_open)
