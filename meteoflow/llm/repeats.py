@@ -106,7 +106,7 @@ class Shard:
         new = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
         first, last = starts[new], starts[np.r_[new[1:], starts.size] - 1]
         whole = (hashes.of(first, last + n) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-        return first + begin, last + begin, digits[chosen[new]], whole
+        return first + begin, last + begin, _mixed(digits[chosen[new]]), whole  # the lowest hashes, spread evenly again
 
     def entries(self) -> tuple[np.ndarray, ...]:
         """(digit, run, doc_id), sorted, once for each digit: its only run or ``_SEVERAL``, and the smallest doc_id."""
