@@ -6,7 +6,7 @@ groups that are left equal are the repeated windows.
 
 * First digit: the ``DIGIT``-byte string with the lowest hash in a window. It is
   the same for equal windows, and neighbouring windows share it, so one entry
-  stands for a run of about 18 windows. Entries without an equal
+  stands for a run of about 16 windows. Entries without an equal
   elsewhere leave the sort. Runs that are equal as a whole are decided.
 * Second digit: the whole window, for the windows of the runs that remain.
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from meteoflow.llm.tables import read
 
-LENGTH, DIGIT = 50, 16
+LENGTH, DIGIT = 50, 20
 #: Bytes of text in a shard, and of those hashed at once.
 SHARD_BYTES, CHUNK_BYTES = 8 << 20, 1 << 20
 _SEVERAL = np.uint32(0)
