@@ -212,16 +212,16 @@ def _answer(messages: pa.Table, kinds: list[type]) -> pa.Table:
     if not parts:
         return _messages(passed)
     keys, *whole, ids = map(np.concatenate, zip(*parts))
-    order = np.argsort(keys, kind="stable")
-    keys, ids, shards = keys[order], ids[order], np.concatenate(shards)[order]
+    runs = whole[0] if whole else np.ones(keys.size, np.uint32)
+    order = np.lexsort((runs, keys))
+    keys, runs, ids, shards = keys[order], runs[order], ids[order], np.concatenate(shards)[order]
     new = _firsts(keys)
     sizes = np.diff(np.r_[new, keys.size])
-    smallest = np.minimum.reduceat(ids, new)
-    if whole:
-        runs = whole[0][order]
-        least, most = np.minimum.reduceat(runs, new), np.maximum.reduceat(runs, new)
-        smallest = np.where((least == most) & (least != _SEVERAL), smallest, _OPEN)
-    answer = np.repeat(smallest, sizes)
+    new_runs = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (runs[1:] != runs[:-1])])
+    smallest = np.repeat(np.minimum.reduceat(ids, new_runs), np.diff(np.r_[new_runs, keys.size]))
+    # A run that an earlier document has as a whole is decided; of differing runs, the first of each kind stay open.
+    alike = np.repeat((np.minimum.reduceat(runs, new) == np.maximum.reduceat(runs, new)), sizes)
+    answer = np.where((runs != _SEVERAL) & (alike | (smallest < ids)), smallest, _OPEN)
     told = np.flatnonzero((np.repeat(sizes, sizes) > 1) & (answer != ids))
     told = told[np.argsort(shards[told], kind="stable")]
     cuts = [*_firsts(shards[told]), told.size]
