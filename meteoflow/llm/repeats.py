@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ LENGTH, DIGIT = 50, 20
 SHARD_BYTES, CHUNK_BYTES = 8 << 20, 1 << 20
 _SEVERAL = np.uint32(0)
 _OPEN = np.iinfo(np.int64).max  # in an answer: equal digits, but the runs differ
+_PASSED_ON = b"1"  # opens answers to the first digit that are handed on; compressed data never begins so
 _NO_ID = np.iinfo(np.int64).min
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
@@ -172,10 +174,12 @@ def _apply(keys: np.ndarray, smallest: np.ndarray, answers: list[bytes]) -> None
 
 def _pack(*columns: np.ndarray) -> bytes:
     """Columns of equal length, byte by byte, so that the many equal bytes of sorted values compress."""
-    return b"".join(np.ascontiguousarray(c).view(np.uint8).reshape(len(c), -1).T.tobytes() for c in columns)
+    planes = b"".join(np.ascontiguousarray(c).view(np.uint8).reshape(len(c), -1).T.tobytes() for c in columns)
+    return zstandard.compress(planes, 1)
 
 
 def _unpack(data: bytes, *kinds: type) -> list[np.ndarray]:
+    data = zstandard.decompress(data)
     n, at, columns = len(data) // sum(np.dtype(k).itemsize for k in kinds), 0, []
     for kind in kinds:
         size = np.dtype(kind).itemsize * n
@@ -256,16 +260,16 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SH
         shard, told = load(table), answers["data"].to_pylist()
         number = table["shard"][0].as_py()
         entries = shard.window_entries(*shard.windows(shard.decide(told)[1]))
-        return _messages([(-1 - number, number, b"1" + x) for x in told] + [
+        return _messages([(-1 - number, number, _PASSED_ON + x) for x in told] + [
             (b, s, x) for b, s, x in _dealt(number, shards, *entries)])
 
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
-        data = answers["data"].to_pylist()  # of 16 bytes an entry, but for the leading byte of those passed on
+        data = answers["data"].to_pylist()
         shard = load(table)
-        repeated, still_open = shard.decide([x[1:] for x in data if len(x) % 16])
+        repeated, still_open = shard.decide([x[1:] for x in data if x[:1] == _PASSED_ON])
         starts, hashes = shard.windows(still_open)
         keys, smallest = shard.window_entries(starts, hashes)
-        _apply(keys, smallest, [x for x in data if not len(x) % 16])
+        _apply(keys, smallest, [x for x in data if x[:1] != _PASSED_ON])
         again = starts[smallest[np.searchsorted(keys, hashes)] < shard.ids[shard._doc_of(starts)]] if starts.size else starts
         kept, removed, spans = shard.kept([
             (shard.first[repeated], shard.last[repeated] + length), (again, again + length)])
