@@ -55,8 +55,17 @@ def round_mean_half_away(c, digits: int = 2) -> Column:
 def python_float_text(c) -> Column:
     """Text of a double as Python prints it (``36.1``, ``-49.4``, ``0.0``).
 
-    Spark's double-to-text already gives the shortest round-trip digits for
-    values in the usual measurement range; ``-0.0`` is normalised to ``0.0``.
+    Spark writes values below 0.001 and from 10^7 on with an exponent. Python
+    does so only below 0.0001 and from 10^16 on, and in another form
+    (``5e-05``). ``-0.0`` is normalised to ``0.0``.
     """
     x = _col(c)
-    return F.when(x == 0, F.lit("0.0")).otherwise(x.cast("string"))
+    text = x.cast("string")
+    plain = F.regexp_replace(x.try_cast("decimal(38,22)").cast("string"), r"(\.\d+?)0+$", "$1")
+    exponent = text
+    for pattern, form in ((r"\.0E", "E"), (r"E-(\d)$", "e-0$1"), (r"E-(\d\d+)$", "e-$1"), (r"E(\d+)$", "e+$1")):
+        exponent = F.regexp_replace(exponent, pattern, form)
+    size = F.abs(x)
+    return (
+        F.when(x == 0, F.lit("0.0")).when(~text.contains("E"), text)
+        .when((size >= 1e-4) & (size < 1e16), plain).otherwise(exponent))

@@ -194,10 +194,12 @@ SELECT station, {_distance_sql("58.4274", "14.826", "lat", "lon")} AS distance_k
 """
 
 FORECAST_REQUEST_PROBLEMS_SQL = """
-SELECT request_id, place, lat IS NULL AS no_coordinates,
-       list_filter(hours, lambda h: NOT (h BETWEEN 0 AND 24)) AS hours_out_of_range
+SELECT request_id, place, lat IS NULL OR lon IS NULL AS no_coordinates,
+       list_filter(hours, lambda h: NOT (h BETWEEN 0 AND 24)) AS hours_out_of_range,
+       len(list_filter(hours, lambda h: h BETWEEN 0 AND 24)) = 0 AS no_valid_hour
 FROM forecast_requests
-WHERE lat IS NULL OR len(list_filter(hours, lambda h: NOT (h BETWEEN 0 AND 24))) > 0
+WHERE lat IS NULL OR lon IS NULL OR len(list_filter(hours, lambda h: NOT (h BETWEEN 0 AND 24))) > 0
+   OR len(list_filter(hours, lambda h: h BETWEEN 0 AND 24)) = 0
 """
 
 HISTORY_BEFORE_SQL = "SELECT * FROM temperature_readings WHERE date < DATE '2013-07-04'"

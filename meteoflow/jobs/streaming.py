@@ -24,7 +24,7 @@ def _source(spark: SparkSession, root: str, table: str) -> dict:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
-        return {"source_dir": path, "glob": "*.parquet"}
+        return {"source_dir": path, "glob": None}
     return {"source_dir": root, "glob": f"{table}.parquet"}
 
 

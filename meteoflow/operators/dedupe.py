@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 READING_KEY = ["station", "date", "time"]
@@ -17,22 +17,9 @@ def latest_versions(r: DataFrame, keys: list[str] = READING_KEY) -> DataFrame:
     """One row per key: the latest delivered version.
 
     Latest ``loaded_at`` first; among rows tied on it the largest value
-    (nulls last), then the smallest quality (nulls last). Written as the
-    minimum of a struct whose leading fields encode that order, so it is a
-    partial aggregate: every map task reduces its rows of a key to one before
-    the shuffle, and a key repeated across a third of all rows still reaches
-    one reducer as a handful of rows.
+    (nulls last), then the smallest quality (nulls last). Spark keeps only
+    the first row of a key in each map task before the shuffle.
     """
-    others = [c for c in r.columns if c not in keys]
-    order = [
-        # microseconds since 1970 computed on the zone-less value itself, so
-        # no session time zone (and no daylight-saving gap) can reorder rows
-        (-F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', loaded_at)")).alias("_t"),
-        F.col("value").isNull().alias("_vn"),
-        (-F.col("value")).alias("_v"),
-        F.col("quality").isNull().alias("_qn"),
-        F.col("quality").alias("_q"),
-    ]
-    best = F.min(F.struct(*order, *[F.col(c).alias(c) for c in others])).alias("_best")
-    out = r.groupBy(*keys).agg(best)
-    return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in others]).select(*r.columns)
+    order = [F.col("loaded_at").desc_nulls_last(), F.col("value").desc_nulls_last(), F.col("quality").asc_nulls_last()]
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return r.withColumn("_place", place).where("_place = 1").drop("_place")

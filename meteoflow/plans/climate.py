@@ -82,14 +82,15 @@ def warm_stations(t: DataFrame, first: int | None = 1950, last: int | None = 201
 
 
 def approx_warm_stations(t: DataFrame, first: int | None = 1950, last: int | None = 2014,
-                         threshold: float = 10.0, rsd: float = 0.01) -> DataFrame:
-    """Warm stations per month estimated with HyperLogLog++ sketches.
+                         threshold: float = 10.0, log2_slots: int = 14) -> DataFrame:
+    """Warm stations per month estimated with HyperLogLog sketches.
 
     One aggregation with mergeable sketches and no second shuffle over
-    (month, station) pairs; ``rsd`` is the relative standard deviation.
+    (month, station) pairs. A sketch of 2^14 slots counts a few hundred
+    stations exactly and larger numbers within about 1%.
     """
     warm = above(in_years(t, first, last), threshold)
-    est = warm.groupBy(_year(), _month()).agg(F.approx_count_distinct("station", rsd).alias("stations"))
+    est = warm.groupBy(_year(), _month()).agg(F.hll_sketch_estimate(F.hll_sketch_agg("station", log2_slots)).alias("stations"))
     est = est.withColumn("stations", F.greatest(F.col("stations"), F.lit(1)).cast("long"))
     return O.by_measure(est, "stations", "year", "month")
 

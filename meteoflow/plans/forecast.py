@@ -196,8 +196,8 @@ def fold_places(joined: DataFrame, bandwidths=DEFAULT_BANDWIDTHS, swap_axes: boo
     kh = gaussian(hour_gap(F.col("hour"), F.col("h")), hour_bw)
     per_target = per_target.withColumn("kh", kh)
     return per_target.groupBy("place_id", "hour").agg(
-        (F.sum(F.col("KDSV") + F.col("YSV") + F.col("kh") * F.col("SV"))
-         / F.sum(F.col("KDN") + F.col("YN") + F.col("kh") * F.col("N"))).alias("temp_sum"),
+        F.try_divide(F.sum(F.col("KDSV") + F.col("YSV") + F.col("kh") * F.col("SV")),
+                     F.sum(F.col("KDN") + F.col("YN") + F.col("kh") * F.col("N"))).alias("temp_sum"),
         F.try_divide(F.sum(F.col("kh") * F.col("KDYSV")), F.sum(F.col("kh") * F.col("KDYN"))).alias("temp_product"),
         F.sum("N").alias("readings"),
     )
@@ -325,13 +325,15 @@ def valid_requests(requests: DataFrame) -> DataFrame:
 
 
 def rejected_requests(requests: DataFrame) -> DataFrame:
-    """Requests that cannot be served as asked: no coordinates, or hours outside 0..24."""
+    """Requests that cannot be served as asked: a missing coordinate, hours
+    outside 0..24, or no hour at all."""
     bad_hours = F.filter(F.col("hours"), lambda h: ~h.between(0, 24))
     return requests.select(
         "request_id", "place",
-        F.col("lat").isNull().alias("no_coordinates"),
+        (F.col("lat").isNull() | F.col("lon").isNull()).alias("no_coordinates"),
         bad_hours.alias("hours_out_of_range"),
-    ).where(F.col("no_coordinates") | (F.size("hours_out_of_range") > 0))
+        (F.coalesce(F.size(F.filter("hours", lambda h: h.between(0, 24))), F.lit(0)) == 0).alias("no_valid_hour"),
+    ).where(F.col("no_coordinates") | (F.size("hours_out_of_range") > 0) | F.col("no_valid_hour"))
 
 
 def reading_kernel_weights(t: DataFrame, stations: DataFrame, lat: float = DEFAULT_LAT,
@@ -461,7 +463,7 @@ def forecast_bandwidth_search(t: DataFrame, stations: DataFrame, dates=("2013-07
                 combos.append(F.struct(
                     F.lit(float(bkm)).alias("h_distance"), F.lit(float(bday)).alias("h_days"),
                     F.lit(float(bhour)).alias("h_hours"),
-                    (F.col(f"sn{tag}") / F.col(f"sd{tag}")).alias("f_sum"),
+                    F.try_divide(F.col(f"sn{tag}"), F.col(f"sd{tag}")).alias("f_sum"),
                     F.try_divide(F.col(f"pn{tag}"), F.col(f"pd{tag}")).alias("f_product"),
                 ))
     forecasts = per_target.groupBy("D", "target", "hour").agg(*combo_sums).select(
@@ -471,13 +473,13 @@ def forecast_bandwidth_search(t: DataFrame, stations: DataFrame, dates=("2013-07
         "value", "c.h_distance", "c.h_days", "c.h_hours", "c.f_sum", "c.f_product"
     )
     long = scored.unpivot(["value", "h_distance", "h_days", "h_hours"], ["f_sum", "f_product"], "kernel", "f")
-    long = long.where(F.col("f").isNotNull()).withColumn(
+    long = long.withColumn(
         "kernel", F.when(F.col("kernel") == "f_sum", F.lit("sum")).otherwise(F.lit("product"))
     )
     errors = long.groupBy("kernel", "h_distance", "h_days", "h_hours").agg(
-        F.count(F.lit(1)).alias("targets"), F.avg(F.abs(F.col("f") - F.col("value"))).alias("mae")
+        F.count("f").alias("targets"), F.avg(F.abs(F.col("f") - F.col("value"))).alias("mae")
     )
-    w = Window.partitionBy("kernel").orderBy("mae", "h_distance", "h_days", "h_hours")
+    w = Window.partitionBy("kernel").orderBy(F.col("mae").asc_nulls_last(), "h_distance", "h_days", "h_hours")
     return errors.withColumn("best", F.row_number().over(w) == 1)
 
 

@@ -13,6 +13,7 @@ from meteoflow.sources.lines import (
     parse_station_lines,
     station_line_is_good,
 )
+from meteoflow.sources.sinks import path_exists
 
 READINGS_FILES = (TEMPERATURE_FILE, PRECIPITATION_FILE)
 
@@ -54,9 +55,12 @@ def write_loaded_lines(raw: DataFrame, source: str, readings_path: str, quaranti
     """Writes the typed readings and the quarantine of one delivered file.
 
     In strict mode a single malformed line fails the job before anything is
-    written. The classification is cached for the two writes, so each line
-    is parsed once.
+    written, and so does an output folder that exists. The classification is
+    cached for the two writes, so each line is parsed once.
     """
+    for path in (readings_path, quarantine_path):
+        if path_exists(raw.sparkSession, path):
+            raise FileExistsError(f"{path} exists; nothing written")
     classified = classified_lines(raw, [source]).persist()
     try:
         bad = malformed_lines(classified)

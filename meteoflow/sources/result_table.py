@@ -3,9 +3,11 @@
 Each write of batch ``n`` lands in a new folder
 ``<path>/batch_id=<n>/attempt=<time>-<random>``; nothing is ever overwritten
 or deleted. A batch replayed after a restart carries the same rows, so
-readers take the first committed attempt (the one with a ``_SUCCESS``
-marker) of every batch and ignore the others, including any attempt cut
-short by a crash. Readers of keyed results then take, for every key, the
+readers of appended and aggregated rows take the first committed attempt (the
+one with a ``_SUCCESS`` marker) of every batch. Where a merge rule makes
+repeated rows harmless, readers take every committed attempt, so a batch id
+that is used again for other rows loses nothing. Attempts cut short by a
+crash are ignored. Readers of keyed results then take, for every key, the
 row of the highest batch.
 """
 
@@ -23,8 +25,9 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}/attempt={attempt}")
 
 
-def committed_attempts(spark: SparkSession, path: str) -> list[str]:
-    """Folder of the first committed attempt of every batch under ``path``.
+def committed_attempts(spark: SparkSession, path: str, every: bool = False) -> list[str]:
+    """Folder of the first committed attempt of every batch under ``path``, or of
+    ``every`` attempt.
 
     One glob over the ``_SUCCESS`` markers: the list grows with the number of
     batches, not with their size.
@@ -33,6 +36,8 @@ def committed_attempts(spark: SparkSession, path: str) -> list[str]:
     pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/batch_id=*/attempt=*/_SUCCESS")
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     statuses = fs.globStatus(pattern) or []
+    if every:
+        return sorted(status.getPath().getParent().toString() for status in statuses)
     first = {}
     for status in statuses:
         attempt_dir = status.getPath().getParent()
@@ -43,9 +48,9 @@ def committed_attempts(spark: SparkSession, path: str) -> list[str]:
     return [first[b][1] for b in sorted(first)]
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All committed batches under ``path``, one attempt each, with ``batch_id``."""
-    folders = committed_attempts(spark, path)
+def read_batches(spark: SparkSession, path: str, every: bool = False) -> DataFrame:
+    """All committed batches under ``path`` with ``batch_id``: the first attempt of each, or ``every`` one."""
+    folders = committed_attempts(spark, path, every)
     if not folders:
         raise FileNotFoundError(f"no committed batch under {path}")
     return spark.read.option("basePath", path).parquet(*folders).drop("attempt")

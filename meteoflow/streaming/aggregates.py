@@ -17,7 +17,7 @@ from meteoflow.operators.extremes import extreme_stations
 from meteoflow.operators.filters import above, in_years, with_value
 from meteoflow.operators.joins import region_members
 from meteoflow.sources.result_table import latest_per_key, read_batches, write_batch
-from meteoflow.streaming.common import file_stream, run_to_end, start
+from meteoflow.streaming.common import file_stream, refuse_used_output, run_to_end, start
 
 
 def _sink(out_dir: str):
@@ -27,6 +27,7 @@ def _sink(out_dir: str):
 
 
 def _run(agg: DataFrame, out_dir: str, checkpoint_dir: str, name: str, available_now: bool):
+    refuse_used_output(agg.sparkSession, out_dir, checkpoint_dir, name)
     writer = agg.writeStream.outputMode("update").foreachBatch(_sink(out_dir))
     query = start(writer, checkpoint_dir, name, available_now)
     if available_now:

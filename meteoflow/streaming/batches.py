@@ -10,7 +10,7 @@ from meteoflow.operators.dedupe import READING_KEY, latest_versions
 from meteoflow.schemas import RAW_LINES, TEMPERATURE_FILE
 from meteoflow.sources.lines import classify_readings_lines, good_readings, malformed_lines
 from meteoflow.sources.result_table import committed_attempts, read_batches, write_batch
-from meteoflow.streaming.common import file_stream, run_to_end, start
+from meteoflow.streaming.common import file_stream, refuse_used_output, run_to_end, start
 
 
 def _folder(path: str, name: str) -> str:
@@ -42,6 +42,7 @@ def start_load_lines(spark: SparkSession, source_dir: str, out_dir: str, checkpo
         finally:
             batch.unpersist()
 
+    refuse_used_output(spark, _folder(out_dir, "readings"), checkpoint_dir, "load_lines")
     query = start(classified.writeStream.foreachBatch(apply), checkpoint_dir, "load_lines", available_now)
     return _finish(query, available_now)
 
@@ -81,8 +82,9 @@ def upsert_current_readings(updates: DataFrame, table_dir: str, load_id: int) ->
 
 
 def current_readings(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current-readings table: the latest version of every key."""
-    versions = read_batches(spark, table_dir).drop("batch_id")
+    """The current-readings table: the latest version of every key, over every
+    load, also those that used a load id or batch id again."""
+    versions = read_batches(spark, table_dir, every=True).drop("batch_id")
     return latest_versions(versions, READING_KEY)
 
 
@@ -90,8 +92,8 @@ def compact_current_readings(spark: SparkSession, table_dir: str, new_table_dir:
     """Writes the merged current readings as batch 0 of a new table folder.
 
     Readers of the new folder see the same rows while reading one version
-    per key instead of every batch; later upserts go to the new folder with
-    higher batch ids. Nothing in the old folder is changed or removed.
+    per key instead of every batch; later upserts and streams go to the new
+    folder under any batch id. Nothing in the old folder is changed or removed.
     """
     write_batch(current_readings(spark, table_dir), new_table_dir, 0)
 
@@ -141,6 +143,7 @@ def start_daily_precip_on_time(spark: SparkSession, source_dir: str, out_dir: st
         finally:
             batch.unpersist()
 
+    refuse_used_output(spark, _folder(out_dir, "progress"), checkpoint_dir, "daily_precip_on_time")
     query = start(stream.writeStream.foreachBatch(apply), checkpoint_dir, "daily_precip_on_time", available_now)
     return _finish(query, available_now)
 
