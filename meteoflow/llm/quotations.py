@@ -60,15 +60,17 @@ def reply_links(messages: DataFrame) -> DataFrame:
 
 def _threads(links: DataFrame) -> DataFrame:
     """(message_id, parent_id, root, turn) for every reply: the first message of its
-    conversation and its distance. Each pass doubles the distance covered."""
-    state = saved(links.select("message_id", "parent_id", F.col("parent_id").alias("root"), F.lit(1).alias("turn")))
-    while True:
+    conversation and its distance. Each pass doubles the distance
+    covered and leaves out the replies that have reached their first message."""
+    state = saved(links.select(
+        "message_id", "parent_id", F.col("parent_id").alias("root"), F.lit(1).alias("turn"), F.lit(True).alias("open")))
+    while not state.where("open").isEmpty():
         above = state.select(F.col("message_id").alias("at"), F.col("root").alias("higher"), F.col("turn").alias("more"))
-        joined = saved(state.join(above, state["root"] == above["at"], "left"))
-        state = joined.select(
-            "message_id", "parent_id", F.coalesce("higher", "root").alias("root"), (F.col("turn") + F.coalesce("more", F.lit(0))).alias("turn"))
-        if joined.where("higher is not null").isEmpty():
-            return state
+        moved = state.where("open").join(above, F.col("root") == F.col("at"), "left").select(
+            "message_id", "parent_id", F.coalesce("higher", "root").alias("root"),
+            (F.col("turn") + F.coalesce("more", F.lit(0))).alias("turn"), F.col("higher").isNotNull().alias("open"))
+        state = saved(state.where("not open").union(moved))
+    return state.drop("open")
 
 
 def conversations(messages: DataFrame) -> DataFrame:
