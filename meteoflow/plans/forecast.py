@@ -15,11 +15,10 @@ history is reduced before any place is looked at:
    first become running totals per (station, hour, day of the 365-day
    cycle), and each date takes the last total before it (see
    :func:`history_pairs`);
-2. the place set is joined to that summary on D, kd is computed once per
-   (place, station) and the sums are folded per (place, hour) - at most 24
-   rows per place;
-3. target hours are expanded with ``explode`` and kh applied to the 24
-   hour groups.
+2. the 24 reading hours are folded into the target hours that are asked for,
+   weighted with kh;
+3. places meet the stations of their date, kd is computed once for each
+   (place, station) and the sums are added up over the stations.
 
 sum kernel:     sum[(kd + ky + kh) v] / sum[kd + ky + kh]
 product kernel: sum[kd ky kh v] / sum[kd ky kh]  (null when the weight is 0)
@@ -33,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoflow.functions.calendar import date_lit, hour_of
-from meteoflow.functions.geo import EARTH_RADIUS_KM, haversine_km
+from meteoflow.functions.geo import haversine_km
 from meteoflow.functions.kernels import day_gap, gaussian, hour_gap
 from meteoflow.operators.filters import before, with_value
 from meteoflow.operators.joins import placed_stations
@@ -85,11 +84,13 @@ def cycle_series(t: DataFrame) -> DataFrame:
     (epoch days), null for its last date. Every series holds at most one row
     per year, so the window over a series is small whatever the data size,
     and a station with a large share of readings spreads over 24 * 365 series.
+    Hourly readings hardly shrink when grouped by date, so they are sent to
+    their series first and grouped there: one shuffle serves both steps.
     """
     readings = with_value(t).select("station", hour_of("time").alias("h"), _epoch_day(F.col("date")).alias("ep"),
-                                    "value")
-    daily = readings.groupBy("station", "h", "ep").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("sv"))
-    daily = daily.withColumn("k", F.pmod(F.col("ep"), F.lit(CYCLE)))
+                                    "value").withColumn("k", F.pmod(F.col("ep"), F.lit(CYCLE)))
+    daily = readings.repartition("station", "h", "k").groupBy("station", "h", "k", "ep").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("value").alias("sv"))
     w = Window.partitionBy("station", "h", "k").orderBy("ep")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.select(
@@ -111,7 +112,7 @@ def history_pairs(t: DataFrame, dates: DataFrame) -> DataFrame:
     last row of each series matches every later target date. The join emits
     one row per series and target date, never one per reading.
     """
-    series = cycle_series(t)
+    series = cycle_series(t.where(F.col("date") < dates.agg(F.max("D")).scalar()))
     # One row per distinct target date: bounded by the calendar (a century
     # is 36,525 rows), so it is always the side to broadcast. Without the
     # hint a date list of unknown size could make the planner broadcast
@@ -144,23 +145,74 @@ def history_summary(t: DataFrame, stations: DataFrame, dates: DataFrame, day_bw:
     return summary.join(placed_stations(stations), "station", "inner")
 
 
+def dated_summary(t: DataFrame, stations: DataFrame, dates, day_bws) -> DataFrame:
+    """:func:`history_summary` for a few known dates, with sums ``yn0``, ``ysv0``,
+    ``yn1`` ... for each of several day bandwidths. The scan stops at the
+    latest date; every reading goes straight to the sums of the later dates."""
+    days = sorted({_date(d) for d in dates})
+    readings = before(with_value(t), days[-1]).select("station", "date", hour_of("time").alias("h"), "value")
+    later = F.filter(F.array(*map(F.lit, days)), lambda d: d > F.col("date"))
+    readings = readings.withColumn("D", F.explode(later)).withColumn("gap", day_gap(F.col("D"), F.col("date")))
+    sums = [F.count(F.lit(1)).alias("n"), F.sum("value").alias("sv")]
+    for j, bw in enumerate(day_bws):
+        ky = gaussian(F.col("gap"), bw)
+        sums += [F.sum(ky).alias(f"yn{j}"), F.sum(ky * F.col("value")).alias(f"ysv{j}")]
+    return readings.groupBy("D", "station", "h").agg(*sums).join(placed_stations(stations), "station", "inner")
+
+
 def single_date_summary(t: DataFrame, stations: DataFrame, date, day_bw: float) -> DataFrame:
-    """:func:`history_summary` for one target date, with no range join:
-    the date filter reaches the Parquet scan."""
-    d = _date(date)
-    readings = before(with_value(t), d).select("station", "date", hour_of("time").alias("h"), "value")
-    ky = gaussian(day_gap(date_lit(d), F.col("date")), day_bw)
-    summary = readings.groupBy("station", "h").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("value").alias("sv"),
-        F.sum(ky).alias("yn"),
-        F.sum(ky * F.col("value")).alias("ysv"),
-    ).withColumn("D", date_lit(d))
-    return summary.join(placed_stations(stations), "station", "inner")
+    """:func:`history_summary` for one target date."""
+    return dated_summary(t, stations, [date], [day_bw]).withColumnsRenamed({"yn0": "yn", "ysv0": "ysv"})
+
+
+# Sums of a station for one target hour; kd has no part in them yet.
+HOUR_SUMS = ["n", "sv", "w", "wv", "p", "pv"]
+
+
+def in_target_hours(summary: DataFrame, hour_bw: float) -> DataFrame:
+    """Folds the reading hours of ``summary`` into the target hours of its column
+    ``hour``: one row per (D, station, hour) with ``HOUR_SUMS``, which are
+    count and value sum, those weighted ky + kh, and those weighted ky * kh."""
+    kh = gaussian(hour_gap(F.col("hour"), F.col("h")), hour_bw)
+    timed = F.col("h").isNotNull()
+    terms = [F.when(timed, F.col("n")), F.when(timed, F.col("sv")), F.col("yn") + kh * F.col("n"),
+             F.col("ysv") + kh * F.col("sv"), kh * F.col("yn"), kh * F.col("ysv")]
+    return summary.groupBy("D", "station", "lat", "lon", "hour").agg(
+        *(F.sum(term).alias(name) for term, name in zip(terms, HOUR_SUMS)))
+
+
+def add_up_stations(rows: DataFrame) -> DataFrame:
+    """Both forecasts per (place_id, hour) from ``HOUR_SUMS`` and the distance weight ``kd``."""
+    kd = F.col("kd")
+    return rows.groupBy("place_id", "hour").agg(
+        F.try_divide(F.sum(kd * F.col("sv") + F.col("wv")), F.sum(kd * F.col("n") + F.col("w"))).alias("temp_sum"),
+        F.try_divide(F.sum(kd * F.col("pv")), F.sum(kd * F.col("p"))).alias("temp_product"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("readings"),
+    )
+
+
+def _tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+# Places of one date that meet its stations in one task.
+PLACES_PER_SHARE = 32
+
 
+def meet_on_date(places: DataFrame, rows: DataFrame) -> DataFrame:
+    """Every place (``place_id``) with the ``rows`` of its date ``D``.
 
-def forecast_places(summary: DataFrame, places: DataFrame, bandwidths=DEFAULT_BANDWIDTHS,
-                    swap_axes: bool = False, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+    The places of a date are cut into shares that each meet a copy of the
+    date's rows, so many requests for one date still use many tasks. The
+    fixed number of partitions keeps small inputs with large products apart.
+    """
+    shares = places.groupBy("D").agg(F.ceil(F.count(F.lit(1)) / PLACES_PER_SHARE).alias("shares"))
+    cut = places.join(shares, "D").withColumn("share", F.pmod(F.xxhash64("place_id"), F.col("shares")))
+    copies = rows.join(shares, "D").withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))
+    return cut.drop("shares").repartition(_tasks(places), "D", "share").join(copies.drop("shares"), ["D", "share"])
+
+
+def forecast_places(summary: DataFrame, places: DataFrame, bandwidths=DEFAULT_BANDWIDTHS) -> DataFrame:
     """Sum and product forecasts for every place and target hour.
 
     ``places`` has ``place_id``, ``plat``, ``plon``, ``D`` and ``hours``
@@ -168,51 +220,26 @@ def forecast_places(summary: DataFrame, places: DataFrame, bandwidths=DEFAULT_BA
     a station whose readings that place does not use. Returns place_id,
     hour, temp_sum, temp_product and the number of history readings used.
     """
-    joined = places.join(summary, "D")
+    km_bw, _, hour_bw = bandwidths
+    asked = places.select("D", F.explode("hours").alias("hour")).distinct()
+    by_station = in_target_hours(summary.join(asked, "D"), hour_bw).groupBy("D", "station", "lat", "lon").agg(
+        F.collect_list(F.struct("hour", *HOUR_SUMS)).alias("sums"))
+    pairs = meet_on_date(places, by_station)
     if "exclude_station" in places.columns:
-        joined = joined.where(F.col("station") != F.col("exclude_station"))
-    return fold_places(joined, bandwidths, swap_axes, radius_km)
+        pairs = pairs.where(F.col("station") != F.col("exclude_station"))
+    kd = gaussian(haversine_km(F.col("plat"), F.col("plon"), F.col("lat"), F.col("lon")), km_bw)
+    wanted = F.filter("sums", lambda s: F.array_contains("hours", s["hour"]))
+    return add_up_stations(pairs.select("place_id", kd.alias("kd"), F.explode(wanted).alias("s")).select("place_id", "kd", "s.*"))
 
 
-def fold_places(joined: DataFrame, bandwidths=DEFAULT_BANDWIDTHS, swap_axes: bool = False,
-                radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
-    """Forecasts from summary rows that carry their place (``place_id``,
-    ``plat``, ``plon``, ``hours``): kd per (place, station), sums per
-    (place, reading hour), then the target hours expanded with ``explode``."""
+def forecast_at(summary: DataFrame, lat: float, lon: float, hours, bandwidths=DEFAULT_BANDWIDTHS,
+                swap_axes: bool = False) -> DataFrame:
+    """Forecasts of one date at one place: hour, temp_sum, temp_product, readings."""
     km_bw, _, hour_bw = bandwidths
-    kd = gaussian(haversine_km(F.col("plat"), F.col("plon"), F.col("lat"), F.col("lon"),
-                               radius_km, swap_axes), km_bw)
-    per_hour = joined.withColumn("kd", kd).groupBy("place_id", "h", "hours").agg(
-        F.sum("n").alias("N"),
-        F.sum("sv").alias("SV"),
-        F.sum(F.col("kd") * F.col("n")).alias("KDN"),
-        F.sum(F.col("kd") * F.col("sv")).alias("KDSV"),
-        F.sum("yn").alias("YN"),
-        F.sum("ysv").alias("YSV"),
-        F.sum(F.col("kd") * F.col("yn")).alias("KDYN"),
-        F.sum(F.col("kd") * F.col("ysv")).alias("KDYSV"),
-    )
-    per_target = per_hour.withColumn("hour", F.explode("hours"))
-    kh = gaussian(hour_gap(F.col("hour"), F.col("h")), hour_bw)
-    per_target = per_target.withColumn("kh", kh)
-    return per_target.groupBy("place_id", "hour").agg(
-        F.try_divide(F.sum(F.col("KDSV") + F.col("YSV") + F.col("kh") * F.col("SV")),
-                     F.sum(F.col("KDN") + F.col("YN") + F.col("kh") * F.col("N"))).alias("temp_sum"),
-        F.try_divide(F.sum(F.col("kh") * F.col("KDYSV")), F.sum(F.col("kh") * F.col("KDYN"))).alias("temp_product"),
-        F.sum("N").alias("readings"),
-    )
-
-
-def _at_place(summary: DataFrame, lat: float, lon: float, hours) -> DataFrame:
-    """Summary rows of one date with the one place attached as literals."""
-    hs = target_hours(hours)
-    return summary.select(
-        "*",
-        F.lit(0).cast("long").alias("place_id"),
-        F.lit(float(lat)).alias("plat"),
-        F.lit(float(lon)).alias("plon"),
-        F.array(*[F.lit(h) for h in hs]).alias("hours"),
-    )
+    asked = summary.withColumn("hour", F.explode(F.array(*map(F.lit, target_hours(hours)))))
+    kd = gaussian(haversine_km(F.lit(float(lat)), F.lit(float(lon)), F.col("lat"), F.col("lon"), swap_axes=swap_axes), km_bw)
+    rows = in_target_hours(asked, hour_bw).select("*", F.lit(0).alias("place_id"), kd.alias("kd"))
+    return add_up_stations(rows).drop("place_id").orderBy(F.col("hour").desc())
 
 
 def forecast(t: DataFrame, stations: DataFrame, lat: float = DEFAULT_LAT, lon: float = DEFAULT_LON,
@@ -223,8 +250,7 @@ def forecast(t: DataFrame, stations: DataFrame, lat: float = DEFAULT_LAT, lon: f
     No rows when the history is empty. One scan of the readings.
     """
     summary = single_date_summary(t, stations, date, bandwidths[1])
-    out = fold_places(_at_place(summary, lat, lon, hours), bandwidths, swap_axes)
-    return out.select(F.col("hour").cast("int"), "temp_sum", "temp_product").orderBy(F.col("hour").desc())
+    return forecast_at(summary, lat, lon, hours, bandwidths, swap_axes).drop("readings")
 
 
 def forecast_sum(t: DataFrame, stations: DataFrame, **kw) -> DataFrame:
@@ -253,8 +279,7 @@ def sampled_forecast(t: DataFrame, stations: DataFrame, fraction: float = 0.1, s
     d = _date(date)
     sample = before(with_value(t), d).sample(withReplacement=False, fraction=float(fraction), seed=int(seed))
     summary = single_date_summary(sample, stations, d, bandwidths[1])
-    out = fold_places(_at_place(summary, lat, lon, hours), bandwidths)
-    return out.select(F.col("hour").cast("int"), "temp_sum", "temp_product", "readings").orderBy(F.col("hour").desc())
+    return forecast_at(summary, lat, lon, hours, bandwidths)
 
 
 def grid_points(lat_range=(55.5, 69.0), lon_range=(11.0, 24.0), step: float = 0.5):
@@ -269,31 +294,20 @@ def forecast_by_grid_cell(t: DataFrame, stations: DataFrame, date=DEFAULT_DATE,
                           bandwidths=DEFAULT_BANDWIDTHS) -> DataFrame:
     """Both forecasts for one date and hour at every point of a lat/lon grid.
 
-    The history is reduced once to (station, reading hour) sums for the
-    date; every such row is then paired with the grid points generated on
-    the executors from the grid parameters (``sequence`` + ``explode``).
+    The history is reduced to one row per station. These rows are spread over
+    tasks by latitude while the grid points are generated next to them.
     """
     n_lat, n_lon = grid_points(lat_range, lon_range, step)
-    hs = target_hours([hour])
-    d = _date(date)
-    summary = single_date_summary(t, stations, d, bandwidths[1])
-    # Each summary row (one per station and reading hour) is paired with every
-    # grid point by generating the point indices, so no join is needed.
-    grid = summary.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(n_lat - 1)))).withColumn(
-        "j", F.explode(F.sequence(F.lit(0), F.lit(n_lon - 1)))
-    )
+    [target] = target_hours([hour])
+    summary = single_date_summary(t, stations, date, bandwidths[1]).withColumn("hour", F.lit(target))
+    by_station = in_target_hours(summary, bandwidths[2])
+    grid = by_station.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(n_lat - 1)))).repartition(_tasks(t), "i")
+    grid = grid.withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(n_lon - 1))))
     plat = F.round(F.lit(lat_range[0]) + F.col("i") * F.lit(step), 6)
     plon = F.round(F.lit(lon_range[0]) + F.col("j") * F.lit(step), 6)
-    grid = grid.select(
-        "*",
-        F.struct(plat.alias("lat"), plon.alias("lon")).alias("place_id"),
-        plat.alias("plat"),
-        plon.alias("plon"),
-        F.array(*[F.lit(h) for h in hs]).alias("hours"),
-    )
-    out = fold_places(grid, bandwidths)
-    return out.select(F.col("place_id.lat").alias("lat"), F.col("place_id.lon").alias("lon"), "temp_sum",
-                      "temp_product")
+    kd = gaussian(haversine_km(plat, plon, F.col("lat"), F.col("lon")), bandwidths[0])
+    rows = grid.select("hour", *HOUR_SUMS, F.struct(plat.alias("lat"), plon.alias("lon")).alias("place_id"), kd.alias("kd"))
+    return add_up_stations(rows).select("place_id.lat", "place_id.lon", "temp_sum", "temp_product")
 
 
 def batch_forecast(t: DataFrame, stations: DataFrame, requests: DataFrame,
@@ -415,25 +429,21 @@ def forecast_bandwidth_search(t: DataFrame, stations: DataFrame, dates=("2013-07
     aggregation, so the readings are scanned once whatever the grid size.
     ``best`` marks the lowest mae of each kernel (ties: smallest triple).
     """
-    spark = t.sparkSession
     dd = sorted({_date(d) for d in dates})
-    eval_dates = spark.createDataFrame([(d,) for d in dd], "D date")
     placed = placed_stations(stations)
-    pairs = history_pairs(t, eval_dates)
-    sums = [F.sum("cn").alias("n"), F.sum("csv").alias("sv")]
-    for j, bw in enumerate(days):
-        ky = gaussian(F.col("gap"), bw)
-        sums += [F.sum(ky * F.col("cn")).alias(f"yn{j}"), F.sum(ky * F.col("csv")).alias(f"ysv{j}")]
-    summary = pairs.groupBy("D", "station", "h").agg(*sums).join(placed, "station")
+    hourly = [c for j in range(len(days)) for c in (f"yn{j}", f"ysv{j}")]
+    summary = dated_summary(t, stations, dd, days).groupBy("D", "station", "lat", "lon").agg(
+        F.collect_list(F.struct("h", "n", "sv", *hourly)).alias("sums"))
 
     targets = with_value(t).where(F.col("date").isin(*dd)).join(placed, "station").select(
         F.col("date").alias("D"), F.col("station").alias("target"), F.col("lat").alias("plat"),
         F.col("lon").alias("plon"), hour_of("time").alias("hour"), "value",
     )
-    places = targets.groupBy("D", "target", "plat", "plon").agg(F.collect_set("hour").alias("hours"))
-    joined = places.join(summary, "D")
+    places = targets.groupBy("D", F.col("target").alias("place_id"), "plat", "plon").agg(F.collect_set("hour").alias("hours"))
     dist = haversine_km(F.col("plat"), F.col("plon"), F.col("lat"), F.col("lon"))
-    joined = joined.withColumns({f"kd{i}": gaussian(dist, bw) for i, bw in enumerate(km)})
+    joined = meet_on_date(places, summary).select(
+        "D", F.col("place_id").alias("target"), "hours", *(gaussian(dist, bw).alias(f"kd{i}") for i, bw in enumerate(km)),
+        F.explode("sums").alias("s")).select("*", "s.*").drop("s")
     per_hour_aggs = [F.sum("n").alias("N"), F.sum("sv").alias("SV")]
     for i in range(len(km)):
         per_hour_aggs += [F.sum(F.col(f"kd{i}") * F.col("n")).alias(f"KDN{i}"),
@@ -493,11 +503,9 @@ def forecast_station_holdout(t: DataFrame, stations: DataFrame, dates=("2013-07-
     with a forecast and the mean absolute error of each kernel. Stations
     whose neighbours explain them poorly stand out.
     """
-    spark = t.sparkSession
     dd = sorted({_date(d) for d in dates})
-    eval_dates = spark.createDataFrame([(d,) for d in dd], "D date")
     placed = placed_stations(stations)
-    summary = history_summary(t, stations, eval_dates, bandwidths[1])
+    summary = dated_summary(t, stations, dd, [bandwidths[1]]).withColumnsRenamed({"yn0": "yn", "ysv0": "ysv"})
     targets = with_value(t).where(F.col("date").isin(*dd)).join(placed, "station").select(
         F.col("date").alias("D"), "station", "lat", "lon", hour_of("time").alias("hour"), "value"
     )

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meteoflow.functions.numeric import EXACT
 from meteoflow.operators import aggregates as A
 from meteoflow.operators import ordering as O
 from meteoflow.operators.filters import in_band, in_truncated_band, in_years, with_value
@@ -30,18 +31,14 @@ def station_max_daily_precip(p: DataFrame) -> DataFrame:
 def station_max_network_precip(p: DataFrame) -> DataFrame:
     """Per station, the largest network-wide daily total over its reporting dates.
 
-    One scan: exact station-day partial sums are computed once; the network
-    total of a date is the sum of that date's station-day sums (decimal, so
-    identical to summing the readings), and the station-day keys are the
-    dates each station reported. Only one row per date meets the
-    station-day rows in the join.
+    The readings are scanned once and reduced to exact station-day sums; a
+    window over each date adds them up (decimals, so identical to summing the
+    readings). It holds one row per station that reported that day.
     """
-    from meteoflow.functions.numeric import EXACT
-
     daily = with_value(p).groupBy("station", "date").agg(F.sum(F.col("value").cast(EXACT)).alias("_day"))
-    totals = daily.groupBy("date").agg(F.sum("_day").cast("double").alias("total_precip"))
-    joined = daily.select("station", "date").join(totals, "date")
-    return joined.groupBy("station").agg(F.max("total_precip").alias("max_network_precip"))
+    network = F.sum("_day").over(Window.partitionBy("date")).cast("double")
+    return daily.select("station", network.alias("_network")).groupBy("station").agg(
+        F.max("_network").alias("max_network_precip"))
 
 
 def mean_monthly_precip(p: DataFrame) -> DataFrame:

@@ -9,24 +9,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A good readings line, field by field. The patterns are anchored with \A and
-# \z: in Java regular expressions ``$`` also matches before a final line
-# terminator, which would let a field ending in "\r" or "\n" pass.
-STATION_RE = r"\A[0-9]+\z"
-DATE_RE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-TIME_RE = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
-DECIMAL_RE = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+# The fields of a good readings line. Patterns are anchored with \A and \z: in
+# Java regular expressions ``$`` also matches before a final line terminator,
+# which would let a field ending in "\r" or "\n" pass.
+STATION = r"[0-9]+"
+DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+TIME = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+GOOD_LINE_RE = rf"\A{STATION};{DATE};{TIME};{DECIMAL};[^;]*\z"
 FINAL_CR_RE = r"\r\z"
 
 
+def _whole(pattern: str) -> str:
+    return rf"\A{pattern}\z"
+
+
 def _field(parts: Column, i: int) -> Column:
     return F.try_element_at(parts, F.lit(i + 1))
 
 
+def _finite(value: Column) -> Column:
+    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+
+
 def decimal_or_null(text: Column) -> Column:
     """A finite decimal written with '.', else null (no NaN, exponent or comma)."""
-    value = F.when(text.rlike(DECIMAL_RE), text.cast("double"))
-    return F.when(value.isNotNull() & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    return _finite(F.when(text.rlike(_whole(DECIMAL)), text.try_cast("double")))
 
 
 def classify_readings_lines(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -36,32 +44,31 @@ def classify_readings_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     has exactly five fields: a digits-only station, a real calendar day as
     ``yyyy-mm-dd``, a time ``HH:MM:SS`` (hour 00-23), a finite '.' decimal
     value and any quality text. ``reason`` names the first rule that fails.
+
+    One pattern for the whole line settles nearly all of them; single fields
+    are only tested to name the fault of the others.
     """
-    clean = F.regexp_replace(F.col(line), FINAL_CR_RE, "")
-    parts = F.split(clean, ";", -1)
-    station = _field(parts, 0)
-    date_text = _field(parts, 1)
-    time_text = _field(parts, 2)
-    value_text = _field(parts, 3)
-    date = F.when(date_text.rlike(DATE_RE), F.try_to_date(date_text, "yyyy-MM-dd"))
-    # A real calendar day must print back to the text it came from.
-    date = F.when(F.date_format(date, "yyyy-MM-dd") == date_text, date)
-    value = decimal_or_null(value_text)
-    reason = (
+    parts = F.split(F.col(line), ";", -1)
+    station, date_text, time, value_text = (_field(parts, i) for i in range(4))
+    shaped = F.col(line).rlike(GOOD_LINE_RE)
+    date = date_text.try_cast("date")
+    value = _finite(value_text.try_cast("double"))
+    fault = (
         F.when(F.size(parts) != 5, F.lit("field count"))
-        .when(~station.rlike(STATION_RE), F.lit("station"))
-        .when(date.isNull(), F.lit("date"))
-        .when(~time_text.rlike(TIME_RE), F.lit("time"))
-        .when(value.isNull(), F.lit("value"))
+        .when(~station.rlike(_whole(STATION)), F.lit("station"))
+        .when(~date_text.rlike(_whole(DATE)) | date.isNull(), F.lit("date"))
+        .when(~time.rlike(_whole(TIME)), F.lit("time"))
+        .otherwise(F.lit("value"))
     )
     return lines.withColumns(
         {
             "station": station,
             "date": date,
-            "time": time_text,
+            "time": time,
             "value": value,
-            "quality": _field(parts, 4),
-            "reason": reason,
+            # With five fields, a final carriage return can only end the last.
+            "quality": F.regexp_replace(_field(parts, 4), FINAL_CR_RE, ""),
+            "reason": F.when(~(shaped & date.isNotNull() & value.isNotNull()), fault),
         }
     )
 

@@ -59,10 +59,23 @@ def test_no_forced_broadcast(spark, data_dir):
         assert "broadcast" not in _optimized(job(spark, f"{data_dir}/sf0.01")).lower()
 
 
-def test_latest_version_is_a_partial_aggregate(spark, data_dir):
+def test_latest_version_is_limited_before_the_shuffle(spark, data_dir):
     plan = _plan(quality.merge_reading_corrections(spark, f"{data_dir}/sf0.01"))
-    assert "Window" not in plan
-    assert "partial_min" in plan
+    below = plan[plan.index("Exchange"):]
+    assert "WindowGroupLimit" in below and "Partial" in below
+
+
+def test_network_rain_scans_precipitation_once(spark, data_dir):
+    plan = _plan(precipitation.station_max_network_precip(spark, f"{data_dir}/sf0.01"))
+    assert plan.count("FileScan parquet") == 1
+
+
+@pytest.mark.parametrize("job", [forecast.forecast_bandwidth_search, forecast.forecast_station_holdout])
+def test_few_dates_need_no_window_over_the_history(spark, data_dir, job):
+    plan = _plan(job(spark, f"{data_dir}/sf0.01"))
+    history = plan.split("FileScan parquet")[1:]
+    assert any("LessThan(date," in scan.split("ReadSchema")[0] for scan in history)
+    assert "lead(" not in plan
 
 
 def test_hot_group_of_copies(spark, readings):
