@@ -44,9 +44,17 @@ def forecast_request_problems(spark: SparkSession, root: str) -> DataFrame:
     return FC.rejected_requests(forecast_requests(spark, root))
 
 
-def save_batch_forecast(forecasts: DataFrame, rejected: DataFrame, path: str) -> None:
+def forecast_queue_status(spark: SparkSession, root: str) -> DataFrame:
+    """Every queued request with its outcome and the hours forecast and refused."""
+    return FC.request_outcomes(temperature(spark, root), stations(spark, root), forecast_requests(spark, root))
+
+
+def save_batch_forecast(forecasts: DataFrame, rejected: DataFrame, path: str, status: DataFrame | None = None) -> None:
     """Forecasts keyed by (request_id, hour), plus the report of rejected
-    requests, under ``path/forecasts`` and ``path/rejected``."""
+    requests and, if given, the status of all, under ``path/forecasts``,
+    ``path/rejected`` and ``path/status``."""
+    if status is not None:
+        status.write.mode("errorifexists").parquet(f"{path}/status")
     forecasts.write.mode("errorifexists").parquet(f"{path}/forecasts")
     rejected.write.mode("errorifexists").parquet(f"{path}/rejected")
 
@@ -279,3 +287,17 @@ SELECT ts AS station, count(fs) AS targets, avg(abs(fs - tv)) AS mae_sum,
        count(fp) AS targets_product, avg(abs(fp - tv)) AS mae_product
 FROM f GROUP BY ts
 """
+
+FORECAST_QUEUE_STATUS_SQL = """
+WITH f AS (SELECT min(t.date) AS first FROM temperature_readings t JOIN stations s USING (station)
+           WHERE t.value IS NOT NULL AND s.lat IS NOT NULL AND s.lon IS NOT NULL),
+r AS (SELECT request_id, lat IS NULL OR lon IS NULL AS unplaced, coalesce(target_date > first, false) AS history,
+             len(list_distinct(list_filter(hours, lambda h: h BETWEEN 0 AND 24))) AS valid,
+             len(list_distinct(list_filter(hours, lambda h: h NOT BETWEEN 0 AND 24))) AS refused
+      FROM forecast_requests, f)
+SELECT request_id,
+       CASE WHEN unplaced THEN 'no coordinates' WHEN valid = 0 THEN 'no valid hour' WHEN NOT history THEN 'no history'
+            WHEN refused > 0 THEN 'partly forecast' ELSE 'forecast' END AS outcome,
+       CASE WHEN unplaced OR NOT history THEN 0 ELSE valid END AS hours_forecast, refused AS hours_refused
+FROM r
+"""

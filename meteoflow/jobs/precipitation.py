@@ -110,11 +110,19 @@ def region_list_check(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- delivered formats -------------------------------------------------
 
+def warm_wet_stations_tuple_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The screened stations as text lines, by station descending."""
+    return warm_wet_stations(spark, root).select(_warm_wet_line().alias("line"))
+
+
+def _warm_wet_line():
+    """``('123450', (28.4, 112.0))``: station, then (max_temp, max_daily_precip)."""
+    return F.format_string("(%s, (%s, %s))", quoted("station"), number_text("max_temp"), number_text("max_daily_precip"))
+
+
 def save_warm_wet_stations(df: DataFrame, path: str) -> None:
-    """``('102190', (27.3, 150.2))`` lines: station, then (max_temp, max_daily_precip)."""
-    line = F.format_string("(%s, (%s, %s))", quoted("station"), number_text("max_temp"),
-                           number_text("max_daily_precip"))
-    write_lines(df, path, line)
+    """Writes the screened stations as text lines."""
+    write_lines(df, path, _warm_wet_line())
 
 
 def save_regional_precipitation(df: DataFrame, path: str) -> None:
@@ -161,6 +169,11 @@ WHERE t.max_temp BETWEEN 25 AND 30 AND r.max_daily_precip BETWEEN 100 AND 200
 ORDER BY t.station DESC
 """
 
+WARM_WET_STATIONS_TUPLE_LINES_SQL = f"""
+SELECT '(''' || station || ''', (' || CAST(max_temp AS VARCHAR) || ', ' || CAST(max_daily_precip AS VARCHAR) || '))' AS line
+FROM ({WARM_WET_STATIONS_SQL}) ORDER BY station DESC
+"""
+
 WARM_WET_STATIONS_TRUNCATED_SQL = f"""
 SELECT t.station, t.max_temp, r.max_daily_precip
 FROM ({_TMAX}) t JOIN ({_RAINMAX}) r ON t.station = r.station

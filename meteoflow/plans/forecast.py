@@ -350,6 +350,27 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
     ).where(F.col("no_coordinates") | (F.size("hours_out_of_range") > 0) | F.col("no_valid_hour"))
 
 
+def request_outcomes(t: DataFrame, stations: DataFrame, requests: DataFrame) -> DataFrame:
+    """For every request: was it forecast, for how many hours, and if not, why.
+
+    A request has history if any usable reading is older than its date, so the
+    first date of the readings is all that is needed of them.
+    """
+    usable = with_value(t).join(placed_stations(stations).select("station"), "station", "left_semi")
+    valid = F.array_distinct(F.filter("hours", lambda h: h.between(0, 24)))
+    refused = F.array_distinct(F.filter("hours", lambda h: ~h.between(0, 24)))
+    out = requests.select(
+        "request_id", (F.col("lat").isNull() | F.col("lon").isNull()).alias("unplaced"), F.size(valid).alias("valid"),
+        F.size(refused).cast("bigint").alias("hours_refused"),
+        F.coalesce(F.col("target_date") > usable.agg(F.min("date")).scalar(), F.lit(False)).alias("history"))
+    outcome = (
+        F.when(F.col("unplaced"), "no coordinates").when(F.col("valid") == 0, "no valid hour")
+        .when(~F.col("history"), "no history").when(F.col("hours_refused") > 0, "partly forecast").otherwise("forecast"))
+    served = ~F.col("unplaced") & F.col("history")
+    return out.select("request_id", outcome.alias("outcome"),
+                      F.when(served, F.col("valid")).otherwise(0).cast("bigint").alias("hours_forecast"), "hours_refused")
+
+
 def reading_kernel_weights(t: DataFrame, stations: DataFrame, lat: float = DEFAULT_LAT,
                            lon: float = DEFAULT_LON, date=DEFAULT_DATE, hours=DEFAULT_HOURS,
                            bandwidths=DEFAULT_BANDWIDTHS) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from meteoflow.jobs import climate, forecast, loading, precipitation, quality, stations, streaming
+from meteoflow.jobs import climate, forecast, loading, precipitation, quality, series, stations, streaming
 from tests.sql_agreement import duck, same_rows
 
 CASES = {
@@ -73,6 +73,14 @@ CASES = {
     "forecast_request_problems": (forecast.forecast_request_problems, forecast.FORECAST_REQUEST_PROBLEMS_SQL),
     "forecast_bandwidth_search": (forecast.forecast_bandwidth_search, forecast.FORECAST_BANDWIDTH_SEARCH_SQL),
     "forecast_station_holdout": (forecast.forecast_station_holdout, forecast.FORECAST_STATION_HOLDOUT_SQL),
+    "forecast_queue_status": (forecast.forecast_queue_status, forecast.FORECAST_QUEUE_STATUS_SQL),
+    "warm_wet_stations_lines": (precipitation.warm_wet_stations_tuple_lines,
+                                precipitation.WARM_WET_STATIONS_TUPLE_LINES_SQL),
+    "station_temperature_trend": (series.station_temperature_trend, series.STATION_TEMPERATURE_TREND_SQL),
+    "filled_monthly_temperature": (series.filled_monthly_temperature, series.FILLED_MONTHLY_TEMPERATURE_SQL),
+    "summer_arrival": (series.summer_arrival, series.SUMMER_ARRIVAL_SQL),
+    "heavy_rain_return_levels": (series.heavy_rain_return_levels, series.HEAVY_RAIN_RETURN_LEVELS_SQL),
+    "suspect_readings": (series.suspect_readings, series.SUSPECT_READINGS_SQL),
     "stream_load_temperature_lines": (streaming.stream_load_temperature_lines, loading.LOAD_TEMPERATURE_LINES_SQL),
     "stream_yearly_highs": (streaming.stream_yearly_highs, climate.YEARLY_HIGHS_SQL),
     "stream_warm_readings": (streaming.stream_warm_readings, climate.WARM_READINGS_SQL),
