@@ -9,8 +9,9 @@ checkpoint root, and returns the result table as it stands at the end.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meteoflow.jobs._tables import default_region, region_stations
+from meteoflow.jobs._tables import default_region, region_stations, temperature
 from meteoflow.session import run_folder
 from meteoflow.sources.tables import resolve_table_path
 from meteoflow.streaming import aggregates as SA
@@ -99,6 +100,23 @@ def stream_merge_reading_corrections(spark: SparkSession, root: str) -> DataFram
     return SB.current_readings(spark, out)
 
 
+def compact_stream_results(spark: SparkSession, root: str) -> DataFrame:
+    """Station-month means from a stream whose result table is compacted midway and at the end.
+
+    The readings land in two deliveries of several files. The stream stops after the
+    first, its batches are merged into a snapshot, and it goes on from there.
+    """
+    out, ck = _folders(spark, "compact_stream_results")
+    landing = f"{run_folder(spark, 'landing')}/temperature_readings"
+    readings = temperature(spark, root)
+    for delivery in (0, 1):
+        part = readings.where(F.pmod(F.xxhash64("station", "date"), F.lit(2)) == delivery)
+        part.repartition(3).write.mode("append").parquet(landing)
+        SA.start_monthly_temperature(spark, landing, out, ck, max_files_per_trigger=1)
+        SA.compact_result(spark, out, "monthly_temperature")
+    return SA.monthly_temperature_result(spark, out)
+
+
 STATION_DAILY_PRECIP_ON_TIME_SQL = """
 SELECT station, date, CAST(sum(CAST(value AS DECIMAL(18,6))) AS DOUBLE) AS total_precip
 FROM precipitation_readings

@@ -9,51 +9,102 @@ repeated rows harmless, readers take every committed attempt, so a batch id
 that is used again for other rows loses nothing. Attempts cut short by a
 crash are ignored. Readers of keyed results then take, for every key, the
 row of the highest batch.
+
+``compact`` merges the batches up to now into ``<path>/snapshot=<n>/attempt=...``,
+``n`` being the last of them. Readers open the newest complete snapshot and the
+batches after ``n``.
 """
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _new_attempt() -> str:
+    return f"attempt={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    attempt = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}/attempt={attempt}")
+    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}/{_new_attempt()}")
+
 
+def _glob(spark: SparkSession, pattern: str) -> list[str]:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().toString() for status in fs.globStatus(hpath) or [])
 
-def committed_attempts(spark: SparkSession, path: str, every: bool = False) -> list[str]:
-    """Folder of the first committed attempt of every batch under ``path``, or of
-    ``every`` attempt.
 
-    One glob over the ``_SUCCESS`` markers: the list grows with the number of
-    batches, not with their size.
+def _number(folder: str, name: str) -> int:
+    return int(re.search(rf"/{name}=(\d+)", folder)[1])
+
+
+def committed_attempts(spark: SparkSession, path: str, every: bool = False, after: int = -1) -> list[str]:
+    """Folder of the first committed attempt of every batch ``after`` a given one
+    under ``path``, or of ``every`` attempt.
+
+    Names are listed, no file is opened; the folders of batches up to
+    ``after`` are not looked into.
     """
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/batch_id=*/attempt=*/_SUCCESS")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    statuses = fs.globStatus(pattern) or []
+    root = path.rstrip("/")
+    batches = [_number(folder, "batch_id") for folder in _glob(spark, f"{root}/batch_id=*")]
+    batches = [str(n) for n in batches if n > after]
+    if not batches:
+        return []
+    found = _glob(spark, f"{root}/batch_id={{{','.join(batches)}}}/attempt=*/_SUCCESS")
+    attempts = [marker.removesuffix("/_SUCCESS") for marker in found]
     if every:
-        return sorted(status.getPath().getParent().toString() for status in statuses)
-    first = {}
-    for status in statuses:
-        attempt_dir = status.getPath().getParent()
-        batch_dir = attempt_dir.getParent().toString()
-        name = attempt_dir.getName()
-        if batch_dir not in first or name < first[batch_dir][0]:
-            first[batch_dir] = (name, attempt_dir.toString())
-    return [first[b][1] for b in sorted(first)]
+        return attempts
+    first: dict[str, str] = {}
+    for attempt in attempts:  # sorted by name, so by time
+        first.setdefault(attempt.rsplit("/", 1)[0], attempt)
+    return list(first.values())
+
+
+def newest_snapshot(spark: SparkSession, path: str) -> tuple[str | None, int]:
+    """Folder and last batch of the newest complete snapshot; (None, -1) without one."""
+    found = [marker.removesuffix("/_SUCCESS") for marker in _glob(spark, f"{path.rstrip('/')}/snapshot=*/attempt=*/_SUCCESS")]
+    if not found:
+        return None, -1
+    newest = max(found, key=lambda folder: _number(folder, "snapshot"))
+    return newest, _number(newest, "snapshot")
 
 
 def read_batches(spark: SparkSession, path: str, every: bool = False) -> DataFrame:
-    """All committed batches under ``path`` with ``batch_id``: the first attempt of each, or ``every`` one."""
-    folders = committed_attempts(spark, path, every)
-    if not folders:
+    """All committed rows under ``path`` with their ``batch_id``: the newest
+    snapshot and the first attempt of each later batch, or ``every`` attempt."""
+    snapshot, last = (None, -1) if every else newest_snapshot(spark, path)
+    folders = committed_attempts(spark, path, every, last)
+    if not folders and not snapshot:
         raise FileNotFoundError(f"no committed batch under {path}")
-    return spark.read.option("basePath", path).parquet(*folders).drop("attempt")
+    merged = spark.read.parquet(snapshot) if snapshot else None
+    if not folders:
+        return merged
+    later = spark.read.option("basePath", path).parquet(*folders).drop("attempt")
+    return merged.unionByName(later) if snapshot else later
+
+
+def compact(spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Writes a snapshot of all rows that readers of ``path`` see now.
+
+    ``merge`` may reduce them, e.g. to the latest row of every key. Nothing is
+    changed or removed, and a snapshot counts once it is complete, so streams and
+    readers go on meanwhile and a broken run has no effect. Without new
+    batches nothing is written. Not for tables whose readers take every attempt.
+    """
+    snapshot, last = newest_snapshot(spark, path)
+    later = committed_attempts(spark, path, after=last)
+    if not later:
+        return
+    upto = max(_number(folder, "batch_id") for folder in later)
+    rows = read_batches(spark, path).where(F.col("batch_id") <= upto)
+    rows = merge(rows).withColumn("batch_id", F.lit(upto)) if merge else rows
+    rows.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/snapshot={upto}/{_new_attempt()}")
 
 
 def latest_per_key(updates: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:

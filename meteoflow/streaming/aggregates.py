@@ -16,7 +16,7 @@ from meteoflow.functions.numeric import EXACT
 from meteoflow.operators.extremes import extreme_stations
 from meteoflow.operators.filters import above, in_years, with_value
 from meteoflow.operators.joins import region_members
-from meteoflow.sources.result_table import latest_per_key, read_batches, write_batch
+from meteoflow.sources.result_table import compact, latest_per_key, read_batches, write_batch
 from meteoflow.streaming.common import file_stream, refuse_used_output, run_to_end, start
 
 
@@ -35,6 +35,26 @@ def _run(agg: DataFrame, out_dir: str, checkpoint_dir: str, name: str, available
     return query
 
 
+# What identifies a row in the result table of each stream.
+RESULT_KEYS = {
+    "warm_readings": ["year", "month"],
+    "warm_stations": ["year", "month", "station"],
+    "monthly_temperature": ["year", "month", "station"],
+    "yearly_highs": ["year", "station"],
+    "regional_precipitation": ["year", "month", "station"],
+}
+
+
+def compact_result(spark: SparkSession, out_dir: str, name: str) -> None:
+    """Merges the batches of stream ``name`` into one snapshot with the latest
+    row of every key. The stream may be running, stopped or restarted later."""
+    compact(spark, out_dir, lambda rows: latest_per_key(rows, RESULT_KEYS[name]))
+
+
+def _latest(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    return latest_per_key(read_batches(spark, out_dir), RESULT_KEYS[name])
+
+
 def _year_month(df: DataFrame) -> DataFrame:
     return df.withColumns({"year": F.year("date"), "month": F.month("date")})
 
@@ -51,7 +71,7 @@ def start_warm_readings(spark: SparkSession, source_dir: str, out_dir: str, chec
 
 
 def warm_readings_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    latest = latest_per_key(read_batches(spark, out_dir), ["year", "month"])
+    latest = _latest(spark, out_dir, "warm_readings")
     return latest.select("year", "month", "readings").orderBy(F.col("readings").desc(), "year", "month")
 
 
@@ -89,7 +109,7 @@ def start_monthly_temperature(spark: SparkSession, source_dir: str, out_dir: str
 
 
 def monthly_temperature_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    latest = latest_per_key(read_batches(spark, out_dir), ["year", "month", "station"])
+    latest = _latest(spark, out_dir, "monthly_temperature")
     out = latest.select("year", "month", "station",
                         (F.col("total").cast("double") / F.col("n")).cast("double").alias("avg_temp"))
     return out.orderBy(F.col("avg_temp").desc(), "year", "month", "station")
@@ -109,7 +129,7 @@ def start_yearly_highs(spark: SparkSession, source_dir: str, out_dir: str, check
 
 
 def yearly_highs_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    latest = latest_per_key(read_batches(spark, out_dir), ["year", "station"])
+    latest = _latest(spark, out_dir, "yearly_highs")
     rows = extreme_stations(latest.select("year", "station", "value"), ["year"], "max", "max_temp")
     return rows.orderBy(F.col("max_temp").desc(), "station", "year")
 
@@ -130,7 +150,7 @@ def start_regional_precipitation(spark: SparkSession, source_dir: str, region_st
 
 
 def regional_precipitation_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    latest = latest_per_key(read_batches(spark, out_dir), ["year", "month", "station"])
+    latest = _latest(spark, out_dir, "regional_precipitation")
     out = latest.groupBy("year", "month").agg(
         (F.sum(F.col("total").cast("double").cast(EXACT)).cast("double") / F.count(F.lit(1))).alias("avg_precip")
     )

@@ -9,7 +9,7 @@ from meteoflow.functions.numeric import EXACT
 from meteoflow.operators.dedupe import READING_KEY, latest_versions
 from meteoflow.schemas import RAW_LINES, TEMPERATURE_FILE
 from meteoflow.sources.lines import classify_readings_lines, good_readings, malformed_lines
-from meteoflow.sources.result_table import committed_attempts, read_batches, write_batch
+from meteoflow.sources.result_table import compact, read_batches, write_batch
 from meteoflow.streaming.common import file_stream, refuse_used_output, run_to_end, start
 
 
@@ -55,6 +55,12 @@ def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, _folder(out_dir, "quarantine")).drop("batch_id")
 
 
+def compact_loaded_lines(spark: SparkSession, out_dir: str) -> None:
+    """Merges the many small batches of loaded and quarantined lines."""
+    for name in ("readings", "quarantine"):
+        compact(spark, _folder(out_dir, name))
+
+
 # ---- current readings as a continuous upsert ---------------------------
 
 def start_merge_corrections(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
@@ -150,10 +156,11 @@ def start_daily_precip_on_time(spark: SparkSession, source_dir: str, out_dir: st
 
 def _previous_as_of(spark: SparkSession, out_dir: str, batch_id: int):
     path = _folder(out_dir, "progress")
-    if not committed_attempts(spark, path):
+    try:
+        progress = read_batches(spark, path)
+    except FileNotFoundError:
         return None
-    row = read_batches(spark, path).where(F.col("batch_id") < batch_id).agg(F.max("as_of").alias("m")).first()
-    return row.m
+    return progress.where(F.col("batch_id") < batch_id).agg(F.max("as_of").alias("m")).first().m
 
 
 def _totals(spark: SparkSession, out_dir: str, upto_batch: int, after, until, close_days: int) -> DataFrame:
@@ -174,6 +181,15 @@ def _totals(spark: SparkSession, out_dir: str, upto_batch: int, after, until, cl
     return partials.groupBy("station", "date").agg(F.sum("total").cast("double").alias("total_precip"))
 
 
+def compact_daily_precip(spark: SparkSession, out_dir: str) -> None:
+    """Merges the batches of the on-time totals: partial sums of a station-day
+    become one, other rows stay as they are."""
+    compact(spark, _folder(out_dir, "partials"), lambda rows: rows.groupBy("station", "date").agg(
+        F.sum("total").cast("decimal(28,6)").alias("total")))
+    for name in ("progress", "closed", "late"):
+        compact(spark, _folder(out_dir, name))
+
+
 def closed_daily_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every total emitted so far (each closed day once)."""
     return read_batches(spark, _folder(out_dir, "closed")).drop("batch_id")

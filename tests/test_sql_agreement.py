@@ -90,6 +90,7 @@ CASES = {
     "stream_merge_reading_corrections": (streaming.stream_merge_reading_corrections,
                                          quality.MERGE_READING_CORRECTIONS_SQL),
     "stream_monthly_temperature": (streaming.stream_monthly_temperature, climate.MONTHLY_TEMPERATURE_SQL),
+    "compact_stream_results": (streaming.compact_stream_results, climate.MONTHLY_TEMPERATURE_SQL),
     "stream_regional_precipitation": (streaming.stream_regional_precipitation,
                                       precipitation.REGIONAL_PRECIPITATION_SQL),
 }

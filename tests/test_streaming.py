@@ -204,3 +204,40 @@ def test_registered_stream_reads_a_table_folder(spark, scratch, data_dir):
     t.repartition(3).write.parquet(os.path.join(root, "temperature_readings.parquet"))
     got = canonical(SJ.stream_warm_readings(spark, root).collect())
     assert got == canonical(CJ.warm_readings(spark, f"{data_dir}/sf0.001").collect())
+
+
+def test_snapshot_changes_no_row_and_the_stream_goes_on(spark, scratch):
+    from meteoflow.sources.result_table import committed_attempts, newest_snapshot
+
+    src, out, ck = (os.path.join(scratch, name) for name in ("landing", "out", "ck"))
+    seen = []
+    for name, rows in (("a", FIRST), ("b", SECOND), ("c", THIRD)):
+        _land(spark, src, name, _rows(rows))
+        SA.start_monthly_temperature(spark, f"{src}/*", out, ck)
+        before = canonical(SA.monthly_temperature_result(spark, out).collect())
+        SA.compact_result(spark, out, "monthly_temperature")
+        snapshot = newest_snapshot(spark, out)
+        assert committed_attempts(spark, out, after=snapshot[1]) == []
+        assert canonical(SA.monthly_temperature_result(spark, out).collect()) == before
+        SA.compact_result(spark, out, "monthly_temperature")
+        assert newest_snapshot(spark, out) == snapshot
+        seen.append(snapshot[1])
+    assert seen == sorted(set(seen))
+    # A snapshot cut short has no _SUCCESS marker and is ignored.
+    os.makedirs(os.path.join(out, "snapshot=99", "attempt=0000000000000-crashed"))
+    assert newest_snapshot(spark, out) == snapshot
+    from meteoflow.plans.climate import monthly_temperature
+
+    assert before == canonical(monthly_temperature(_all(spark)).collect())
+
+
+def test_daily_totals_and_lines_after_compaction(spark, scratch):
+    src, out, ck = (os.path.join(scratch, name) for name in ("landing", "out", "ck"))
+    plain = os.path.join(scratch, "plain")
+    for name, rows in (("a", FIRST), ("b", SECOND), ("c", THIRD)):
+        _land(spark, src, name, _rows(rows))
+        SB.start_daily_precip_on_time(spark, f"{src}/*", out, ck)
+        SB.compact_daily_precip(spark, out)
+        SB.start_daily_precip_on_time(spark, f"{src}/*", plain, plain + "-ck")
+    for read in (SB.daily_totals_at_end, SB.closed_daily_totals, SB.late_rows):
+        assert canonical(read(spark, out).collect()) == canonical(read(spark, plain).collect())
