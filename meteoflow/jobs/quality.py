@@ -4,8 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteoflow.jobs._tables import precipitation, temperature
+from meteoflow.jobs._tables import precipitation, raw_lines, temperature
+from meteoflow.jobs.loading import LOAD_TEMPERATURE_LINES_SQL
 from meteoflow.plans import quality as Q
+from meteoflow.plans.loading import load_readings_lines, quarantine_malformed_lines
+from meteoflow.schemas import TEMPERATURE_FILE
+from meteoflow.session import run_folder
+from meteoflow.sources.sinks import write_table
+from meteoflow.streaming.batches import current_readings, upsert_current_readings
 
 
 def dedupe_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -34,6 +40,29 @@ def save_deduplicated(df: DataFrame, path: str) -> None:
     write_table(df, path)
 
 
+def apply_delivery(lines: DataFrame, table_dir: str, quarantine_dir: str, load_id: int) -> DataFrame:
+    """Brings delivered temperature lines into the current-readings table at
+    ``table_dir`` and returns a report of the station-months they touch.
+
+    Malformed lines go to the new folder ``quarantine_dir``. The same delivery
+    applied again changes no reading.
+    """
+    write_table(quarantine_malformed_lines(lines, [TEMPERATURE_FILE]), quarantine_dir)
+    # Reads the loads there are now, also when the report is worked out later.
+    current = current_readings(lines.sparkSession, table_dir)
+    compared = Q.compare_delivery(current, load_readings_lines(lines, TEMPERATURE_FILE))
+    upsert_current_readings(Q.delivery_changes(compared), table_dir, load_id)
+    return Q.delivery_report(current, compared)
+
+
+def apply_temperature_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Brings the delivered temperature lines into a table of the current readings
+    and reports every station-month they touch, with its mean before and after."""
+    folder = run_folder(spark, "temperature_delivery")
+    upsert_current_readings(temperature(spark, root), f"{folder}/current", 0)
+    return apply_delivery(raw_lines(spark, root), f"{folder}/current", f"{folder}/quarantine", 1)
+
+
 def upsert_current(spark: SparkSession, root: str, table_dir: str, load_id: int) -> DataFrame:
     """Upserts the temperature readings under ``root`` into the current-readings
     table at ``table_dir`` and returns the table as it stands afterwards.
@@ -87,3 +116,19 @@ SELECT kind, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) A
        CAST(max(CAST(loaded_at AS DATE) - date) AS INTEGER) AS max_delay_days
 FROM b GROUP BY 1, 2, 3
 """
+
+APPLY_TEMPERATURE_DELIVERY_SQL = f"""
+WITH c AS ({MERGE_READING_CORRECTIONS_SQL}),
+d AS (SELECT * FROM ({LOAD_TEMPERATURE_LINES_SQL})
+      QUALIFY row_number() OVER (PARTITION BY station, date, time ORDER BY line_id DESC) = 1),
+a AS (SELECT coalesce(d.station, c.station) AS station, coalesce(d.date, c.date) AS date,
+             d.station IS NOT NULL AS delivered, c.station IS NOT NULL AS known, c.value AS old,
+             CASE WHEN d.station IS NULL THEN c.value ELSE d.value END AS new
+      FROM d FULL JOIN c ON d.station = c.station AND d.date = c.date AND d.time = c.time)
+SELECT station, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       count(*) FILTER (WHERE delivered AND NOT known) AS added,
+       count(*) FILTER (WHERE delivered AND known AND old IS DISTINCT FROM new) AS replaced,
+       count(*) FILTER (WHERE delivered AND known AND old IS NOT DISTINCT FROM new) AS unchanged,
+       avg(old) AS avg_before, avg(new) AS avg_after
+FROM a GROUP BY 1, 2, 3 HAVING bool_or(delivered)
+"""

@@ -203,13 +203,15 @@ def meet_on_date(places: DataFrame, rows: DataFrame) -> DataFrame:
     """Every place (``place_id``) with the ``rows`` of its date ``D``.
 
     The places of a date are cut into shares that each meet a copy of the
-    date's rows, so many requests for one date still use many tasks. The
-    fixed number of partitions keeps small inputs with large products apart.
+    date's rows, so many requests for one date still use many tasks. Both
+    sides have a fixed number of partitions: their few bytes would else be
+    put together in one task, which then makes all pairs.
     """
     shares = places.groupBy("D").agg(F.ceil(F.count(F.lit(1)) / PLACES_PER_SHARE).alias("shares"))
     cut = places.join(shares, "D").withColumn("share", F.pmod(F.xxhash64("place_id"), F.col("shares")))
     copies = rows.join(shares, "D").withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))
-    return cut.drop("shares").repartition(_tasks(places), "D", "share").join(copies.drop("shares"), ["D", "share"])
+    cut, copies = (df.drop("shares").repartition(_tasks(places), "D", "share") for df in (cut, copies))
+    return cut.join(copies, ["D", "share"])
 
 
 def forecast_places(summary: DataFrame, places: DataFrame, bandwidths=DEFAULT_BANDWIDTHS) -> DataFrame:

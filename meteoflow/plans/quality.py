@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meteoflow.functions.numeric import EXACT
 from meteoflow.operators.dedupe import READING_KEY, drop_exact_repeats, latest_versions
 
 
@@ -47,6 +48,44 @@ def correction_report(t: DataFrame) -> DataFrame:
     )
 
 
+def compare_delivery(current: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Each delivered reading beside the current one of the same station, date and time.
+
+    Of several lines for one reading the last counts. ``known`` tells whether there
+    is a current reading; ``old_value``, ``old_quality`` and ``old_loaded_at`` are its own.
+    """
+    last = F.row_number().over(Window.partitionBy(*READING_KEY).orderBy(F.desc("line_id")))
+    latest = delivered.withColumn("_place", last).where("_place = 1").select(*READING_KEY, "value", "quality")
+    old = current.select(*READING_KEY, F.lit(True).alias("known"), *(F.col(c).alias(f"old_{c}") for c in ("value", "quality", "loaded_at")))
+    return latest.join(old, READING_KEY, "left").withColumn("known", F.coalesce("known", F.lit(False)))
+
+
+def delivery_changes(compared: DataFrame) -> DataFrame:
+    """The readings that a delivery adds or alters, newer than what they replace."""
+    same = F.col("value").eqNullSafe(F.col("old_value")) & F.col("quality").eqNullSafe(F.col("old_quality"))
+    newer = F.greatest(F.localtimestamp(), F.col("old_loaded_at") + F.expr("INTERVAL 1 SECOND"))
+    return compared.where(~(F.col("known") & same)).select(*READING_KEY, "value", "quality", newer.alias("loaded_at"))
+
+
+def delivery_report(current: DataFrame, compared: DataFrame) -> DataFrame:
+    """Per station-month with a delivered reading: readings added, replaced and
+    unchanged, and the mean before and after. The mean after follows from the
+    sums before and the differences, so the merged table is not read again."""
+    month = [F.col("station"), F.year("date").alias("year"), F.month("date").alias("month")]
+    exact = lambda c: F.coalesce(F.sum(F.col(c).cast(EXACT)), F.lit(0).cast(EXACT))
+    changed = ~F.col("value").eqNullSafe(F.col("old_value"))
+    touched = compared.groupBy(*month).agg(
+        F.count_if(~F.col("known")).alias("added"), F.count_if(F.col("known") & changed).alias("replaced"),
+        F.count_if(F.col("known") & ~changed).alias("unchanged"),
+        (exact("value") - exact("old_value")).alias("more"), (F.count("value") - F.count("old_value")).alias("n_more"))
+    before = current.groupBy(*month).agg(exact("value").alias("total"), F.count("value").alias("n"))
+    total, n = F.coalesce("total", F.lit(0).cast(EXACT)), F.coalesce("n", F.lit(0))
+    return touched.join(before, ["station", "year", "month"], "left").select(
+        "station", "year", "month", "added", "replaced", "unchanged",
+        F.try_divide(total.cast("double"), n).alias("avg_before"),
+        F.try_divide((total + F.col("more")).cast("double"), n + F.col("n_more")).alias("avg_after"))
+
+
 def late_flag(delay_days: int) -> F.Column:
     """True when loaded_at is after the start of the reading's date plus one day plus the delay."""
     return F.col("loaded_at") > F.date_add(F.col("date"), 1 + int(delay_days)).cast("timestamp_ntz")

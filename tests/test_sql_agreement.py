@@ -56,6 +56,7 @@ CASES = {
     "merge_reading_corrections": (quality.merge_reading_corrections, quality.MERGE_READING_CORRECTIONS_SQL),
     "correction_report": (quality.correction_report, quality.CORRECTION_REPORT_SQL),
     "late_readings_report": (quality.late_readings_report, quality.LATE_READINGS_REPORT_SQL),
+    "apply_temperature_delivery": (quality.apply_temperature_delivery, quality.APPLY_TEMPERATURE_DELIVERY_SQL),
     "load_temperature_lines": (loading.load_temperature_lines, loading.LOAD_TEMPERATURE_LINES_SQL),
     "load_precipitation_lines": (loading.load_precipitation_lines, loading.LOAD_PRECIPITATION_LINES_SQL),
     "load_station_lines": (loading.load_station_lines, loading.LOAD_STATION_LINES_SQL),
