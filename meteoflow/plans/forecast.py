@@ -106,13 +106,14 @@ def history_pairs(t: DataFrame, dates: DataFrame) -> DataFrame:
     strictly before D, with the seasonal gap of the series to D.
 
     The right row of a series for D is the one whose date is the last before
-    D, i.e. with ep < D <= ep_next. Rows that have a successor cover the
-    interval (ep, ep_next], which is matched to the target dates through an
-    equi-join on 365-day buckets (a range join without a nested loop); the
-    last row of each series matches every later target date. The join emits
-    one row per series and target date, never one per reading.
+    D, i.e. with ep < D <= ep_next; the last row of a series reaches to the
+    latest target date. Each row thus covers an interval, which is matched to
+    the target dates through an equi-join on 365-day buckets (a range join
+    without a nested loop). The join emits one row per series and target
+    date, never one per reading.
     """
-    series = cycle_series(t.where(F.col("date") < dates.agg(F.max("D")).scalar()))
+    latest = dates.agg(F.max("D")).scalar()
+    series = cycle_series(t.where(F.col("date") < latest)).withColumn("ep_next", F.coalesce("ep_next", _epoch_day(latest)))
     # One row per distinct target date: bounded by the calendar (a century
     # is 36,525 rows), so it is always the side to broadcast. Without the
     # hint a date list of unknown size could make the planner broadcast
@@ -120,15 +121,11 @@ def history_pairs(t: DataFrame, dates: DataFrame) -> DataFrame:
     targets = F.broadcast(dates.select("D").distinct().select("D", _epoch_day(F.col("D")).alias("tep")).withColumn(
         "b", F.floor(F.col("tep") / CYCLE)
     ))
-    bounded = series.where(F.col("ep_next").isNotNull()).withColumn(
-        "b", F.explode(F.sequence(F.floor(F.col("ep") / CYCLE), F.floor(F.col("ep_next") / CYCLE)))
-    )
-    bounded = bounded.join(targets, "b").where((F.col("tep") > F.col("ep")) & (F.col("tep") <= F.col("ep_next")))
-    last = series.where(F.col("ep_next").isNull()).join(targets.drop("b"), F.col("tep") > F.col("ep"))
-    cols = ["D", "station", "h", "cn", "csv", "gap"]
+    buckets = F.sequence(F.floor(F.col("ep") / CYCLE), F.floor(F.col("ep_next") / CYCLE))
+    matched = series.withColumn("b", F.explode(buckets)).join(targets, "b").where(
+        (F.col("tep") > F.col("ep")) & (F.col("tep") <= F.col("ep_next")))
     m = F.pmod(F.col("tep") - F.col("k"), F.lit(CYCLE))
-    gap = F.least(m, F.lit(CYCLE) - m).alias("gap")
-    return bounded.select("*", gap).select(*cols).unionByName(last.select("*", gap).select(*cols))
+    return matched.select("D", "station", "h", "cn", "csv", F.least(m, F.lit(CYCLE) - m).alias("gap"))
 
 
 def history_summary(t: DataFrame, stations: DataFrame, dates: DataFrame, day_bw: float) -> DataFrame:

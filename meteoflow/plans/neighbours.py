@@ -37,10 +37,12 @@ def suspect_readings(t: DataFrame, stations: DataFrame, threshold: float = 10.0,
     mean of its neighbours.
 
     Readings are brought together by hour once. Each station's value then goes
-    to its neighbours of the same hour, and to itself, within the task.
+    to its neighbours of the same hour, and to itself, within the task. The number
+    of tasks is fixed, since the rows grow manifold after the shuffle.
     """
+    tasks = int(t.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     readings = with_value(t).select("station", "date", hour_of("time").alias("hour"), "value").where("hour is not null")
-    hourly = readings.repartition("date", "hour").groupBy("station", "date", "hour").agg(F.avg("value").alias("value"))
+    hourly = readings.repartition(tasks, "date", "hour").groupBy("station", "date", "hour").agg(F.avg("value").alias("value"))
     own = F.col("station") == F.col("target")
     met = hourly.join(station_neighbours(stations, km), "station").groupBy("target", "date", "hour").agg(
         F.max(F.when(own, F.col("value"))).alias("value"), F.avg(F.when(~own, F.col("value"))).alias("expected"),
