@@ -44,7 +44,9 @@ def suspect_readings(t: DataFrame, stations: DataFrame, threshold: float = 10.0,
     readings = with_value(t).select("station", "date", hour_of("time").alias("hour"), "value").where("hour is not null")
     hourly = readings.repartition(tasks, "date", "hour").groupBy("station", "date", "hour").agg(F.avg("value").alias("value"))
     own = F.col("station") == F.col("target")
-    met = hourly.join(station_neighbours(stations, km), "station").groupBy("target", "date", "hour").agg(
+    # A left join never broadcasts its left side, the readings. Stations without
+    # coordinates have no target and drop out with the last filter.
+    met = hourly.join(station_neighbours(stations, km), "station", "left").groupBy("target", "date", "hour").agg(
         F.max(F.when(own, F.col("value"))).alias("value"), F.avg(F.when(~own, F.col("value"))).alias("expected"),
         F.count(F.when(~own, F.col("value"))).alias("neighbours"))
     return met.withColumn("difference", F.round(F.col("value") - F.col("expected"), 6)).where(
