@@ -12,6 +12,7 @@ more than tokens in a sequence; the pieces stay distributed.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -21,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from meteoflow.llm.ranks import rank_within
 from meteoflow.llm.tables import read, saved
@@ -30,6 +31,9 @@ CAPACITY = 4096
 END_ID = 1
 #: Chunks of text and words whose ids a worker remembers.
 KNOWN_CHUNKS, KNOWN_WORDS = 250_000, 600_000
+#: Marks that may follow a word; an apostrophe may begin a token with letters.
+_MARKS = string.punctuation.replace("'", "")
+_BYTES = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
 
 class TokenIds(dict):
@@ -43,13 +47,15 @@ class TokenIds(dict):
     def __init__(self, path: str):
         super().__init__()
         self.full = Tokenizer.from_file(path)
-        self.bare = Tokenizer(self.full.model)
+        self.merges = self.full.model
         self.words: dict[str, bytes] = {}
 
     def __missing__(self, chunk: bytes) -> bytes:
         text = chunk.decode()
-        if len(text) > 1 and text[-1] in ".," and text[-2].isalpha() and "<|" not in text:
-            ids = self._word(text[:-1]) + self._word(text[-1])
+        word = text.rstrip(_MARKS)
+        # Marks after a letter are tokens of their own, unless they belong to a special token.
+        if word and len(word) < len(text) and word[-1].isalpha() and "<|" not in text:
+            ids = self._word(word) + self._word(text[len(word):])
         else:
             ids = self._word(text)
         if len(self) >= KNOWN_CHUNKS:
@@ -58,12 +64,15 @@ class TokenIds(dict):
         return ids
 
     def _word(self, text: str) -> bytes:
-        plain = text.isascii() and text.isalpha()
+        plain = text.isalpha() and (text.isascii() or max(text) < "\u0100")
         key = text.lower() if plain else text
         ids = self.words.get(key)
         if ids is None:
-            encoded = (self.bare if plain else self.full).encode(key, add_special_tokens=False)
-            ids = np.array(encoded.ids, "<u4").tobytes()
+            if plain:  # a single word that needs no normalizing
+                found = [t.id for t in self.merges.tokenize(key if key.isascii() else _BYTES.pre_tokenize_str(key)[0][0])]
+            else:
+                found = self.full.encode(key, add_special_tokens=False).ids
+            ids = np.array(found, "<u4").tobytes()
             if len(self.words) >= KNOWN_WORDS:
                 self.words.clear()
             self.words[key] = ids
