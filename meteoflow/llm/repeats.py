@@ -29,6 +29,8 @@ from meteoflow.llm.tables import read
 LENGTH, DIGIT = 50, 20
 #: Bytes of text in a shard, and of those hashed at once.
 SHARD_BYTES, CHUNK_BYTES = 8 << 20, 1 << 20
+#: Digit hashes keep 48 bits. Chance equals only stay in the sort: runs are compared by their own hash as well.
+_DIGIT_BITS = ~np.uint64(0xFFFF)
 _SEVERAL = np.uint32(0)
 _OPEN = np.iinfo(np.int64).max  # in an answer: equal digits, but the runs differ
 _PASSED_ON = b"1"  # opens answers to the first digit that are handed on; compressed data never begins so
@@ -108,7 +110,8 @@ class Shard:
         new = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
         first, last = starts[new], starts[np.r_[new[1:], starts.size] - 1]
         whole = (hashes.of(first, last + n) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-        return first + begin, last + begin, _mixed(digits[chosen[new]]), whole  # the lowest hashes, spread evenly again
+        spread = _mixed(digits[chosen[new]]) & _DIGIT_BITS  # the lowest hashes, spread evenly again
+        return first + begin, last + begin, spread, whole
 
     def entries(self) -> tuple[np.ndarray, ...]:
         """(digit, run, doc_id), sorted, once for each digit: its only run or ``_SEVERAL``, and the smallest doc_id."""
