@@ -18,6 +18,8 @@ therefore costs its bucket one entry for each shard.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -236,6 +238,14 @@ def _answer(messages: pa.Table, kinds: list[type]) -> pa.Table:
         (int(shards[told[i]]), int(shards[told[i]]), _pack(keys[told[i:j]], answer[told[i:j]])) for i, j in zip(cuts, cuts[1:])])
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts in a third less room than the shuffle's own compression needs."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    for batch in batches:
+        texts = pa.array([compress(t.as_py()) for t in batch["text"]], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch["shard"], batch["doc_id"], texts], batch.schema.names)
+
+
 def without_repeats(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """(doc_id, kept, n_bytes, n_removed, n_spans) of every row: ``kept`` are the UTF-8
     bytes of its text that no ``length``-byte string covers which also starts in
@@ -249,10 +259,11 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SH
     dealt = docs.select(
         F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("bigint").alias("shard"),
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID)).alias("doc_id"),
-        F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")).groupBy("shard")
+        F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")).mapInArrow(
+        _compressed, "shard bigint, doc_id bigint, text binary").groupBy("shard")
 
     def load(table: pa.Table) -> Shard:
-        return Shard(table["doc_id"].to_numpy(), table["text"].to_pylist(), length)
+        return Shard(table["doc_id"].to_numpy(), [zstandard.decompress(t) for t in table["text"].to_pylist()], length)
 
     def send_digits(table: pa.Table) -> pa.Table:
         return _messages(_dealt(table["shard"][0].as_py(), shards, *load(table).entries()))
