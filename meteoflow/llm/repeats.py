@@ -33,7 +33,7 @@ LENGTH, DIGIT = 50, 20
 SHARD_BYTES, CHUNK_BYTES = 8 << 20, 1 << 20
 #: Digit hashes keep 48 bits. Chance equals only stay in the sort: runs are compared by their own hash as well.
 _DIGIT_BITS = ~np.uint64(0xFFFF)
-_SEVERAL = np.uint32(0)
+_SEVERAL = np.uint64(0)
 _OPEN = np.iinfo(np.int64).max  # in an answer: equal digits, but the runs differ
 _PASSED_ON = b"1"  # opens answers to the first digit that are handed on; compressed data never begins so
 _NO_ID = np.iinfo(np.int64).min
@@ -72,7 +72,7 @@ class Shard:
         self.bounds = np.cumsum([0, *map(len, texts)])
         runs = [self._runs(a, b) for a, b in self._chunks()]
         self.first, self.last, self.digit, self.whole = (np.concatenate(x) for x in zip(*runs)) if runs else (
-            np.empty(0, t) for t in (np.int64, np.int64, np.uint64, np.uint32))
+            np.empty(0, t) for t in (np.int64, np.int64, np.uint64, np.uint64))
         self.owner = self.ids[self._doc_of(self.first)] if self.first.size else np.empty(0, np.int64)
 
     def _doc_of(self, places: np.ndarray) -> np.ndarray:
@@ -91,7 +91,7 @@ class Shard:
         begin, n = self.bounds[doc], self.length
         data = self.data[begin:self.bounds[end_doc]]
         if data.size < n:
-            return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint32)
+            return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
         hashes = _Hashes(data)
         at = np.arange(data.size - DIGIT + 1)
         digits = hashes.of(at, at + DIGIT)
@@ -107,11 +107,11 @@ class Shard:
             inside[max(0, end - n + 1):end] = False
         starts = np.flatnonzero(inside)
         if not starts.size:
-            return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint32)
+            return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
         chosen = (low[starts] & np.uint64((1 << 31) - 1)).astype(np.int64)
         new = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
         first, last = starts[new], starts[np.r_[new[1:], starts.size] - 1]
-        whole = (hashes.of(first, last + n) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+        whole = np.maximum(hashes.of(first, last + n), np.uint64(1))  # 0 is _SEVERAL
         spread = _mixed(digits[chosen[new]]) & _DIGIT_BITS  # the lowest hashes, spread evenly again
         return first + begin, last + begin, spread, whole
 
@@ -221,7 +221,7 @@ def _answer(messages: pa.Table, kinds: list[type]) -> pa.Table:
     if not parts:
         return _messages(passed)
     keys, *whole, ids = map(np.concatenate, zip(*parts))
-    runs = whole[0] if whole else np.ones(keys.size, np.uint32)
+    runs = whole[0] if whole else np.ones(keys.size, np.uint64)
     order = np.lexsort((runs, keys))
     keys, runs, ids, shards = keys[order], runs[order], ids[order], np.concatenate(shards)[order]
     new = _firsts(keys)
@@ -293,7 +293,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SH
             "n_removed": pa.array(removed.astype(np.int64)), "n_spans": pa.array(spans.astype(np.int64))})
 
     digits = dealt.applyInArrow(send_digits, _MESSAGE).groupBy("to").applyInArrow(
-        lambda t: _answer(t, [np.uint64, np.uint32, np.int64]), _MESSAGE)
+        lambda t: _answer(t, [np.uint64, np.uint64, np.int64]), _MESSAGE)
     windows = dealt.cogroup(digits.groupBy("shard")).applyInArrow(send_windows, _MESSAGE).groupBy("to").applyInArrow(
         lambda t: _answer(t, [np.uint64, np.int64]), _MESSAGE)
     return dealt.cogroup(windows.groupBy("shard")).applyInArrow(

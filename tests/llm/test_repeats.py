@@ -45,5 +45,13 @@ def test_string_of_exactly_the_length(spark):
     assert found(spark, docs, 50) == [(1, f"x{text}y".encode(), 0), (2, b"pq", 1), (3, text[1:].encode(), 0), (4, f"r{text[:-1]}s".encode(), 0)]
 
 
+@pytest.mark.parametrize("docs", [
+    ("hipczftekhlqgdfgndrfijzbmuyaphscyqdniqtqyjilorewfj", "eokfqejgvykbxyzgndrfijzbmuyaphscyqdsmlxudwuxroaugo"),
+    ("rzbjkkgscpdyzpbgndrfijzbmuyaphscyqdunqqdgshkjakqjs", "xeazqzekatysgchgndrfijzbmuyaphscyqdczecbypmdyxpynf")])
+def test_different_strings_with_half_a_hash_in_common(spark, docs):
+    """Both share their first digit and the upper half of their hash, yet neither repeats the other."""
+    assert found(spark, list(enumerate(docs)), 50) == [(i, t.encode(), 0) for i, t in enumerate(docs)]
+
+
 def test_no_documents(spark):
     assert found(spark, [], 50) == []
