@@ -28,7 +28,7 @@ STOP_WORDS = (
 MIN_WORDS = 50
 #: (measure, least, most); null: no bound.
 RULES = [
-    ("n_words", MIN_WORDS, 100_000),
+    ("n_words", MIN_WORDS, None),
     ("repeated_word_share", None, 0.5),
     ("mean_word_length", 2.0, 15.0),
     ("symbols_per_word", None, 0.25),
@@ -42,24 +42,31 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def _repeated_words(words: Column) -> Column:
+def _repeated_words(words: Column, place_bits: int = 24) -> Column:
     """Words in three-word windows that occur twice or more.
 
     Each window becomes one number, 40 bits of its hash before 24 of its place.
     Sorted, equal windows stand side by side; their words are then compared.
+    Texts with more places than that are sorted as pairs of hash and place.
     Texts without an equal pair of hashes, the most, need no sorting.
     """
     hashes = F.slice(F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2))), F.lit(1), F.size(words) - 2)
-    numbers = lambda found: F.sort_array(F.transform(found, lambda h, i: F.shiftleft(F.shiftright(h, 24), 24) + i))
-    place = lambda x: x.bitwiseAND(F.lit((1 << 24) - 1)).cast("int")
+    low = F.lit((1 << place_bits) - 1)
+    packed = (lambda h, i: F.shiftleft(F.shiftright(h, place_bits), place_bits) + i,
+              lambda x: F.shiftright(x, place_bits), lambda x: x.bitwiseAND(low).cast("int"))
+    paired = (lambda h, i: F.struct(h.alias("hash"), i.alias("place")), lambda x: x["hash"], lambda x: x["place"])
 
-    def same(x: Column, y: Column) -> Column:
-        equal = (F.shiftright(x, 24) == F.shiftright(y, 24)) & (F.slice(words, place(x) + 1, 3) == F.slice(words, place(y) + 1, 3))
-        return F.coalesce(equal, F.lit(False))
+    def repeated(found: Column, entry: Callable, key: Callable, place: Callable) -> Column:
+        def same(x: Column, y: Column) -> Column:
+            equal = (key(x) == key(y)) & (F.slice(words, place(x) + 1, 3) == F.slice(words, place(y) + 1, 3))
+            return F.coalesce(equal, F.lit(False))
+
+        return _let(F.sort_array(F.transform(found, entry)), lambda x: F.transform(
+            F.filter(x, lambda n, i: same(n, F.get(x, i - 1)) | same(n, F.get(x, i + 1))), place))
 
-    repeated = lambda x: F.transform(F.filter(x, lambda n, i: same(n, F.get(x, i - 1)) | same(n, F.get(x, i + 1))), place)
     covered = lambda found: F.aggregate(
-        F.sort_array(_let(numbers(found), repeated)), F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
+        F.sort_array(F.when(F.size(found) <= low, repeated(found, *packed)).otherwise(repeated(found, *paired))),
+        F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
         lambda seen, at: F.struct((seen["n"] + at + 3 - F.greatest(seen["end"], at)).alias("n"), (at + 3).alias("end")),
         lambda seen: seen["n"])
     return F.when(F.size(words) > 3, _let(hashes, lambda found: F.when(

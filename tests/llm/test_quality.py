@@ -39,3 +39,18 @@ def test_rules_keep_prose_and_drop_junk(spark):
     assert kept.columns == docs.columns
     assert [tuple(r) for r in kept.collect()] == [rows[0]]
     assert quality.acceptable(docs.limit(0)).count() == 0
+
+
+def test_long_clean_texts_are_kept(spark):
+    rng = random.Random(6)
+    words = ["the", "of", "and"] + ["".join(rng.choices("abcdefghij", k=5)) for _ in range(5000)]
+    book = " ".join(rng.choice(words[:3] if i % 4 == 0 else words) for i in range(120_000))
+    assert quality.acceptable(spark.createDataFrame([(1, book)], "doc_id int, text string")).count() == 1
+
+
+def test_repeated_words_beyond_the_packed_places(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices("abc", k=rng.randint(4, 60))) for _ in range(50)]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    for r in df.select("text", quality._repeated_words(F.split("text", " "), place_bits=3).alias("n")).collect():
+        assert r.n == counts(r.text)[4], r.text
