@@ -17,44 +17,95 @@ _MARKS = r"^(?:[ \t]?>)+"
 
 
 def with_passages(messages: DataFrame) -> DataFrame:
-    """Adds ``own_text``, the text without quotes, and ``passages``: (level, key, check)
+    """Adds ``own_text``, the text without quotes, and ``passages``: (level, key, check, size, run, total)
     for every run of lines quoted equally deep, level 0 being the message's own.
 
     The two hashes are of the passage in lower case with single spaces, so that
-    wrapped lines and case do not matter. Blank passages are left out.
+    wrapped lines and case do not matter. Blank passages are left out. ``run`` and
+    ``total`` are the first line and the size of the run.
     """
 
-    def passage(start: Column, k: Column) -> Column:
+    def run(start: Column, k: Column) -> Column:
         end = F.coalesce(F.get("starts", k + 1), F.size("bodies"))
-        text = F.trim(F.lower(F.regexp_replace(F.array_join(F.slice("bodies", start + 1, end - start), " "), r"\s+", " ")))
-        return F.struct(F.get("levels", start).alias("level"), F.xxhash64(text).alias("key"),
-                        F.xxhash64(F.lit(1), text).alias("check"), F.length(text).alias("size"))
+        return F.struct(start.alias("start"), F.get("levels", start).alias("level"), F.array_join(F.slice("plain", start + 1, end - start), "\n").alias("text"))
+
+    def parts(run: Column) -> Column:
+        joined = lambda text: F.trim(F.regexp_replace(text, "\n+", " "))
+        texts = F.array(joined(run["text"]))
+        return F.transform(F.filter(texts, lambda t: t != ""), lambda t: F.struct(
+            run["level"].alias("level"), F.xxhash64(t).alias("key"), F.xxhash64(F.lit(1), t).alias("check"), F.length(t).alias("size"),
+            run["start"].alias("run"), F.length(run["text"]).alias("total")))
 
     own = F.transform(F.filter("bodies", lambda b, i: F.get("levels", i) == 0), lambda b: b)
     return (
         messages.withColumn("lines", F.split(F.coalesce("text", F.lit("")), "\n"))
         .withColumn("levels", F.transform("lines", lambda x: F.length(F.translate(F.regexp_extract(x, _MARKS, 0), " \t", ""))))
         .withColumn("bodies", F.transform("lines", lambda x: F.regexp_replace(x, _MARKS + " ?", "")))
+        .withColumn("plain", F.transform("bodies", lambda x: F.trim(F.lower(F.regexp_replace(x, r"\s+", " ")))))
         .withColumn("starts", F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: (i == 0) | (
             F.get("levels", i) != F.get("levels", i - 1))))
-        .withColumn("passages", F.filter(F.transform("starts", passage), lambda p: p["size"] > 0))
+        .withColumn("passages", F.flatten(F.transform(F.transform("starts", run), parts)))
         .withColumn("own_text", F.regexp_replace(F.array_join(own, "\n"), r"^\s+|\s+$", ""))
-        .drop("lines", "levels", "bodies", "starts")
+        .drop("lines", "levels", "bodies", "plain", "starts")
     )
 
 
+def _quoted_levels(passages: DataFrame) -> DataFrame:
+    """(message, quoted) of every message with quotes: for each level, in order, its
+    ``source``.
+
+    The source is the message in which most of the level occurs first, written or
+    quoted. It is the same for a full quote and for a part of it.
+    """
+    first = passages.groupBy("key", "check").agg(F.min("message").alias("first"))
+    shares = passages.where("level > 0").join(first, ["key", "check"]).groupBy("message", "level", "first").agg(F.sum("size").alias("n"))
+    levels = shares.groupBy("message", "level").agg(F.max(F.struct("n", "first")).alias("most"))
+    return levels.groupBy("message").agg(F.sort_array(F.collect_list(F.struct(
+        "level", F.xxhash64("most.first").alias("source")))).alias("quoted"))
+
+
 def reply_links(messages: DataFrame) -> DataFrame:
     """(message_id, parent_id) for every message that quotes an earlier one.
 
-    The original of a passage is the first message that wrote it. The parent is
-    the original of the least nested quote that has one, the latest of several.
+    Many messages may write the same passage, so a passage is looked up together with
+    the sources of the deeper quotes below it. If several messages agree in all
+    of them, the first is taken. A match with fewer of them counts only if a single message has it.
+    A message that wrote less than a third of a quoted run, such as its greeting, is not its source.
+
+    The parent is found by the least nested quote that has one; of several, it is the
+    one with most deeper quotes in common, then with most text, then the latest.
     """
-    passages = messages.select("sent_at", "message_id", F.explode("passages").alias("p")).select(
-        F.struct("sent_at", "message_id").alias("message"), "p.level", "p.key", "p.check")
-    originals = passages.where("level = 0").groupBy("key", "check").agg(F.min("message").alias("original"))
-    quoted = passages.where("level > 0").distinct().join(originals, ["key", "check"]).where("original < message")
-    nearest = F.max(F.struct((-F.col("level")).alias("near"), "original"))
-    return quoted.groupBy("message").agg(nearest.alias("found")).select(
+    message = F.struct("sent_at", "message_id").alias("message")
+    levels = saved(_quoted_levels(messages.select(message, F.explode("passages").alias("p")).select("message", "p.*")))
+    known = messages.select(message, "passages").join(levels, "message", "left").withColumn(
+        "quoted", F.coalesce("quoted", F.array().cast(levels.schema["quoted"].dataType)))
+
+    def chain(level: Column, depth: Column) -> Column:
+        below = F.slice(F.filter("quoted", lambda q: q["level"] > level), F.lit(1), depth)
+        return F.xxhash64(F.transform(below, lambda q: F.struct((q["level"] - level).alias("below"), q["source"])))
+
+    written = known.withColumn("chains", F.transform(F.sequence(F.lit(0), F.size("quoted")), lambda d: chain(F.lit(0), d))).select(
+        "message", "chains", F.explode(F.filter("passages", lambda p: p["level"] == 0)).alias("p")).select(
+        "message", "p.key", "p.check", F.explode("chains").alias("chain"))
+    originals = written.groupBy("key", "check", "chain").agg(
+        F.min("message").alias("original"), (F.min("message") == F.max("message")).alias("single"))
+
+    def asked(q: Column) -> Column:
+        full = F.size(F.filter("quoted", lambda x: x["level"] > q["level"]))
+        return F.struct(q["level"].alias("level"), F.transform(
+            F.array_distinct(F.array(F.lit(0), F.least(F.lit(1), full), full)),
+            lambda d: F.struct(d.alias("depth"), (d == full).alias("full"), chain(q["level"], d).alias("chain"))).alias("chains"))
+
+    quotes = known.where(F.size("quoted") > 0).withColumn("asked", F.transform("quoted", asked)).select(
+        "message", "asked", F.explode(F.filter("passages", lambda p: p["level"] > 0)).alias("p")).select(
+        "message", "p.*", F.explode(F.filter("asked", lambda a: a["level"] == F.col("p.level"))).alias("a")).select(
+        "message", "level", "key", "check", "size", "run", "total", F.explode("a.chains").alias("c")).select(
+        "message", "level", "key", "check", "size", "run", "total", "c.*")
+    found = quotes.join(originals, ["key", "check", "chain"]).where("original < message and (full or single)").groupBy(
+        "message", "level", "run", "total", "depth", "original").agg(F.sum("size").alias("n")).where("3 * n >= total").groupBy(
+        "message", "level", "depth", "original").agg(F.sum("n").alias("n"))
+    nearest = F.max(F.struct((-F.col("level")).alias("near"), "depth", "n", "original"))
+    return found.groupBy("message").agg(nearest.alias("found")).select(
         "message.message_id", F.col("found.original.message_id").alias("parent_id"))
 
 

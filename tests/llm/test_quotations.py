@@ -32,6 +32,20 @@ def test_long_chain_and_many_replies(spark):
     assert all(got[100 + i][:3] == (0, 1, 0) for i in range(200))
 
 
+def test_equal_messages_in_many_conversations(spark):
+    rows = []
+    for c in range(0, 50, 10):
+        rows += [
+            (c, c, "u", f"Question {c}\n\nMore about {c}"), (c + 1, c + 1, "a", f"Thanks!\n> Question {c}\n> \n> More about {c}"),
+            (c + 2, c + 2, "u", f"> Thanks!\n>> Question {c}\n>>\n>> More about {c}\nWelcome"),
+            (c + 3, c + 3, "a", f"Bye\n> Welcome\n>> Thanks!")]
+    got = linked(spark, rows)
+    assert {k: v[:3] for k, v in got.items()} == {
+        c + k: (c, turn, None if parent is None else c + parent)
+        for c in range(0, 50, 10) for k, turn, parent in [(0, 0, None), (1, 1, 0), (2, 2, 1)]} | {
+        c + 3: (0, 3, 2) for c in range(0, 50, 10)}
+
+
 def test_odd_rows(spark):
     table = spark.createDataFrame([(1, 1, "u", None, ""), (1, 1, "u", "a", ""), (2, None, None, "", ""), (None, 3, "u", "b\n> a", "")], SCHEMA)
     got = sorted(((r.conversation_id, r.text) for r in conversations(table).collect()), key=str)
