@@ -18,7 +18,8 @@ _MARKS = r"^(?:[ \t]?>)+"
 
 def with_passages(messages: DataFrame) -> DataFrame:
     """Adds ``own_text``, the text without quotes, and ``passages``: (level, key, check, size, run, total)
-    for every run of lines quoted equally deep, level 0 being the message's own.
+    for every run of lines quoted equally deep, level 0 being the message's own, and
+    for each paragraph and line of it, so that a part of a message is found as well.
 
     The two hashes are of the passage in lower case with single spaces, so that
     wrapped lines and case do not matter. Blank passages are left out. ``run`` and
@@ -31,7 +32,8 @@ def with_passages(messages: DataFrame) -> DataFrame:
 
     def parts(run: Column) -> Column:
         joined = lambda text: F.trim(F.regexp_replace(text, "\n+", " "))
-        texts = F.array(joined(run["text"]))
+        texts = F.array_distinct(F.concat(
+            F.array(joined(run["text"])), F.transform(F.split(run["text"], "\n\n+"), joined), F.split(run["text"], "\n")))
         return F.transform(F.filter(texts, lambda t: t != ""), lambda t: F.struct(
             run["level"].alias("level"), F.xxhash64(t).alias("key"), F.xxhash64(F.lit(1), t).alias("check"), F.length(t).alias("size"),
             run["start"].alias("run"), F.length(run["text"]).alias("total")))

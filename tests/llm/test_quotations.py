@@ -40,12 +40,32 @@ def test_equal_messages_in_many_conversations(spark):
             (c + 2, c + 2, "u", f"> Thanks!\n>> Question {c}\n>>\n>> More about {c}\nWelcome"),
             (c + 3, c + 3, "a", f"Bye\n> Welcome\n>> Thanks!")]
     got = linked(spark, rows)
+    # The last replies quote the same two texts, so nothing tells them apart and the first writer is taken.
     assert {k: v[:3] for k, v in got.items()} == {
         c + k: (c, turn, None if parent is None else c + parent)
         for c in range(0, 50, 10) for k, turn, parent in [(0, 0, None), (1, 1, 0), (2, 2, 1)]} | {
         c + 3: (0, 3, 2) for c in range(0, 50, 10)}
 
 
+def test_trimmed_and_interleaved_quotes(spark):
+    got = linked(spark, [
+        (1, 1, "u", "Hi,\n\nwhen does the\nship leave?\n\nWhat does it cost?\nIs there food?"),
+        (2, 2, "a", "> When does the ship\n> leave?\nAt nine."),
+        (3, 3, "a", "> What does it cost?\nTen.\n> Is there food?\nYes."),
+        (4, 4, "u", "> Ten.\nToo much"),
+        (5, 5, "a", "> Hi,\n> \n> this message was never stored in the archive\nI see")])
+    assert {k: v[:3] for k, v in got.items()} == {1: (1, 0, None), 2: (1, 1, 1), 3: (1, 1, 1), 4: (1, 2, 3), 5: (5, 0, None)}
+
+
+def test_part_of_a_deeper_quote_tells_equal_messages_apart(spark):
+    rows = []
+    for c in range(0, 50, 10):
+        rows += [(c, c, "u", f"Question {c}\n\nMore about {c}"), (c + 1, c + 1, "a", f"Thanks!\n> Question {c}\n> \n> More about {c}"),
+                 (c + 2, c + 2, "u", f"Only a part\n> Thanks!\n>> More about {c}")]
+    got = linked(spark, rows)
+    assert all(got[c + 1][:3] == (c, 1, c) and got[c + 2][:3] == (c, 2, c + 1) for c in range(0, 50, 10))
+
+
 def test_odd_rows(spark):
     table = spark.createDataFrame([(1, 1, "u", None, ""), (1, 1, "u", "a", ""), (2, None, None, "", ""), (None, 3, "u", "b\n> a", "")], SCHEMA)
     got = sorted(((r.conversation_id, r.text) for r in conversations(table).collect()), key=str)
