@@ -154,11 +154,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
 
 
 def first_of_each_group(docs: DataFrame, **how) -> DataFrame:
-    """The rows of ``docs``, all columns, whose document has the smallest id
-    of its near-duplicate group. Rows without an id stay."""
-    groups = near_duplicate_groups(docs, **how)
-    later = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_later")).distinct()
-    return docs.join(later, docs["doc_id"] == later["_later"], "left_anti")
+    """One row of ``docs``, all columns, of each near-duplicate group: that of
+    the smallest doc_id, or one without an id if the group has no ids.
+
+    Rows are told apart by doc_id and text, so a text goes only if it is a copy
+    itself, whatever else has its id. Of rows equal in both, any one stays.
+    """
+    key = F.struct(docs["doc_id"].isNull().alias("no_id"), docs["doc_id"], F.xxhash64(docs["text"]).alias("version"))
+    groups = near_duplicate_groups(docs.select(key.alias("doc_id"), "text"), **how)
+    copied = saved(groups.groupBy(F.col("doc_id").alias("_key"), "component_id").agg(F.count("*").alias("n"))
+                   .where("_key != component_id or n > 1"))
+    kept = docs.join(copied, key == copied["_key"], "left_anti")
+    repeated = copied.where("_key = component_id").select("_key")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(docs.join(repeated, key == repeated["_key"]).dropDuplicates(["_key"]).drop("_key"))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -80,3 +80,13 @@ def test_empty_and_repeated_rows(spark):
     assert simhash.near_duplicate_groups(spark.createDataFrame([], schema)).count() == 0
     rows = spark.createDataFrame([(2, "a b c d"), (2, "a b c d"), (None, "a b c d"), (None, "x y z")], schema)
     assert sorted(r.component_id or 0 for r in simhash.near_duplicate_groups(rows).collect()) == [0, 2, 2, 2]
+
+
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(3)
+    a, b, c, d = (" ".join(rng.choices(["w%d" % i for i in range(300)], k=80)) for _ in range(4))
+    rows = [(1, a), (1, a), (None, a), (2, a), (2, b), (None, c), (None, c), (None, d), (3, d.upper())]
+    docs = spark.createDataFrame([(i, t, {"n": n}) for n, (i, t) in enumerate(rows)], "doc_id bigint, text string, tags map<string,int>")
+    kept = simhash.first_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(1, a), (2, b), (None, c), (3, d.upper())], key=str)
