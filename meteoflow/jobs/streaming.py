@@ -13,20 +13,9 @@ from pyspark.sql import functions as F
 
 from meteoflow.jobs._tables import default_region, region_stations, temperature
 from meteoflow.session import run_folder
-from meteoflow.sources.tables import resolve_table_path
 from meteoflow.streaming import aggregates as SA
 from meteoflow.streaming import batches as SB
-
-def _source(spark: SparkSession, root: str, table: str) -> dict:
-    """Where a table's files land: the table folder itself when the table is
-    a folder of part files, else ``root`` filtered to the table's file."""
-    path = resolve_table_path(spark, root, table)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
-        return {"source_dir": path, "glob": None}
-    return {"source_dir": root, "glob": f"{table}.parquet"}
+from meteoflow.streaming.common import landing_place
 
 
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -37,7 +26,7 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
 def stream_load_temperature_lines(spark: SparkSession, root: str) -> DataFrame:
     """Streams delivered temperature lines into the typed readings table."""
     out, ck = _folders(spark, "stream_load_temperature_lines")
-    src = _source(spark, root, "raw_lines")
+    src = landing_place(spark, root, "raw_lines")
     SB.start_load_lines(spark, src["source_dir"], out, ck, glob=src["glob"])
     return SB.loaded_lines(spark, out)
 
@@ -45,7 +34,7 @@ def stream_load_temperature_lines(spark: SparkSession, root: str) -> DataFrame:
 def stream_yearly_highs(spark: SparkSession, root: str) -> DataFrame:
     """Yearly highs with their stations kept current by a stream, late readings included."""
     out, ck = _folders(spark, "stream_yearly_highs")
-    src = _source(spark, root, "temperature_readings")
+    src = landing_place(spark, root, "temperature_readings")
     SA.start_yearly_highs(spark, src["source_dir"], out, ck, glob=src["glob"])
     return SA.yearly_highs_result(spark, out)
 
@@ -53,7 +42,7 @@ def stream_yearly_highs(spark: SparkSession, root: str) -> DataFrame:
 def stream_warm_readings(spark: SparkSession, root: str) -> DataFrame:
     """Monthly warm-reading counts kept current by a stream."""
     out, ck = _folders(spark, "stream_warm_readings")
-    src = _source(spark, root, "temperature_readings")
+    src = landing_place(spark, root, "temperature_readings")
     SA.start_warm_readings(spark, src["source_dir"], out, ck, glob=src["glob"])
     return SA.warm_readings_result(spark, out)
 
@@ -61,7 +50,7 @@ def stream_warm_readings(spark: SparkSession, root: str) -> DataFrame:
 def stream_warm_stations(spark: SparkSession, root: str) -> DataFrame:
     """Exact distinct warm stations per month kept current by a stream."""
     out, ck = _folders(spark, "stream_warm_stations")
-    src = _source(spark, root, "temperature_readings")
+    src = landing_place(spark, root, "temperature_readings")
     SA.start_warm_stations(spark, src["source_dir"], out, ck, glob=src["glob"])
     return SA.warm_stations_result(spark, out)
 
@@ -69,7 +58,7 @@ def stream_warm_stations(spark: SparkSession, root: str) -> DataFrame:
 def stream_monthly_temperature(spark: SparkSession, root: str) -> DataFrame:
     """Station-month mean temperatures kept current by a stream."""
     out, ck = _folders(spark, "stream_monthly_temperature")
-    src = _source(spark, root, "temperature_readings")
+    src = landing_place(spark, root, "temperature_readings")
     SA.start_monthly_temperature(spark, src["source_dir"], out, ck, glob=src["glob"])
     return SA.monthly_temperature_result(spark, out)
 
@@ -78,7 +67,7 @@ def stream_regional_precipitation(spark: SparkSession, root: str, region: str |
     """Regional mean monthly precipitation kept current by a stream."""
     region = region if region is not None else default_region(spark, root)
     out, ck = _folders(spark, "stream_regional_precipitation")
-    src = _source(spark, root, "precipitation_readings")
+    src = landing_place(spark, root, "precipitation_readings")
     SA.start_regional_precipitation(spark, src["source_dir"], region_stations(spark, root), region, out, ck,
                                     glob=src["glob"])
     return SA.regional_precipitation_result(spark, out)
@@ -87,7 +76,7 @@ def stream_regional_precipitation(spark: SparkSession, root: str, region: str |
 def stream_station_daily_precip_on_time(spark: SparkSession, root: str, delay_days: int = 3) -> DataFrame:
     """Station daily totals of on-time rows; late rows go to a late table."""
     out, ck = _folders(spark, "stream_station_daily_precip_on_time")
-    src = _source(spark, root, "precipitation_readings")
+    src = landing_place(spark, root, "precipitation_readings")
     SB.start_daily_precip_on_time(spark, src["source_dir"], out, ck, delay_days, glob=src["glob"])
     return SB.daily_totals_at_end(spark, out, delay_days)
 
@@ -95,7 +84,7 @@ def stream_station_daily_precip_on_time(spark: SparkSession, root: str, delay_da
 def stream_merge_reading_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Streams readings into the current-readings table as a continuous upsert."""
     out, ck = _folders(spark, "stream_merge_reading_corrections")
-    src = _source(spark, root, "temperature_readings")
+    src = landing_place(spark, root, "temperature_readings")
     SB.start_merge_corrections(spark, src["source_dir"], out, ck, glob=src["glob"])
     return SB.current_readings(spark, out)
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meteoflow.schemas import READINGS
 from meteoflow.sources.result_table import committed_attempts
 from meteoflow.sources.sinks import path_exists
+from meteoflow.sources.tables import resolve_table_path
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema=READINGS, glob: str | None = None,
@@ -21,6 +22,17 @@ def file_stream(spark: SparkSession, source_dir: str, schema=READINGS, glob: str
     return reader.parquet(source_dir)
 
 
+def landing_place(spark: SparkSession, root: str, table: str) -> dict:
+    """Where a table's files land: the table's folder of part files, or ``root``
+    filtered to the table's only file. For :func:`file_stream`."""
+    path = resolve_table_path(spark, root, table)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return {"source_dir": path, "glob": None}
+    return {"source_dir": root, "glob": f"{table}.parquet"}
+
+
 def start(writer, checkpoint_dir: str, name: str, available_now: bool = True) -> StreamingQuery:
     """Starts a query; ``available_now`` processes what has landed and stops."""
     writer = writer.option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/{name}").queryName(name)
