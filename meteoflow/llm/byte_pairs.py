@@ -13,14 +13,17 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 from heapq import heapify, heappop, heappush
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from meteoflow.llm.tables import read
 
@@ -28,14 +31,23 @@ from meteoflow.llm.tables import read
 KNOWN_CHUNKS, KNOWN_WORDS = 250_000, 600_000
 #: Tokens decoded at once.
 DECODED_AT_ONCE = 1 << 24
+_BYTES = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+
+class _ByteLetters(dict):
+    """Characters as the letters that stand for their bytes in the vocabulary."""
+
+    def __missing__(self, code: int) -> str:
+        letters = self[code] = _BYTES.pre_tokenize_str(chr(code))[0][0]
+        return letters
 
 
 class BytePairs(dict):
     """Token ids, as little-endian 32-bit integers, of chunks without white space.
 
-    ``path`` is a tokenizer file with a byte-pair model. Its own rules bring a chunk
-    to normal form and cut it into words; the merging is done here. The
-    rules must part words at white space, so a text's ids are those of its chunks.
+    ``path`` is a tokenizer file with a byte-pair model over bytes. Its own rules bring a
+    chunk to normal form and cut it into words; the merging is done here. The rules
+    must part words at white space, so a text's ids are those of its chunks.
     """
 
     def __init__(self, path: str):
@@ -43,39 +55,42 @@ class BytePairs(dict):
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
         model = settings["model"]
-        vocabulary = model["vocab"]
-        self.suffix = model["end_of_word_suffix"] or ""
-        self.symbols = vocabulary
-        self.merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(model["merges"])}
+        self.symbols, self.suffix = model["vocab"], model["end_of_word_suffix"] or ""
+        self.made = [self.symbols[a + b] for a, b in model["merges"]]  # new symbol, by rank
+        self.ranks = {self.symbols[a] << 32 | self.symbols[b]: rank for rank, (a, b) in enumerate(model["merges"])}
         self.special = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.rules = Tokenizer.from_file(path)
-        self.words: dict[str, bytes] = {}
+        self.letters, self.words = _ByteLetters(), {}
+        # Where the rules only lower the case of Latin-1 characters and cut by a pattern, most chunks need no call of them.
+        latin = "".join(c for c in map(chr, range(256)) if c.isprintable() and c != " ")
+        first = settings["pre_tokenizer"].get("pretokenizers", [{}])[0]
+        lowers = self.rules.normalizer is not None and self.rules.normalizer.normalize_str(latin) == latin.lower()
+        self.pattern = regex.compile(first["pattern"]["Regex"]) if lowers and first.get("invert") else None
 
     def merged(self, word: str) -> list[int]:
         """Token ids of one word, its bytes written as the vocabulary writes them."""
-        letters = [*word[:-1], word[-1:] + self.suffix]
-        ids = [self.symbols[letter] for letter in letters if letter in self.symbols]
-        after, before = [*range(1, len(ids)), -1], [*range(-1, len(ids) - 1)]
-        queue = []
-        for at, pair in enumerate(zip(ids, ids[1:])):
-            if pair in self.merges:
-                rank, new = self.merges[pair]
-                queue.append((rank, at, new))
+        ranks, made = self.ranks, self.made
+        ids = [self.symbols[letter] for letter in (*word[:-1], word[-1:] + self.suffix) if letter in self.symbols]
+        queue = [rank << 32 | at for at, (a, b) in enumerate(zip(ids, ids[1:])) if (rank := ranks.get(a << 32 | b)) is not None]
+        if not queue:
+            return ids
         heapify(queue)
+        after, before = [*range(1, len(ids) + 1)], [*range(-1, len(ids))]
+        ids.append(-1)  # stands at both ends of the list and merges with nothing
         while queue:
-            _, at, new = heappop(queue)
+            rank, at = divmod(heappop(queue), 1 << 32)
             right = after[at]
-            if ids[at] < 0 or right < 0 or self.merges.get((ids[at], ids[right]), (0, -1))[1] != new:
+            present = ranks.get(ids[at] << 32 | ids[right])
+            if present is None or made[present] != made[rank]:
                 continue  # stale: one of the two has been merged since
-            ids[at], ids[right] = new, -1
-            after[at] = after[right]
-            if after[at] >= 0:
-                before[after[at]] = at
-            for left, right in ((before[at], at), (at, after[at])):
-                if left >= 0 and right >= 0 and (ids[left], ids[right]) in self.merges:
-                    rank, joined = self.merges[ids[left], ids[right]]
-                    heappush(queue, (rank, left, joined))
+            ids[at], ids[right] = made[rank], -1
+            following = after[at] = after[right]
+            before[following] = at
+            for left, right in ((before[at], at), (at, following)):
+                rank = ranks.get(ids[left] << 32 | ids[right])
+                if rank is not None:
+                    heappush(queue, rank << 32 | left)
         return [i for i in ids if i >= 0]
 
     def _word(self, word: str) -> bytes:
@@ -83,17 +98,26 @@ class BytePairs(dict):
         if ids is None:
             if len(self.words) >= KNOWN_WORDS:
                 self.words.clear()
-            ids = self.words[word] = np.array(self.merged(word), "<u4").tobytes()
+            found = self.merged(word)
+            ids = self.words[word] = pack(f"<{len(found)}I", *found)
         return ids
 
+    def _words(self, text: str) -> list[str]:
+        """The words of a chunk in normal form, their bytes as letters."""
+        if self.pattern and text.isascii() and text.isprintable():
+            return self.pattern.findall(text.lower())
+        if self.pattern and max(text) < "\u0100" and text.isprintable():
+            return [word.translate(self.letters) for word in self.pattern.findall(text.lower())]
+        normal = self.rules.normalizer.normalize_str(text) if self.rules.normalizer else text
+        return [word for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(normal)]
+
     def __missing__(self, chunk: bytes) -> bytes:
         text, ids = chunk.decode(), []
-        for part in self.special_pattern.split(text) if self.special_pattern else [text]:
+        for part in self.special_pattern.split(text) if self.special else [text]:
             if part in self.special:
-                ids.append(np.array([self.special[part]], "<u4").tobytes())
+                ids.append(pack("<I", self.special[part]))
             elif part:
-                normal = self.rules.normalizer.normalize_str(part) if self.rules.normalizer else part
-                ids += [self._word(word) for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(normal)]
+                ids += map(self._word, self._words(part))
         if len(self) >= KNOWN_CHUNKS:
             self.clear()
         found = self[chunk] = b"".join(ids)
@@ -103,14 +127,25 @@ class BytePairs(dict):
         return b"".join([self[chunk] for chunk in (text or b"").split()])
 
 
-_loaded: dict[str, BytePairs] = {}
+@cache
+def _pairs(tokenizer: str) -> BytePairs:
+    return BytePairs(tokenizer)
+
+
+@cache
+def _strings(tokenizer: str) -> pa.Array:
+    """The string of every token id; the last entry has none."""
+    known = Tokenizer.from_file(tokenizer).get_vocab(with_added_tokens=True)
+    strings = np.full(max(known.values()) + 2, None, object)
+    strings[list(known.values())] = list(known)
+    return pa.array(strings, pa.string())
 
 
 def encoded(docs: DataFrame, tokenizer: str) -> DataFrame:
     """(doc_id, ids): the token ids of every row's whole text. A null or empty text has none."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = _loaded.get(tokenizer) or _loaded.setdefault(tokenizer, BytePairs(tokenizer))
+        pairs = _pairs(tokenizer)
         for batch in batches:
             found = [pairs.of(text.as_py()) for text in batch["text"]]
             ends = np.cumsum([0, *(len(ids) // 4 for ids in found)], dtype=np.int32)
@@ -127,10 +162,6 @@ def decoded(rows: DataFrame, tokenizer: str) -> DataFrame:
     spaces, as for a vocabulary without a decoder of its own. Ids outside it add nothing; null ids give null."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Tokenizer.from_file(tokenizer).get_vocab(with_added_tokens=True)
-        strings = np.full(max(known.values()) + 2, None, object)
-        strings[list(known.values())] = list(known)
-        strings = pa.array(strings, pa.string())
         for batch in batches:
             start = 0
             while start < batch.num_rows:
@@ -139,7 +170,7 @@ def decoded(rows: DataFrame, tokenizer: str) -> DataFrame:
                 n = max(1, int(np.searchsorted(ends, ends[0] + DECODED_AT_ONCE, "right")) - 1)
                 part = batch.slice(start, n)
                 start += n
-                yield pa.RecordBatch.from_arrays([*part.columns, _joined(part["ids"], strings)], [*part.schema.names, "decoded"])
+                yield pa.RecordBatch.from_arrays([*part.columns, _joined(part["ids"], _strings(tokenizer))], [*part.schema.names, "decoded"])
 
     return rows.mapInArrow(run, rows.withColumn("decoded", F.lit(None).cast("string")).schema)
 

@@ -34,9 +34,9 @@ def test_merging_equals_a_search_for_the_lowest_rank():
     for _ in range(500):
         word = "".join(rng.choices("theanigrs", k=rng.randint(1, 25)))
         ids = [pairs.symbols[x] for x in [*word[:-1], word[-1] + "</w>"]]
-        while found := [(pairs.merges[p], i) for i, p in enumerate(zip(ids, ids[1:])) if p in pairs.merges]:
-            (_, new), at = min(found, key=lambda x: (x[0][0], x[1]))
-            ids[at:at + 2] = [new]
+        while found := [(pairs.ranks[a << 32 | b], i) for i, (a, b) in enumerate(zip(ids, ids[1:])) if a << 32 | b in pairs.ranks]:
+            rank, at = min(found)
+            ids[at:at + 2] = [pairs.made[rank]]
         assert pairs.merged(word) == ids
 
 
