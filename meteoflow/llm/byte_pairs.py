@@ -70,27 +70,37 @@ class BytePairs(dict):
 
     def merged(self, word: str) -> list[int]:
         """Token ids of one word, its bytes written as the vocabulary writes them."""
-        ranks, made = self.ranks, self.made
-        ids = [self.symbols[letter] for letter in (*word[:-1], word[-1:] + self.suffix) if letter in self.symbols]
-        queue = [rank << 32 | at for at, (a, b) in enumerate(zip(ids, ids[1:])) if (rank := ranks.get(a << 32 | b)) is not None]
+        symbols, rank_of, made = self.symbols, self.ranks.get, self.made
+        ids = [symbols[letter] for letter in (*word[:-1], word[-1:] + self.suffix) if letter in symbols]
+        queue, last = [], -1
+        for at, symbol in enumerate(ids, -1):
+            rank = rank_of(last << 32 | symbol)
+            if rank is not None:
+                queue.append(rank << 32 | at)
+            last = symbol
         if not queue:
             return ids
         heapify(queue)
-        after, before = [*range(1, len(ids) + 1)], [*range(-1, len(ids))]
+        size = len(ids)
+        after, before = list(range(1, size + 1)), list(range(-1, size))
         ids.append(-1)  # stands at both ends of the list and merges with nothing
         while queue:
-            rank, at = divmod(heappop(queue), 1 << 32)
+            entry = heappop(queue)
+            rank, at = entry >> 32, entry & 0xFFFFFFFF
             right = after[at]
-            present = ranks.get(ids[at] << 32 | ids[right])
-            if present is None or made[present] != made[rank]:
+            present = rank_of(ids[at] << 32 | ids[right])
+            if present != rank and (present is None or made[present] != made[rank]):
                 continue  # stale: one of the two has been merged since
-            ids[at], ids[right] = made[rank], -1
+            new = ids[at] = made[rank]
+            ids[right] = -1
             following = after[at] = after[right]
-            before[following] = at
-            for left, right in ((before[at], at), (at, following)):
-                rank = ranks.get(ids[left] << 32 | ids[right])
-                if rank is not None:
-                    heappush(queue, rank << 32 | left)
+            before[following], previous = at, before[at]
+            rank = rank_of(ids[previous] << 32 | new)
+            if rank is not None:
+                heappush(queue, rank << 32 | previous)
+            rank = rank_of(new << 32 | ids[following])
+            if rank is not None:
+                heappush(queue, rank << 32 | at)
         return [i for i in ids if i >= 0]
 
     def _word(self, word: str) -> bytes:
@@ -113,7 +123,7 @@ class BytePairs(dict):
 
     def __missing__(self, chunk: bytes) -> bytes:
         text, ids = chunk.decode(), []
-        for part in self.special_pattern.split(text) if self.special else [text]:
+        for part in self.special_pattern.split(text) if self.special and self.special_pattern.search(text) else [text]:
             if part in self.special:
                 ids.append(pack("<I", self.special[part]))
             elif part:
