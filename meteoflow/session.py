@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+#: Keeps streaming state on disk, off the JVM heap.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(master: str | None = None, app_name: str = "meteoflow", **conf) -> SparkSession:
     """Create or get a session with the settings the jobs are tuned for.
@@ -27,8 +30,7 @@ def build_session(master: str | None = None, app_name: str = "meteoflow", **conf
         # Streaming aggregate state (keyed by month, station-month or
         # station-year) lives in RocksDB, off the JVM heap, so it can grow
         # with the network without garbage-collection pauses.
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
