@@ -13,23 +13,25 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import permutations
+from itertools import groupby, permutations
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from meteoflow.llm.quality import SPACE
 from meteoflow.llm.tables import read
-from meteoflow.session import run_folder
+from meteoflow.session import STATE_STORE, run_folder
 from meteoflow.streaming.common import file_stream, landing_place, run_to_end, start
 
 #: The filters: too few words, too few different words, too many capitals, symbols, copies.
 FILTERS = "ABCDE"
 #: A profile has one bit for each filter that fails, then one for good and one for toxic documents.
 COPY, GOOD, TOXIC = 16, 32, 64
+#: Texts are handed to the stateful step in this many groups, so that a call serves many texts. Fixed for the life of a stream.
+GROUPS = 1024
 COUNTS = "part string, profile int, n bigint"
 
 
@@ -60,31 +62,49 @@ def _earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pandas(rows[batch.schema.names], schema=batch.schema, preserve_index=False)
 
 
-def _originals(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes of the counters by the documents of one text that arrived."""
-    if key[0].startswith("-"):  # no text
-        for rows in arrived:
-            yield rows[["part", "profile", "n"]]
-        return
-    smallest, originals, changes = None, Counter(), Counter()
-    if state.exists:
-        smallest, parts, profiles, numbers = state.get
-        originals = Counter(dict(zip(zip(parts, profiles), numbers)))
-    for rows in arrived:
-        for doc_id, *kind, n in zip(rows["doc_id"].tolist(), rows["part"], rows["profile"].tolist(), rows["n"].tolist()):
-            part, profile = kind
-            if smallest is None or doc_id < smallest:
-                for (old_part, old_profile), old in originals.items():
-                    changes[old_part, old_profile] -= old
-                    changes[old_part, old_profile | COPY] += old
-                smallest, originals = doc_id, Counter()
+class _Originals(StatefulProcessor):
+    """Changes of the counters by the texts that arrived. The state of a text holds its
+    smallest id and how many documents of each kind have it."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.texts = handle.getMapState("originals", "text_key string", "doc_id bigint, part array<string>, profile array<int>, n array<bigint>")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        changes = Counter()
+        for arrived in rows:
+            columns = (arrived[c].tolist() for c in ("text_key", "doc_id", "part", "profile", "n"))
+            for text, documents in groupby(sorted(zip(*columns), key=lambda row: (row[0] or "", row[1])), key=lambda row: row[0]):
+                documents = [row[1:] for row in documents]
+                if text is None:  # counts of documents that are settled
+                    for _, part, profile, n in documents:
+                        changes[part, profile] += n
+                else:
+                    self._count(text, documents, changes)
+        yield _counted(changes)
+
+    def _count(self, text: str, documents: list[tuple], changes: Counter) -> None:
+        """``documents`` (doc_id, part, profile, n) are sorted by id."""
+        known = self.texts.getValue((text,))
+        smallest = documents[0][0] if known is None else min(known[0], documents[0][0])
+        originals = Counter()
+        if known is not None:
+            for part, profile, n in zip(*known[1:]):
+                if known[0] == smallest:
+                    originals[part, profile] += n
+                else:
+                    changes[part, profile] -= n
+                    changes[part, profile | COPY] += n
+        for doc_id, part, profile, n in documents:
             if doc_id == smallest:
                 originals[part, profile] += n
                 changes[part, profile] += n
             else:
                 changes[part, profile | COPY] += n
-    state.update((smallest, [p for p, _ in originals], [p for _, p in originals], list(originals.values())))
-    yield _counted(changes)
+        if documents[0][0] == smallest:
+            self.texts.updateValue((text,), (smallest, [p for p, _ in originals], [p for _, p in originals], list(originals.values())))
+
+    def close(self) -> None:
+        pass
 
 
 def _summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -104,6 +124,8 @@ def start_counting(docs: DataFrame, labels: DataFrame, out_dir: str, checkpoint_
     good or toxic is enough. A null text is empty, a null lang is the part ''. Equal rows each count; documents with
     the same smallest id are all originals. Those without an id are never copies, nor have any.
     """
+    # The only store that holds maps larger than memory.
+    docs.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     marks = labels.where("doc_id is not null").groupBy(F.col("doc_id").alias("labelled")).agg(
         F.max(F.when(F.col("quality") == 1, GOOD).otherwise(0)).alias("good"), F.max(F.when(F.col("toxic") == 1, TOXIC).otherwise(0)).alias("toxic"))
     text = F.coalesce("text", F.lit(""))
@@ -114,10 +136,9 @@ def start_counting(docs: DataFrame, labels: DataFrame, out_dir: str, checkpoint_
     rows = judged.join(marks, F.col("doc_id") == F.col("labelled"), "left").select(
         "text_key", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)).alias("doc_id"), "part", profile.cast("int").alias("profile"), F.lit(1).cast("bigint").alias("n"))
     earliest = rows.mapInArrow(_earliest, f"text_key string, doc_id bigint, {COUNTS}")
-    # Counts without a text need no state; a key of their own spreads them over the tasks.
-    spread = F.concat_ws("-", F.lit(""), "part", "profile")
-    changes = earliest.withColumn("text_key", F.coalesce("text_key", spread)).groupBy("text_key").applyInPandasWithState(
-        _originals, COUNTS, "doc_id bigint, part array<string>, profile array<int>, n array<bigint>", "append", GroupStateTimeout.NoTimeout)
+    spread = F.coalesce("text_key", F.concat("part", F.col("profile").cast("string")))
+    changes = earliest.groupBy(F.pmod(F.xxhash64(spread), F.lit(GROUPS)).alias("texts")).transformWithStateInPandas(
+        _Originals(), COUNTS, "Append", "None")
     run_to_end(start(changes.mapInPandas(_summed, COUNTS).writeStream.format("parquet").option("path", out_dir), checkpoint_dir, "filter_audit"))
 
 
