@@ -137,7 +137,7 @@ def start_counting(docs: DataFrame, labels: DataFrame, out_dir: str, checkpoint_
         "text_key", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)).alias("doc_id"), "part", profile.cast("int").alias("profile"), F.lit(1).cast("bigint").alias("n"))
     earliest = rows.mapInArrow(_earliest, f"text_key string, doc_id bigint, {COUNTS}")
     spread = F.coalesce("text_key", F.concat("part", F.col("profile").cast("string")))
-    changes = earliest.groupBy(F.pmod(F.xxhash64(spread), F.lit(GROUPS)).alias("texts")).transformWithStateInPandas(
+    changes = earliest.withColumn("texts", F.pmod(F.xxhash64(spread), F.lit(GROUPS))).groupBy("texts").transformWithStateInPandas(
         _Originals(), COUNTS, "Append", "None")
     run_to_end(start(changes.mapInPandas(_summed, COUNTS).writeStream.format("parquet").option("path", out_dir), checkpoint_dir, "filter_audit"))
 
