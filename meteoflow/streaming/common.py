@@ -12,13 +12,16 @@ from meteoflow.sources.tables import resolve_table_path
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema=READINGS, glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files landing in ``source_dir`` as a stream, oldest first."""
+                max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files landing in ``source_dir`` as a stream, oldest first. A
+    micro-batch takes up to a number of files or of bytes."""
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     return reader.parquet(source_dir)
 
 
