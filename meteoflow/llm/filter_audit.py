@@ -124,8 +124,9 @@ def start_counting(docs: DataFrame, labels: DataFrame, out_dir: str, checkpoint_
     good or toxic is enough. A null text is empty, a null lang is the part ''. Equal rows each count; documents with
     the same smallest id are all originals. Those without an id are never copies, nor have any.
     """
-    # The only store that holds maps larger than memory.
+    # The state outgrows memory, and each batch saves only what it changed.
     docs.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    docs.sparkSession.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     marks = labels.where("doc_id is not null").groupBy(F.col("doc_id").alias("labelled")).agg(
         F.max(F.when(F.col("quality") == 1, GOOD).otherwise(0)).alias("good"), F.max(F.when(F.col("toxic") == 1, TOXIC).otherwise(0)).alias("toxic"))
     text = F.coalesce("text", F.lit(""))
@@ -168,12 +169,12 @@ def filter_orders(counts: DataFrame) -> DataFrame:
     return result.withColumn("shapley", F.sum("removed").over(of_filter)).drop("filter")
 
 
-def document_filters(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """The audit of all ``documents``, read in micro-batches of one file for every core
-    unless ``files_per_batch`` is given."""
-    files_per_batch = files_per_batch or spark.sparkContext.defaultParallelism
+def document_filters(spark: SparkSession, root: str, batch_bytes: int | None = None) -> DataFrame:
+    """The audit of all ``documents``, read in micro-batches of 64 MB of files for every core
+    unless ``batch_bytes`` is given."""
+    batch_bytes = batch_bytes or spark.sparkContext.defaultParallelism << 26
     schema = read(spark, root, "documents").select("doc_id", "lang", "text").schema
-    docs = file_stream(spark, schema=schema, max_files_per_trigger=files_per_batch, **landing_place(spark, root, "documents"))
+    docs = file_stream(spark, schema=schema, max_bytes_per_trigger=batch_bytes, **landing_place(spark, root, "documents"))
     folder = run_folder(spark, "filter_audit")
     start_counting(docs, read(spark, root, "labels"), f"{folder}/changes", f"{folder}/checkpoint")
     return filter_orders(spark.read.schema(COUNTS).parquet(f"{folder}/changes"))

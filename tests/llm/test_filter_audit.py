@@ -69,7 +69,7 @@ def test_registered_tables(spark, scratch):
     table.repartition(3).write.parquet(f"{scratch}/t/documents.parquet")
     labels = spark.createDataFrame([(1, 1, 0), (2, 0, 1)], "doc_id bigint, quality int, toxic int")
     labels.write.parquet(f"{scratch}/t/labels.parquet")
-    assert sorted(map(tuple, document_filters(spark, f"{scratch}/t", 2).collect())) == plain_audit(docs, [(1, 1, 0), (2, 0, 1)])
+    assert sorted(map(tuple, document_filters(spark, f"{scratch}/t", 1).collect())) == plain_audit(docs, [(1, 1, 0), (2, 0, 1)])
 
     table.limit(0).write.parquet(f"{scratch}/none/documents.parquet")
     labels.write.parquet(f"{scratch}/none/labels.parquet")
