@@ -124,9 +124,10 @@ def start_counting(docs: DataFrame, labels: DataFrame, out_dir: str, checkpoint_
     good or toxic is enough. A null text is empty, a null lang is the part ''. Equal rows each count; documents with
     the same smallest id are all originals. Those without an id are never copies, nor have any.
     """
-    # The state outgrows memory, and each batch saves only what it changed.
+    # The state outgrows memory; each batch saves only what it changed, and small stores reserve no space.
     docs.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     docs.sparkSession.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    docs.sparkSession.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     marks = labels.where("doc_id is not null").groupBy(F.col("doc_id").alias("labelled")).agg(
         F.max(F.when(F.col("quality") == 1, GOOD).otherwise(0)).alias("good"), F.max(F.when(F.col("toxic") == 1, TOXIC).otherwise(0)).alias("toxic"))
     text = F.coalesce("text", F.lit(""))
