@@ -18,13 +18,14 @@ from meteoflow.llm.tables import read
 #: White space that separates words, and symbols that are rare in prose, as character classes.
 SPACE = r" \t\n\x0B\f\r"
 SYMBOLS = "#*$%&|<>"
-#: Common function words of English, French, German and Spanish.
-STOP_WORDS = (
-    "the of and to in is that for on with as are was by it "
-    "le la les de des et en un une que est pour dans du au "
-    "der die das und ist von mit zu den ein eine nicht auf im "
-    "el los las y del al por con una para no se su"
-).split()
+#: Common function words of the languages that the stop-word rule covers.
+STOP_WORDS_OF = {
+    "en": "the of and to in is that for on with as are was by it",
+    "fr": "le la les de des et en un une que est pour dans du au",
+    "de": "der die das und ist von mit zu den ein eine nicht auf im",
+    "es": "el los las y del al por con una para no se su",
+}
+STOP_WORDS = " ".join(STOP_WORDS_OF.values()).split()
 MIN_WORDS = 50
 #: (measure, least, most); null: no bound.
 RULES = [
@@ -102,17 +103,21 @@ def measures(text: Column) -> Column:
     return _let(_let(words, counted), with_ratios)
 
 
-def passes(m: Column, rules: list[tuple] = RULES) -> Column:
-    """The rule table as one condition on ``measures``."""
-    bounds = [m[name] >= least for name, least, _ in rules if least is not None]
-    bounds += [m[name] <= most for name, _, most in rules if most is not None]
-    return reduce(Column.__and__, bounds, F.lit(True))
+def passes(m: Column, rules: list[tuple] = RULES, lang: Column | None = None) -> Column:
+    """The rule table as one condition on ``measures``. Stop words are demanded only of
+    texts whose ``lang`` ('en', 'en-GB') is one of ``STOP_WORDS_OF``: prose in another or an unknown language has none."""
+    code = F.lower(F.regexp_extract(lang if lang is not None else F.lit(""), "^[A-Za-z]*", 0))
+    uncovered = ~F.coalesce(code.isin(list(STOP_WORDS_OF)), F.lit(False))
+    bounds = [(name, m[name] >= least) for name, least, _ in rules if least is not None]
+    bounds += [(name, m[name] <= most) for name, _, most in rules if most is not None]
+    return reduce(Column.__and__, [uncovered | bound if name == "stop_word_share" else bound for name, bound in bounds], F.lit(True))
 
 
 def acceptable(docs: DataFrame, rules: list[tuple] = RULES) -> DataFrame:
-    """The rows of ``docs``, all columns, that pass the rules. A null or
-    empty text has no words and goes by the word count."""
-    return docs.where(_let(measures(docs["text"]), lambda m: passes(m, rules)))
+    """The rows of ``docs``, all columns, that pass the rules. A null or empty text has no words
+    and goes by the word count. Without a column ``lang`` all languages are unknown."""
+    lang = docs["lang"] if "lang" in docs.columns else None
+    return docs.where(_let(measures(docs["text"]), lambda m: passes(m, rules, lang)))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -120,6 +125,6 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     m = F.col("m")
     too_poor = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > 50 * m["n_words"])
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return read(spark, root, "documents").select("doc_id", measures(F.col("text")).alias("m")).select(
-        "doc_id", *(m[c].alias(c) for c in names), too_poor.alias("base_failed"), (~too_poor & passes(m)).alias("kept"),
+    return read(spark, root, "documents").select("doc_id", "lang", measures(F.col("text")).alias("m")).select(
+        "doc_id", *(m[c].alias(c) for c in names), too_poor.alias("base_failed"), (~too_poor & passes(m, lang=F.col("lang"))).alias("kept"),
         *(m[c].alias(c) for c in ("mean_word_length", "symbols_per_word", "stop_word_share", "repeated_line_share")))

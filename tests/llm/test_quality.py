@@ -54,3 +54,29 @@ def test_repeated_words_beyond_the_packed_places(spark):
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     for r in df.select("text", quality._repeated_words(F.split("text", " "), place_bits=3).alias("n")).collect():
         assert r.n == counts(r.text)[4], r.text
+
+
+RUSSIAN = "утром река несёт листья мимо старого дома где живёт мастер он чинит лодки и поёт тихие песни о море которое видел однажды"
+POLISH = "rano rzeka niesie liście obok starego domu gdzie mieszka stolarz naprawia łodzie i śpiewa ciche pieśni o morzu które kiedyś widział"
+
+
+def test_languages_without_a_word_list_are_kept(spark):
+    rng = random.Random(9)
+    prose = lambda words: " ".join(rng.sample(words.split() * 6, 100))
+    junk = " ".join("".join(rng.choices("bcdfghjk", k=6)) for _ in range(100))
+    rows = [(1, prose(RUSSIAN), "ru"), (2, prose(POLISH), "pl"), (3, prose(POLISH), None), (4, junk, "en"), (5, junk, "DE-at"),
+            (6, prose(RUSSIAN).replace(" ", " ### "), "ru"), (7, "мало слов", "ru")]
+    kept = quality.acceptable(spark.createDataFrame(rows, "doc_id int, text string, lang string"))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3]
+
+
+def test_registered_table_equals_python(spark, data_dir):
+    docs = {r.doc_id: r.text for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").collect()}
+    found = quality.document_quality(spark, f"{data_dir}/sf0.001").collect()
+    assert len(found) == len(docs)
+    for r in found:
+        n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words = counts(docs[r.doc_id])
+        assert tuple(r)[1:6] == (n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words)
+        assert r.base_failed == (n_words < 50 or 100 * n_repeat_words > 50 * n_words)
+        assert not (r.base_failed and r.kept)
+    assert sum(r.kept for r in found) > len(found) / 2
