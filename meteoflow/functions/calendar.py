@@ -60,3 +60,9 @@ def with_calendar(df: DataFrame, date: str = "date", time: str | None = "time")
     if time is not None:
         out = out.withColumn("hour", hour_of(time))
     return out
+
+
+def moment(date: str | Column = "date", time: str | Column = "time") -> Column:
+    """Date and time of a reading as a timestamp; null unless ``time`` is a clock time HH:MM:SS."""
+    clock = _col(time).rlike(r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z")
+    return F.when(clock, F.concat_ws(" ", _col(date).cast("string"), _col(time)).try_cast("timestamp_ntz"))

@@ -12,6 +12,7 @@ from meteoflow.jobs._tables import precipitation, stations, temperature
 from meteoflow.jobs.climate import MONTHLY_TEMPERATURE_SQL
 from meteoflow.jobs.forecast import _distance_sql
 from meteoflow.jobs.precipitation import STATION_DAILY_PRECIP_SQL
+from meteoflow.plans import breaks as B
 from meteoflow.plans import model as M
 from meteoflow.plans import neighbours as N
 from meteoflow.plans import series as S
@@ -24,6 +25,11 @@ def station_temperature_trend(spark: SparkSession, root: str) -> DataFrame:
     return S.station_temperature_trend(temperature(spark, root))
 
 
+def station_series_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """When a station's temperature level jumped against its neighbours, and by how much."""
+    return B.station_series_breaks(temperature(spark, root), stations(spark, root))
+
+
 def filled_monthly_temperature(spark: SparkSession, root: str) -> DataFrame:
     """Monthly means with missing months estimated from the other stations."""
     return S.filled_monthly_temperature(temperature(spark, root), stations(spark, root))

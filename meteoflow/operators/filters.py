@@ -38,3 +38,8 @@ def in_truncated_band(df: DataFrame, col: str, low: int, high: int) -> DataFrame
 def before(r: DataFrame, date: str | dt.date) -> DataFrame:
     """Readings strictly before ``date``."""
     return r.where(F.col("date") < date_lit(date))
+
+
+def finite(df: DataFrame) -> DataFrame:
+    """Rows whose value is a number, not null, NaN or infinite."""
+    return df.where(F.abs("value") < F.lit(float("inf")))

@@ -22,17 +22,23 @@ def _with_normal(means: DataFrame) -> DataFrame:
     return means.withColumns({"normal": F.avg("avg_temp").over(of_month), "years": F.count("avg_temp").over(of_month)})
 
 
+def monthly_anomalies(means: DataFrame) -> DataFrame:
+    """Monthly means minus the station's normal for the calendar month. Calendar
+    months reported in a single year have no anomaly."""
+    return _with_normal(means).where("years > 1").select("station", "year", "month", (F.col("avg_temp") - F.col("normal")).alias("anomaly"))
+
+
 def station_temperature_trend(t: DataFrame, first: int = 1960, last: int = 2014) -> DataFrame:
     """Degrees per decade by which each station warms or cools.
 
     A straight line is fitted to the monthly anomalies, so neither seasons nor
-    gaps bend it. Calendar months reported in a single year have no anomaly.
+    gaps bend it.
     """
-    means = _with_normal(A.station_monthly_mean(in_years(t, first, last))).where("years > 1")
+    anomalies = monthly_anomalies(A.station_monthly_mean(in_years(t, first, last)))
     # Years are counted from the first one: small numbers keep the fit accurate.
     time = F.col("year") - F.lit(first) + F.col("month") / 12
-    slope = 10 * F.regr_slope(F.col("avg_temp") - F.col("normal"), time)
-    return means.groupBy("station").agg(
+    slope = 10 * F.regr_slope("anomaly", time)
+    return anomalies.groupBy("station").agg(
         F.count("*").alias("months"), F.min("year").alias("first_year"), F.max("year").alias("last_year"),
         slope.alias("trend")).select(
         "station", "months", "first_year", "last_year",

@@ -2,7 +2,7 @@
 
 import pytest
 
-from meteoflow.jobs import climate, forecast, loading, precipitation, quality, series, stations, streaming
+from meteoflow.jobs import climate, forecast, loading, precipitation, quality, rain, series, stations, streaming
 from tests.sql_agreement import duck, same_rows
 
 CASES = {
@@ -82,6 +82,9 @@ CASES = {
     "summer_arrival": (series.summer_arrival, series.SUMMER_ARRIVAL_SQL),
     "heavy_rain_return_levels": (series.heavy_rain_return_levels, series.HEAVY_RAIN_RETURN_LEVELS_SQL),
     "suspect_readings": (series.suspect_readings, series.SUSPECT_READINGS_SQL),
+    "rain_events": (rain.rain_events, rain.RAIN_EVENTS_SQL),
+    "monthly_snowfall": (rain.monthly_snowfall, rain.MONTHLY_SNOWFALL_SQL),
+    "climate_summary": (stations.climate_summary, stations.CLIMATE_SUMMARY_SQL),
     "stream_load_temperature_lines": (streaming.stream_load_temperature_lines, loading.LOAD_TEMPERATURE_LINES_SQL),
     "stream_yearly_highs": (streaming.stream_yearly_highs, climate.YEARLY_HIGHS_SQL),
     "stream_warm_readings": (streaming.stream_warm_readings, climate.WARM_READINGS_SQL),
