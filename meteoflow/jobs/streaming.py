@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflow.jobs._tables import default_region, region_stations, temperature
+from meteoflow.jobs._tables import default_region, precipitation, region_stations, temperature
 from meteoflow.session import run_folder
 from meteoflow.streaming import aggregates as SA
 from meteoflow.streaming import batches as SB
-from meteoflow.streaming.common import landing_place
+from meteoflow.streaming.alerts import ALERTS, COOLING, alert_silent_stations, report_rain_cooling
+from meteoflow.streaming.common import file_stream, landing_place
+from meteoflow.streaming.feed import delivery_times, end_of_feed, feed_in_order
 
 
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -73,14 +75,39 @@ def stream_regional_precipitation(spark: SparkSession, root: str, region: str |
     return SA.regional_precipitation_result(spark, out)
 
 
-def stream_station_daily_precip_on_time(spark: SparkSession, root: str, delay_days: int = 3) -> DataFrame:
-    """Station daily totals of on-time rows; late rows go to a late table."""
+def stream_station_daily_precip_on_time(spark: SparkSession, root: str, delay_days: int = 3, deliveries: int = 3) -> DataFrame:
+    """Station daily totals of on-time rows; late rows go to a late table. The stored
+    table is streamed in ``deliveries`` parts in the order of loaded_at."""
     out, ck = _folders(spark, "stream_station_daily_precip_on_time")
-    src = landing_place(spark, root, "precipitation_readings")
-    SB.start_daily_precip_on_time(spark, src["source_dir"], out, ck, delay_days, glob=src["glob"])
+    p, landing = precipitation(spark, root), f"{run_folder(spark, 'landing')}/precipitation_readings"
+    feed_in_order({landing: p}, delivery_times(p, deliveries), lambda: SB.start_daily_precip_on_time(spark, landing, out, ck, delay_days))
     return SB.daily_totals_at_end(spark, out, delay_days)
 
 
+def stream_silent_stations(spark: SparkSession, root: str, days: int = 30, deliveries: int = 3) -> DataFrame:
+    """One alert for each silence of a station of more than ``days`` days, raised while it lasts."""
+    out, ck = _folders(spark, "stream_silent_stations")
+    t, landing = temperature(spark, root), f"{run_folder(spark, 'landing')}/temperature_readings"
+    feed_in_order({landing: t}, delivery_times(t, deliveries), lambda: alert_silent_stations(file_stream(spark, landing), out, ck, days))
+    return spark.read.schema(ALERTS).parquet(out)
+
+
+def stream_rain_cooling(spark: SparkSession, root: str, deliveries: int = 3) -> DataFrame:
+    """How far the temperature fell at a station after heavy rain, from both feeds as they arrive."""
+    out, ck = _folders(spark, "stream_rain_cooling")
+    base, t, p = run_folder(spark, "landing"), temperature(spark, root), precipitation(spark, root)
+    warmth, rain = f"{base}/temperature_readings", f"{base}/precipitation_readings"
+
+    def run() -> None:
+        report_rain_cooling(file_stream(spark, warmth), file_stream(spark, rain), out, ck)
+
+    feed_in_order({warmth: t, rain: p}, delivery_times(t, deliveries), run)
+    for folder, readings in ((warmth, t), (rain, p)):
+        end_of_feed(t.select(*readings.columns).union(p.select(*readings.columns))).write.mode("append").parquet(folder)
+    run()
+    return spark.read.schema(COOLING).parquet(out)
+
+
 def stream_merge_reading_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Streams readings into the current-readings table as a continuous upsert."""
     out, ck = _folders(spark, "stream_merge_reading_corrections")
@@ -112,3 +139,23 @@ FROM precipitation_readings
 WHERE value IS NOT NULL AND loaded_at < CAST(date + INTERVAL 4 DAY AS TIMESTAMP)
 GROUP BY 1, 2
 """
+
+STREAM_SILENT_STATIONS_SQL = """
+WITH h AS (SELECT DISTINCT station, loaded_at FROM temperature_readings WHERE loaded_at < CAST(date + INTERVAL 4 DAY AS TIMESTAMP)),
+n AS (SELECT station, loaded_at, lead(loaded_at) OVER (PARTITION BY station ORDER BY loaded_at) AS later FROM h)
+SELECT station, loaded_at AS last_heard, loaded_at + INTERVAL 30 DAY AS alert_at FROM n
+WHERE coalesce(later > loaded_at + INTERVAL 30 DAY, true) AND loaded_at + INTERVAL 30 DAY < (SELECT max(loaded_at) FROM temperature_readings)
+"""
+
+_ON_TIME = """isfinite(value) AND loaded_at < CAST(date + INTERVAL 4 DAY AS TIMESTAMP)
+      AND regexp_full_match(time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')"""
+
+STREAM_RAIN_COOLING_SQL = f"""
+WITH r AS (SELECT station, CAST(date || ' ' || time AS TIMESTAMP) AS rained_at, max(value) AS rain_mm
+           FROM precipitation_readings WHERE value >= 10 AND {_ON_TIME} GROUP BY 1, 2),
+t AS (SELECT station, CAST(date || ' ' || time AS TIMESTAMP) AS moment, value FROM temperature_readings WHERE {_ON_TIME}),
+m AS (SELECT r.station, rained_at, rain_mm, avg(value) FILTER (WHERE moment <= rained_at) AS temp_before,
+             avg(value) FILTER (WHERE moment > rained_at) AS temp_after
+      FROM r JOIN t ON r.station = t.station AND moment BETWEEN rained_at - INTERVAL 12 HOUR AND rained_at + INTERVAL 12 HOUR GROUP BY 1, 2, 3)
+SELECT *, round(temp_before - temp_after, 6) AS cooling FROM m WHERE temp_before IS NOT NULL AND temp_after IS NOT NULL
+"""

@@ -13,8 +13,6 @@ from meteoflow.operators.filters import finite
 from meteoflow.operators.joins import placed_stations
 from meteoflow.plans.neighbours import station_neighbours
 
-HALF_DAY = 12 * 3600
-
 
 def _at_moments(readings: DataFrame) -> DataFrame:
     """Readings with a finite value and a clock time, with their moment ``at``."""
@@ -44,7 +42,7 @@ def rain_with_temperature(p: DataFrame, t: DataFrame) -> DataFrame:
     the last one of the half day before, which is handed on. So only readings
     of one station and half day are sorted together, and none are paired.
     """
-    half_day = F.floor(F.unix_seconds(F.col("at").cast("timestamp")) / HALF_DAY)
+    half_day = 2 * F.unix_date(F.to_date("at")) + F.floor(F.hour("at") / 12)
     # Of several readings for a moment the latest delivered counts, then the highest.
     measured = _at_moments(t).groupBy("station", "at").agg(F.max(F.struct("loaded_at", "value"))["value"].alias("temperature")).select(
         "station", half_day.alias("half_day"), F.struct(F.col("at").alias("measured_at"), "temperature").alias("latest"))
@@ -53,7 +51,7 @@ def rain_with_temperature(p: DataFrame, t: DataFrame) -> DataFrame:
     until = Window.partitionBy("station", "half_day").orderBy("order", F.col("at").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
     met = measured.union(handed_on).unionByName(wet, allowMissingColumns=True).withColumn("order", F.coalesce("latest.measured_at", "at"))
     latest = F.last("latest", ignorenulls=True).over(until)
-    near = F.col("at") <= F.col("latest.measured_at") + F.expr(f"INTERVAL {HALF_DAY} SECONDS")
+    near = F.col("at") <= F.col("latest.measured_at") + F.expr("INTERVAL 12 HOURS")
     return met.withColumn("latest", latest).where("at is not null").select(
         "station", "date", "at", "value", *(F.when(near, F.col(f"latest.{c}")).alias(c) for c in ("temperature", "measured_at")))
 

@@ -85,6 +85,8 @@ CASES = {
     "rain_events": (rain.rain_events, rain.RAIN_EVENTS_SQL),
     "monthly_snowfall": (rain.monthly_snowfall, rain.MONTHLY_SNOWFALL_SQL),
     "climate_summary": (stations.climate_summary, stations.CLIMATE_SUMMARY_SQL),
+    "stream_silent_stations": (streaming.stream_silent_stations, streaming.STREAM_SILENT_STATIONS_SQL),
+    "stream_rain_cooling": (streaming.stream_rain_cooling, streaming.STREAM_RAIN_COOLING_SQL),
     "stream_load_temperature_lines": (streaming.stream_load_temperature_lines, loading.LOAD_TEMPERATURE_LINES_SQL),
     "stream_yearly_highs": (streaming.stream_yearly_highs, climate.YEARLY_HIGHS_SQL),
     "stream_warm_readings": (streaming.stream_warm_readings, climate.WARM_READINGS_SQL),
