@@ -28,7 +28,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from meteoflow.llm.tables import read
 
 #: Chunks of text and words whose ids a worker remembers.
-KNOWN_CHUNKS, KNOWN_WORDS = 250_000, 600_000
+KNOWN_CHUNKS, KNOWN_WORDS = 200_000, 350_000
 #: Tokens decoded at once.
 DECODED_AT_ONCE = 1 << 24
 _BYTES = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
