@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meteoflow.jobs._tables import precipitation, raw_lines, temperature
 from meteoflow.jobs.loading import LOAD_TEMPERATURE_LINES_SQL
+from meteoflow.operators.dedupe import latest_versions
 from meteoflow.plans import quality as Q
 from meteoflow.plans.loading import load_readings_lines, quarantine_malformed_lines
 from meteoflow.schemas import TEMPERATURE_FILE
@@ -40,7 +41,7 @@ def save_deduplicated(df: DataFrame, path: str) -> None:
     write_table(df, path)
 
 
-def apply_delivery(lines: DataFrame, table_dir: str, quarantine_dir: str, load_id: int) -> DataFrame:
+def apply_delivery(lines: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
     """Brings delivered temperature lines into the current-readings table at
     ``table_dir`` and returns a report of the station-months they touch.
 
@@ -48,10 +49,12 @@ def apply_delivery(lines: DataFrame, table_dir: str, quarantine_dir: str, load_i
     applied again changes no reading.
     """
     write_table(quarantine_malformed_lines(lines, [TEMPERATURE_FILE]), quarantine_dir)
-    # Reads the loads there are now, also when the report is worked out later.
-    current = current_readings(lines.sparkSession, table_dir)
-    compared = Q.compare_delivery(current, load_readings_lines(lines, TEMPERATURE_FILE))
-    upsert_current_readings(Q.delivery_changes(compared), table_dir, load_id)
+    delivered = load_readings_lines(lines, TEMPERATURE_FILE)
+    # Reads the files there are now, also when the report is worked out later.
+    stored = lines.sparkSession.read.parquet(table_dir)
+    current = latest_versions(Q.in_delivered_months(stored, delivered))
+    compared = Q.compare_delivery(current, delivered)
+    upsert_current_readings(Q.delivery_changes(compared), table_dir)
     return Q.delivery_report(current, compared)
 
 
@@ -59,20 +62,18 @@ def apply_temperature_delivery(spark: SparkSession, root: str) -> DataFrame:
     """Brings the delivered temperature lines into a table of the current readings
     and reports every station-month they touch, with its mean before and after."""
     folder = run_folder(spark, "temperature_delivery")
-    upsert_current_readings(temperature(spark, root), f"{folder}/current", 0)
-    return apply_delivery(raw_lines(spark, root), f"{folder}/current", f"{folder}/quarantine", 1)
+    upsert_current_readings(temperature(spark, root), f"{folder}/current")
+    return apply_delivery(raw_lines(spark, root), f"{folder}/current", f"{folder}/quarantine")
 
 
-def upsert_current(spark: SparkSession, root: str, table_dir: str, load_id: int) -> DataFrame:
+def upsert_current(spark: SparkSession, root: str, table_dir: str) -> DataFrame:
     """Upserts the temperature readings under ``root`` into the current-readings
     table at ``table_dir`` and returns the table as it stands afterwards.
 
     New keys are inserted and older versions replaced; an older version never
     wins, and loading the same input again leaves the table unchanged.
     """
-    from meteoflow.streaming.batches import current_readings, upsert_current_readings
-
-    upsert_current_readings(temperature(spark, root), table_dir, load_id)
+    upsert_current_readings(temperature(spark, root), table_dir)
     return current_readings(spark, table_dir)
 
 

@@ -119,8 +119,8 @@ def stream_merge_reading_corrections(spark: SparkSession, root: str) -> DataFram
 def compact_stream_results(spark: SparkSession, root: str) -> DataFrame:
     """Station-month means from a stream whose result table is compacted midway and at the end.
 
-    The readings land in two deliveries of several files. The stream stops after the
-    first, its batches are merged into a snapshot, and it goes on from there.
+    The readings land in two deliveries of several files. After each, the many small
+    batches are merged into a new folder, in which the stream then goes on.
     """
     out, ck = _folders(spark, "compact_stream_results")
     landing = f"{run_folder(spark, 'landing')}/temperature_readings"
@@ -129,7 +129,9 @@ def compact_stream_results(spark: SparkSession, root: str) -> DataFrame:
         part = readings.where(F.pmod(F.xxhash64("station", "date"), F.lit(2)) == delivery)
         part.repartition(3).write.mode("append").parquet(landing)
         SA.start_monthly_temperature(spark, landing, out, ck, max_files_per_trigger=1)
-        SA.compact_result(spark, out, "monthly_temperature")
+        compacted = f"{out}-{delivery}"
+        SA.compact_result(spark, out, compacted, "monthly_temperature")
+        out = compacted
     return SA.monthly_temperature_result(spark, out)
 
 

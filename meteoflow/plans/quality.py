@@ -48,6 +48,13 @@ def correction_report(t: DataFrame) -> DataFrame:
     )
 
 
+def in_delivered_months(readings: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The readings of station-months with a delivered reading: all that a delivery can change or report."""
+    month = F.trunc("date", "month")
+    touched = delivered.select("station", month.alias("_month")).distinct()
+    return readings.withColumn("_month", month).join(touched, ["station", "_month"], "left_semi").select(*readings.columns)
+
+
 def compare_delivery(current: DataFrame, delivered: DataFrame) -> DataFrame:
     """Each delivered reading beside the current one of the same station, date and time.
 

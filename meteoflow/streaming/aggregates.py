@@ -16,13 +16,14 @@ from meteoflow.functions.numeric import EXACT
 from meteoflow.operators.extremes import extreme_stations
 from meteoflow.operators.filters import above, in_years, with_value
 from meteoflow.operators.joins import region_members
-from meteoflow.sources.result_table import compact, latest_per_key, read_batches, write_batch
+from meteoflow.sources.appended import append_batch, latest_per_key
+from meteoflow.sources.sinks import write_table
 from meteoflow.streaming.common import file_stream, refuse_used_output, run_to_end, start
 
 
 def _sink(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_dir, batch_id)
+        append_batch(batch, out_dir, batch_id)
     return write
 
 
@@ -45,14 +46,17 @@ RESULT_KEYS = {
 }
 
 
-def compact_result(spark: SparkSession, out_dir: str, name: str) -> None:
-    """Merges the batches of stream ``name`` into one snapshot with the latest
-    row of every key. The stream may be running, stopped or restarted later."""
-    compact(spark, out_dir, lambda rows: latest_per_key(rows, RESULT_KEYS[name]))
+def _latest(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    return latest_per_key(spark.read.parquet(out_dir), RESULT_KEYS[name])
 
 
-def _latest(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, out_dir), RESULT_KEYS[name])
+def compact_result(spark: SparkSession, out_dir: str, new_dir: str, name: str) -> None:
+    """Writes the latest row of every key of stream ``name`` to the new folder ``new_dir``.
+
+    Run it while the stream is stopped, then start the stream again with its old checkpoint
+    and ``new_dir`` as output. ``out_dir`` stays as it is for those who still read it.
+    """
+    write_table(_latest(spark, out_dir, name), new_dir)
 
 
 def _year_month(df: DataFrame) -> DataFrame:
@@ -89,7 +93,7 @@ def start_warm_stations(spark: SparkSession, source_dir: str, out_dir: str, chec
 
 
 def warm_stations_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    pairs = read_batches(spark, out_dir).select("year", "month", "station").distinct()
+    pairs = spark.read.parquet(out_dir).select("year", "month", "station").distinct()
     counts = pairs.groupBy("year", "month").agg(F.count(F.lit(1)).alias("stations"))
     return counts.orderBy(F.col("stations").desc(), "year", "month")
 

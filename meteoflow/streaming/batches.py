@@ -1,4 +1,4 @@
-"""Streaming jobs that apply each micro-batch to tables with ``foreachBatch``."""
+"""Streaming jobs that load lines, keep readings current and close daily totals."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from meteoflow.functions.numeric import EXACT
 from meteoflow.operators.dedupe import READING_KEY, latest_versions
 from meteoflow.schemas import RAW_LINES, TEMPERATURE_FILE
 from meteoflow.sources.lines import classify_readings_lines, good_readings, malformed_lines
-from meteoflow.sources.result_table import compact, read_batches, write_batch
+from meteoflow.sources.appended import append_batch, read_copies, with_copy_number
+from meteoflow.sources.sinks import path_exists, write_table
 from meteoflow.streaming.common import file_stream, refuse_used_output, run_to_end, start
 
 
@@ -28,37 +29,28 @@ def _finish(query, available_now: bool):
 def start_load_lines(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                      source: str = TEMPERATURE_FILE, glob: str | None = None,
                      max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Appends good lines to ``out_dir/readings`` and malformed ones, with a
-    reason, to ``out_dir/quarantine``. Both are keyed by line_id; a replayed
-    batch overwrites its own folders, so no line is lost or written twice."""
+    """Appends the lines of ``source`` with their typed fields to ``out_dir``. Spark's
+    Parquet sink commits each micro-batch once, so no line is lost or written twice."""
     lines = file_stream(spark, source_dir, RAW_LINES, glob, max_files_per_trigger)
     classified = classify_readings_lines(lines.where(F.col("source") == F.lit(source)))
+    refuse_used_output(spark, out_dir, checkpoint_dir, "load_lines")
+    query = start(classified.writeStream.format("parquet").option("path", out_dir), checkpoint_dir, "load_lines", available_now)
+    return _finish(query, available_now)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            write_batch(good_readings(batch), _folder(out_dir, "readings"), batch_id)
-            write_batch(malformed_lines(batch), _folder(out_dir, "quarantine"), batch_id)
-        finally:
-            batch.unpersist()
 
-    refuse_used_output(spark, _folder(out_dir, "readings"), checkpoint_dir, "load_lines")
-    query = start(classified.writeStream.foreachBatch(apply), checkpoint_dir, "load_lines", available_now)
-    return _finish(query, available_now)
+def _classified_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    schema = classify_readings_lines(spark.createDataFrame([], RAW_LINES)).schema
+    return spark.read.schema(schema).parquet(out_dir)
 
 
 def loaded_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, _folder(out_dir, "readings")).drop("batch_id")
+    """The readings of the good lines."""
+    return good_readings(_classified_lines(spark, out_dir))
 
 
 def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, _folder(out_dir, "quarantine")).drop("batch_id")
-
-
-def compact_loaded_lines(spark: SparkSession, out_dir: str) -> None:
-    """Merges the many small batches of loaded and quarantined lines."""
-    for name in ("readings", "quarantine"):
-        compact(spark, _folder(out_dir, name))
+    """The malformed lines, each with the reason."""
+    return malformed_lines(_classified_lines(spark, out_dir))
 
 
 # ---- current readings as a continuous upsert ---------------------------
@@ -69,39 +61,37 @@ def start_merge_corrections(spark: SparkSession, source_dir: str, table_dir: str
     """Upserts arriving readings into the current-readings table.
 
     Each batch is reduced to its latest version per (station, date, time) and
-    stored as one batch folder; :func:`current_readings` picks the winning
-    version per key across folders with the same rule, so processing order,
-    replays and restarts cannot change the table's content.
+    appended; :func:`current_readings` picks the winning version of every key
+    with the same rule, so processing order, replays and restarts cannot
+    change the table's content.
     """
     stream = file_stream(spark, source_dir, glob=glob, max_files_per_trigger=max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_versions(batch, READING_KEY), table_dir, batch_id)
+        upsert_current_readings(batch, table_dir)
 
     query = start(stream.writeStream.foreachBatch(apply), checkpoint_dir, "merge_corrections", available_now)
     return _finish(query, available_now)
 
 
-def upsert_current_readings(updates: DataFrame, table_dir: str, load_id: int) -> None:
-    """Batch upsert of ``updates`` into the same current-readings table."""
-    write_batch(latest_versions(updates, READING_KEY), table_dir, load_id)
+def upsert_current_readings(updates: DataFrame, table_dir: str) -> None:
+    """Upserts ``updates`` into the current-readings table, from a batch job or a stream."""
+    latest_versions(updates, READING_KEY).write.mode("append").parquet(table_dir)
 
 
 def current_readings(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current-readings table: the latest version of every key, over every
-    load, also those that used a load id or batch id again."""
-    versions = read_batches(spark, table_dir, every=True).drop("batch_id")
-    return latest_versions(versions, READING_KEY)
+    """The current-readings table: the latest version of every key over all loads."""
+    return latest_versions(spark.read.parquet(table_dir), READING_KEY)
 
 
 def compact_current_readings(spark: SparkSession, table_dir: str, new_table_dir: str) -> None:
-    """Writes the merged current readings as batch 0 of a new table folder.
+    """Writes the merged current readings to a new table folder.
 
     Readers of the new folder see the same rows while reading one version
-    per key instead of every batch; later upserts and streams go to the new
-    folder under any batch id. Nothing in the old folder is changed or removed.
+    per key; later upserts and streams go there. Nothing in the old folder
+    is changed or removed.
     """
-    write_batch(current_readings(spark, table_dir), new_table_dir, 0)
+    write_table(current_readings(spark, table_dir), new_table_dir)
 
 
 # ---- daily precipitation that closes after a delay ---------------------
@@ -135,17 +125,17 @@ def start_daily_precip_on_time(spark: SparkSession, source_dir: str, out_dir: st
             late = late | (closes <= F.lit(previous))
         batch = batch.withColumn("_late", late).persist()
         try:
-            write_batch(batch.where("_late").drop("_late"), _folder(out_dir, "late"), batch_id)
+            append_batch(with_copy_number(batch.where("_late").drop("_late")), _folder(out_dir, "late"), batch_id)
             on_time = batch.where(~F.col("_late") & F.col("value").isNotNull())
             partial = on_time.groupBy("station", "date").agg(F.sum(F.col("value").cast(EXACT)).alias("total"))
-            write_batch(partial, _folder(out_dir, "partials"), batch_id)
+            append_batch(partial, _folder(out_dir, "partials"), batch_id)
             seen = batch.agg(F.max("loaded_at").alias("as_of")).first().as_of
             as_of = max([x for x in (seen, previous) if x is not None], default=None)
             progress = spark.createDataFrame([(as_of,)], "as_of timestamp_ntz")
-            write_batch(progress, _folder(out_dir, "progress"), batch_id)
+            append_batch(progress, _folder(out_dir, "progress"), batch_id)
             if as_of is not None:
                 closed = _totals(spark, out_dir, batch_id, previous, as_of, close_days)
-                write_batch(closed, _folder(out_dir, "closed"), batch_id)
+                append_batch(closed, _folder(out_dir, "closed"), batch_id)
         finally:
             batch.unpersist()
 
@@ -156,18 +146,16 @@ def start_daily_precip_on_time(spark: SparkSession, source_dir: str, out_dir: st
 
 def _previous_as_of(spark: SparkSession, out_dir: str, batch_id: int):
     path = _folder(out_dir, "progress")
-    try:
-        progress = read_batches(spark, path)
-    except FileNotFoundError:
+    if not path_exists(spark, path):
         return None
-    return progress.where(F.col("batch_id") < batch_id).agg(F.max("as_of").alias("m")).first().m
+    return spark.read.parquet(path).where(F.col("batch_id") < batch_id).agg(F.max("as_of").alias("m")).first().m
 
 
 def _totals(spark: SparkSession, out_dir: str, upto_batch: int, after, until, close_days: int) -> DataFrame:
     """Totals of the days closing in (after, until]; all days when both are None."""
     import datetime as dt
 
-    partials = read_batches(spark, _folder(out_dir, "partials"))
+    partials = spark.read.parquet(_folder(out_dir, "partials"))
     if upto_batch is not None:
         partials = partials.where(F.col("batch_id") <= upto_batch)
     # A day closes at midnight starting its date + close_days. As plain date
@@ -178,21 +166,21 @@ def _totals(spark: SparkSession, out_dir: str, upto_batch: int, after, until, cl
         partials = partials.where(F.col("date") <= F.lit((until - shift).date()))
     if after is not None:
         partials = partials.where(F.col("date") > F.lit((after - shift).date()))
-    return partials.groupBy("station", "date").agg(F.sum("total").cast("double").alias("total_precip"))
+    # A batch has one partial sum per station-day; one that was applied again counts once.
+    return partials.distinct().groupBy("station", "date").agg(F.sum("total").cast("double").alias("total_precip"))
 
 
-def compact_daily_precip(spark: SparkSession, out_dir: str) -> None:
-    """Merges the batches of the on-time totals: partial sums of a station-day
-    become one, other rows stay as they are."""
-    compact(spark, _folder(out_dir, "partials"), lambda rows: rows.groupBy("station", "date").agg(
-        F.sum("total").cast("decimal(28,6)").alias("total")))
-    for name in ("progress", "closed", "late"):
-        compact(spark, _folder(out_dir, name))
+def compact_daily_precip(spark: SparkSession, out_dir: str, new_dir: str) -> None:
+    """Writes the tables of the on-time totals to the new folder ``new_dir`` in few files.
+    The stream must be stopped meanwhile and then go on there, with its old checkpoint."""
+    for name in ("partials", "progress", "closed", "late"):
+        if path_exists(spark, _folder(out_dir, name)):
+            write_table(spark.read.parquet(_folder(out_dir, name)).distinct(), _folder(new_dir, name))
 
 
 def closed_daily_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every total emitted so far (each closed day once)."""
-    return read_batches(spark, _folder(out_dir, "closed")).drop("batch_id")
+    return spark.read.parquet(_folder(out_dir, "closed")).drop("batch_id").distinct()
 
 
 def daily_totals_at_end(spark: SparkSession, out_dir: str, delay_days: int = 3) -> DataFrame:
@@ -202,4 +190,5 @@ def daily_totals_at_end(spark: SparkSession, out_dir: str, delay_days: int = 3)
 
 
 def late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, _folder(out_dir, "late")).drop("batch_id")
+    """The late rows as they were delivered."""
+    return read_copies(spark, _folder(out_dir, "late"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from meteoflow.schemas import READINGS
-from meteoflow.sources.result_table import committed_attempts
 from meteoflow.sources.sinks import path_exists
 from meteoflow.sources.tables import resolve_table_path
 
@@ -46,8 +45,8 @@ def start(writer, checkpoint_dir: str, name: str, available_now: bool = True) ->
 
 def refuse_used_output(spark: SparkSession, out_dir: str, checkpoint_dir: str, name: str) -> None:
     """Fails when a stream without progress of its own meets an output folder
-    that already holds batches: its batch ids would begin anew and clash."""
-    if committed_attempts(spark, out_dir) and not path_exists(spark, f"{checkpoint_dir.rstrip('/')}/{name}/offsets"):
+    that is in use: its batch numbers would begin anew and clash."""
+    if path_exists(spark, out_dir) and not path_exists(spark, f"{checkpoint_dir.rstrip('/')}/{name}/offsets"):
         raise ValueError(f"{out_dir} holds batches of another stream; use its checkpoint folder or a new output folder")
 
 

@@ -324,8 +324,8 @@ def test_job_writers(spark, data_dir, scratch):
     out = LJ.save_loaded_lines(spark, root, "temperature-readings.csv", os.path.join(scratch, "g"),
                                os.path.join(scratch, "q"))
     assert spark.read.parquet(out["readings"]).count() == LJ.load_temperature_lines(spark, root).count()
-    first = QJ.upsert_current(spark, root, os.path.join(scratch, "cur"), 1).count()
-    again = QJ.upsert_current(spark, root, os.path.join(scratch, "cur"), 2)
+    first = QJ.upsert_current(spark, root, os.path.join(scratch, "cur")).count()
+    again = QJ.upsert_current(spark, root, os.path.join(scratch, "cur"))
     assert again.count() == first == QJ.merge_reading_corrections(spark, root).count()
 
 

@@ -12,13 +12,13 @@ from meteoflow.plans import climate, forecast, loading
 from meteoflow.streaming import aggregates, batches
 
 
-def test_second_load_under_a_used_id_is_merged(spark, readings, scratch):
+def test_every_load_is_merged(spark, readings, scratch):
     table = os.path.join(scratch, "t")
-    batches.upsert_current_readings(readings([("1", "2000-01-01", 1.0)]), table, load_id=5)
-    batches.upsert_current_readings(readings([("2", "2000-01-01", 2.0)]), table, load_id=5)
+    batches.upsert_current_readings(readings([("1", "2000-01-01", 1.0)]), table)
+    batches.upsert_current_readings(readings([("2", "2000-01-01", 2.0)]), table)
     compacted = os.path.join(scratch, "c")
     batches.compact_current_readings(spark, table, compacted)
-    batches.upsert_current_readings(readings([("3", "2000-01-01", 3.0)]), compacted, load_id=0)
+    batches.upsert_current_readings(readings([("3", "2000-01-01", 3.0)]), compacted)
     assert {(r.station, r.value) for r in batches.current_readings(spark, compacted).collect()} == {("1", 1.0), ("2", 2.0), ("3", 3.0)}
 
 

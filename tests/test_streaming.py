@@ -115,7 +115,7 @@ def test_merge_corrections_order_and_replay(spark, scratch, landing):
     want = canonical(latest_versions(_all(spark)).collect())
     assert canonical(SB.current_readings(spark, table).collect()) == want
     # Re-applying an old batch as a new load changes nothing.
-    SB.upsert_current_readings(spark.createDataFrame(_rows(FIRST), READINGS), table, 99)
+    SB.upsert_current_readings(spark.createDataFrame(_rows(FIRST), READINGS), table)
     assert canonical(SB.current_readings(spark, table).collect()) == want
     corrected = [r for r in SB.current_readings(spark, table).collect() if r.station == "200" and r.time == "12:00:00"]
     assert [r.value for r in corrected] == [26.0]
@@ -167,31 +167,42 @@ def test_load_lines_stream_restart(spark, scratch):
 
 def test_compaction_keeps_the_table(spark, scratch):
     table, compacted = os.path.join(scratch, "t"), os.path.join(scratch, "t2")
-    SB.upsert_current_readings(spark.createDataFrame(_rows(FIRST), READINGS), table, 1)
-    SB.upsert_current_readings(spark.createDataFrame(_rows(SECOND + THIRD), READINGS), table, 2)
+    SB.upsert_current_readings(spark.createDataFrame(_rows(FIRST), READINGS), table)
+    SB.upsert_current_readings(spark.createDataFrame(_rows(SECOND + THIRD), READINGS), table)
     SB.compact_current_readings(spark, table, compacted)
-    SB.upsert_current_readings(spark.createDataFrame(_rows(SECOND), READINGS), compacted, 3)
+    SB.upsert_current_readings(spark.createDataFrame(_rows(SECOND), READINGS), compacted)
     want = canonical(latest_versions(_all(spark)).collect())
     assert canonical(SB.current_readings(spark, table).collect()) == want
     assert canonical(SB.current_readings(spark, compacted).collect()) == want
-    from meteoflow.sources.result_table import read_batches
-
-    assert read_batches(spark, compacted).where("batch_id = 0").count() == len(want)
+    # The merged table holds one version per key, the later load adds its own.
+    assert spark.read.parquet(compacted).count() == len(want) + len(SECOND)
 
 
 def test_replayed_batch_is_read_once(spark, scratch):
-    from meteoflow.sources.result_table import read_batches, write_batch
+    from meteoflow.sources.appended import append_batch, latest_per_key, read_copies, with_copy_number
 
     rows = spark.createDataFrame(_rows(FIRST), READINGS)
     table = os.path.join(scratch, "r")
-    write_batch(rows, table, 0)
-    write_batch(rows, table, 0)
-    write_batch(rows.limit(1), table, 1)
-    # A crashed attempt leaves no _SUCCESS marker and is ignored.
-    os.makedirs(os.path.join(table, "batch_id=1", "attempt=0000000000000-crashed"))
-    got = read_batches(spark, table)
-    assert got.where("batch_id = 0").count() == len(FIRST)
-    assert got.where("batch_id = 1").count() == 1
+    append_batch(with_copy_number(rows), table, 0)
+    append_batch(with_copy_number(rows).limit(2), table, 0)  # cut short by a crash
+    append_batch(with_copy_number(rows.limit(1)), table, 1)
+    assert canonical(read_copies(spark, table).collect()) == canonical(rows.collect() + rows.limit(1).collect())
+    sums = os.path.join(scratch, "s")
+    for batch, total in ((0, 1), (1, 5), (1, 5), (2, 3)):
+        append_batch(spark.createDataFrame([("a", total)], "k string, total int"), sums, batch)
+    assert [tuple(r) for r in latest_per_key(spark.read.parquet(sums), ["k"]).collect()] == [("a", 3, 2)]
+
+
+def test_replayed_batch_leaves_daily_totals_alone(spark, scratch, landing):
+    out = os.path.join(scratch, "o")
+    SB.start_daily_precip_on_time(spark, os.path.join(landing, "*"), out, os.path.join(scratch, "c"), max_files_per_trigger=1)
+    reads = (SB.daily_totals_at_end, SB.closed_daily_totals, SB.late_rows)
+    before = [canonical(read(spark, out).collect()) for read in reads]
+    # What Spark does after a crash between the output and its own commit: all rows land again.
+    for name in ("partials", "closed", "late", "progress"):
+        again = spark.createDataFrame(spark.read.parquet(f"{out}/{name}").collect(), spark.read.parquet(f"{out}/{name}").schema)
+        again.write.mode("append").parquet(f"{out}/{name}")
+    assert [canonical(read(spark, out).collect()) for read in reads] == before
 
 
 def test_registered_stream_reads_a_table_folder(spark, scratch, data_dir):
@@ -206,38 +217,29 @@ def test_registered_stream_reads_a_table_folder(spark, scratch, data_dir):
     assert got == canonical(CJ.warm_readings(spark, f"{data_dir}/sf0.001").collect())
 
 
-def test_snapshot_changes_no_row_and_the_stream_goes_on(spark, scratch):
-    from meteoflow.sources.result_table import committed_attempts, newest_snapshot
-
+def test_compaction_changes_no_row_and_the_stream_goes_on(spark, scratch):
     src, out, ck = (os.path.join(scratch, name) for name in ("landing", "out", "ck"))
-    seen = []
     for name, rows in (("a", FIRST), ("b", SECOND), ("c", THIRD)):
         _land(spark, src, name, _rows(rows))
         SA.start_monthly_temperature(spark, f"{src}/*", out, ck)
         before = canonical(SA.monthly_temperature_result(spark, out).collect())
-        SA.compact_result(spark, out, "monthly_temperature")
-        snapshot = newest_snapshot(spark, out)
-        assert committed_attempts(spark, out, after=snapshot[1]) == []
-        assert canonical(SA.monthly_temperature_result(spark, out).collect()) == before
-        SA.compact_result(spark, out, "monthly_temperature")
-        assert newest_snapshot(spark, out) == snapshot
-        seen.append(snapshot[1])
-    assert seen == sorted(set(seen))
-    # A snapshot cut short has no _SUCCESS marker and is ignored.
-    os.makedirs(os.path.join(out, "snapshot=99", "attempt=0000000000000-crashed"))
-    assert newest_snapshot(spark, out) == snapshot
-    from meteoflow.plans.climate import monthly_temperature
-
-    assert before == canonical(monthly_temperature(_all(spark)).collect())
-
-
-def test_daily_totals_and_lines_after_compaction(spark, scratch):
+        for again in ("1", "2"):
+            SA.compact_result(spark, out, out + again, "monthly_temperature")
+            assert canonical(SA.monthly_temperature_result(spark, out).collect()) == before
+            out += again
+            assert canonical(SA.monthly_temperature_result(spark, out).collect()) == before
+            assert spark.read.parquet(out).count() == len(before)
+    assert before == canonical(climate.monthly_temperature(_all(spark)).collect())
+
+
+def test_daily_totals_after_compaction(spark, scratch):
     src, out, ck = (os.path.join(scratch, name) for name in ("landing", "out", "ck"))
     plain = os.path.join(scratch, "plain")
     for name, rows in (("a", FIRST), ("b", SECOND), ("c", THIRD)):
         _land(spark, src, name, _rows(rows))
         SB.start_daily_precip_on_time(spark, f"{src}/*", out, ck)
-        SB.compact_daily_precip(spark, out)
+        SB.compact_daily_precip(spark, out, out + name)
+        out += name
         SB.start_daily_precip_on_time(spark, f"{src}/*", plain, plain + "-ck")
     for read in (SB.daily_totals_at_end, SB.closed_daily_totals, SB.late_rows):
         assert canonical(read(spark, out).collect()) == canonical(read(spark, plain).collect())

@@ -109,14 +109,14 @@ def test_model_predicts_from_its_saved_table(spark, readings, station_table, scr
 
 def test_delivery_is_applied_once(spark, readings, scratch):
     table = os.path.join(scratch, "current")
-    upsert_current_readings(readings([("1", "2000-01-01", 1.0), ("1", "2000-01-02", 2.0), ("2", "2000-01-01", 7.0)]), table, 0)
+    upsert_current_readings(readings([("1", "2000-01-01", 1.0), ("1", "2000-01-02", 2.0), ("2", "2000-01-01", 7.0)]), table)
     text = ["1;2000-01-01;12:00:00;3.0;G", "1;2000-01-01;12:00:00;5.0;G\r", "1;2000-01-02;12:00:00;2.0;G", "1;2000-01-03;12:00:00;9.0;G", "1;oops"]
     lines = spark.createDataFrame([(i, TEMPERATURE_FILE, x) for i, x in enumerate(text)], "line_id long, source string, line string")
-    first = JQ.apply_delivery(lines, table, os.path.join(scratch, "bad1"), 1)
+    first = JQ.apply_delivery(lines, table, os.path.join(scratch, "bad1"))
     assert rows(first) == [("1", 2000, 1, 1, 1, 1, 1.5, pytest.approx(16 / 3))]
     after = sorted(rows(current_readings(spark, table)))
     assert [r[3] for r in after] == [5.0, 2.0, 9.0, 7.0]
-    again = JQ.apply_delivery(lines, table, os.path.join(scratch, "bad2"), 2)
+    again = JQ.apply_delivery(lines, table, os.path.join(scratch, "bad2"))
     assert [r[3:6] for r in rows(again)] == [(0, 0, 3)]
     assert sorted(rows(current_readings(spark, table))) == after
     assert spark.read.parquet(os.path.join(scratch, "bad1")).count() == 1
