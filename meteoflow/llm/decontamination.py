@@ -3,14 +3,17 @@
 The patterns are all runs of ten words of the benchmark items. A table says
 for each pair of words how far the search may move on when it meets
 the pair; only pairs that end a pattern lead to a bucket of patterns, which
-are then compared word by word. Most of a clean text is skipped.
+are then compared word by word. Most of a clean text is skipped. All tables are
+flat arrays of numbers, some 30 bytes for each word of the benchmark.
 """
 
 from __future__ import annotations
 
 import struct
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,46 +33,86 @@ def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_WORD_BYTES).split()
 
 
+class _Runs:
+    """Patterns of ``n`` words each: places in ``words``, the numbered words of all items.
+
+    ``shifts`` holds for every hashed pair of words the least distance from the pair to the end
+    of a pattern with it; pairs that share an entry only shorten a move. ``heads`` and ``nexts``
+    chain the different patterns of a bucket.
+    """
+
+    def __init__(self, n: int, words: array, spans: list[tuple[int, int, int]]):
+        self.n, self.words = n, words
+        size = 1 << sum(end - start for _, start, end in spans).bit_length() + 1
+        self.mask = size - 1
+        self.shifts = bytearray([max(1, n - 1)]) * (4 * size)
+        self.heads, self.nexts = array("i", [-1]) * size, array("i")
+        self.starts, self.owners = array("i"), array("i")
+        self.shared: dict[int, set[int]] = {}
+        for item, start, end in spans:
+            for last in range(start + min(2, n) - 1, end):
+                at = self.pair(words, last)
+                self.shifts[at] = min(self.shifts[at], max(0, start + n - 1 - last))
+            for first in range(start, end - n + 1):
+                self._add(first, item)
+
+    def pair(self, words: array, last: int) -> int:
+        before = words[last - 1] if self.n > 1 else 0
+        return (before * 1000003 + words[last]) & (4 * self.mask + 3)
+
+    def _add(self, first: int, item: int) -> None:
+        run = self.words[first:first + self.n]
+        known = self.place(run)
+        if known < 0:
+            bucket = hash(tuple(run)) & self.mask
+            self.nexts.append(self.heads[bucket])
+            self.heads[bucket] = len(self.starts)
+            self.starts.append(first)
+            self.owners.append(item)
+        elif self.owners[known] != item:
+            self.shared.setdefault(known, set()).add(item)
+
+    def place(self, run: array) -> int:
+        """Number of the pattern that equals ``run``, or -1."""
+        at = self.heads[hash(tuple(run)) & self.mask]
+        while at >= 0 and self.words[self.starts[at]:self.starts[at] + self.n] != run:
+            at = self.nexts[at]
+        return at
+
+
 class PassageSearch:
     """Finds runs of ``window`` words of ``items``, (id, text) pairs; an item of fewer words is one run."""
 
     def __init__(self, items: list[tuple[str | None, bytes]], window: int = WINDOW_WORDS):
-        self.by_length: dict[int, tuple[dict, dict]] = {}
-        for item, text in items:
-            words = words_of(text)
-            n = min(window, len(words))
-            if not n:
-                continue
-            shifts, buckets = self.by_length.setdefault(n, ({}, defaultdict(lambda: defaultdict(set))))
-            block = min(2, n)
-            for at in range(len(words) - n + 1):
-                run = tuple(words[at:at + n])
-                for end in range(block, n + 1):
-                    pair = run[end - block:end]
-                    shifts[pair] = min(shifts.get(pair, n), n - end)
-                buckets[run[n - block:]][run].add(item)
-        self.by_length = {n: (s, {k: dict(v) for k, v in b.items()}) for n, (s, b) in self.by_length.items()}
+        self.ids = [item for item, _ in items]
+        self.numbers: dict[bytes, int] = {}
+        words, spans = array("i"), defaultdict(list)
+        for item, (_, text) in enumerate(items):
+            start = len(words)
+            words.extend(self.numbers.setdefault(word, len(self.numbers) + 1) for word in words_of(text))
+            if len(words) > start:
+                spans[min(window, len(words) - start)].append((item, start, len(words)))
+        self.runs = [_Runs(n, words, of_length) for n, of_length in spans.items()]
 
     def find(self, words: list[bytes]) -> Iterator[tuple[int, int, set]]:
         """(first word, one past the last, items) of every occurrence."""
-        for n, (shifts, buckets) in self.by_length.items():
-            block, end, total = min(2, n), n, len(words)
-            farthest = n - block + 1
-            while end <= total:
-                pair = tuple(words[end - block:end])
-                shift = shifts.get(pair, farthest)
+        text = array("i", map(self.numbers.get, words, repeat(0)))
+        for runs in self.runs:
+            n, last = runs.n, runs.n - 1
+            while last < len(text):
+                shift = runs.shifts[runs.pair(text, last)]
                 if not shift:
-                    items = buckets[pair].get(tuple(words[end - n:end]))
-                    if items:
-                        yield end - n, end, items
+                    known = runs.place(text[last - n + 1:last + 1])
+                    if known >= 0:
+                        yield last - n + 1, last + 1, {self.ids[i] for i in (runs.owners[known], *runs.shared.get(known, ()))}
                     shift = 1
-                end += shift
+                last += shift
 
 
 def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
-    """The benchmark in parts of about ``part_bytes``."""
+    """The benchmark in parts of about ``part_bytes``; repeated rows count once."""
     items = benchmark.where("text is not null").select(
-        F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("binary").alias("text"))
+        F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("binary").alias("text")).distinct()
     total = items.agg(F.sum(F.length("text") + 16)).first()[0] or 0
     n = -(-total // part_bytes) or 1
     for part in range(n):

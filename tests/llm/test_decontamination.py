@@ -1,7 +1,9 @@
 """Benchmark passages against a search at every place. All texts are made up for the tests."""
 
+import pickle
 import random
 import re
+import tracemalloc
 
 import pytest
 
@@ -52,3 +54,31 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id bigint, text string")
     assert decontamination.without_benchmark_passages(docs, none).count() == 1
     assert decontamination.benchmark_hits(docs.limit(0), none).count() == 0
+
+
+def test_search_tables_stay_small():
+    rng = random.Random(1)
+    items = [(str(i), " ".join(f"w{int(rng.paretovariate(0.5)) % 50000}" for _ in range(500)).encode()) for i in range(400)]
+    size = sum(len(text) for _, text in items)
+    tracemalloc.start()
+    search = decontamination.PassageSearch(items)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # An 8 MB part thus takes at most 200 MB, where one Python object per pattern took 1.8 GB.
+    assert peak < 25 * size and len(pickle.dumps(search)) < 15 * size
+    assert {i for *_, found in search.find(items[7][1].split()) for i in found} >= {"7"}
+
+
+def test_registered_columns_equal_plain_search(spark, data_dir):
+    import hashlib
+
+    rows = decontamination.document_contamination(spark, f"{data_dir}/sf0.001").collect()
+    items = [tuple(r) for r in spark.read.parquet(f"{data_dir}/sf0.001/benchmark.parquet").select("item_id", "text").collect()]
+    docs = {r.doc_id: r.text for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").collect()}
+    assert len(rows) == len(docs)
+    hits = [r for r in rows if r.contaminated]
+    assert hits and all(r.n_hit == 0 and r.n_items == 0 for r in rows if not r.contaminated)
+    for r in hits[:20] + rows[:20]:
+        n, hit, found = plain_hits(docs[r.doc_id], items)
+        assert (r.n_words, r.n_hit, r.n_items) == (n, hit, len(found))
+        assert r.items_sha256 == hashlib.sha256(",".join(found).encode()).hexdigest()
