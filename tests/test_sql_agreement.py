@@ -2,7 +2,7 @@
 
 import pytest
 
-from meteoflow.jobs import climate, forecast, loading, precipitation, quality, rain, series, stations, streaming
+from meteoflow.jobs import climate, forecast, loading, network, precipitation, quality, rain, series, stations, streaming
 from tests.sql_agreement import duck, same_rows
 
 CASES = {
@@ -84,6 +84,8 @@ CASES = {
     "suspect_readings": (series.suspect_readings, series.SUSPECT_READINGS_SQL),
     "rain_events": (rain.rain_events, rain.RAIN_EVENTS_SQL),
     "monthly_snowfall": (rain.monthly_snowfall, rain.MONTHLY_SNOWFALL_SQL),
+    "temperature_records": (network.temperature_records, network.TEMPERATURE_RECORDS_SQL),
+    "network_temperature_index": (network.network_temperature_index, network.NETWORK_TEMPERATURE_INDEX_SQL),
     "climate_summary": (stations.climate_summary, stations.CLIMATE_SUMMARY_SQL),
     "stream_silent_stations": (streaming.stream_silent_stations, streaming.STREAM_SILENT_STATIONS_SQL),
     "stream_rain_cooling": (streaming.stream_rain_cooling, streaming.STREAM_RAIN_COOLING_SQL),
