@@ -27,8 +27,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from meteoflow.llm.tables import read
 
-#: Chunks of text and words whose ids a worker remembers.
-KNOWN_CHUNKS, KNOWN_WORDS = 200_000, 350_000
+#: Chunks of text and words whose ids a worker remembers, at most twice as many: when that many
+#: are new, those not used since the last time are forgotten.
+KNOWN_CHUNKS, KNOWN_WORDS = 120_000, 230_000
 #: Tokens decoded at once.
 DECODED_AT_ONCE = 1 << 24
 _BYTES = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -62,6 +63,7 @@ class BytePairs(dict):
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.rules = Tokenizer.from_file(path)
         self.letters, self.words = _ByteLetters(), {}
+        self.older_words, self.older_chunks = {}, {}
         # Where the rules only lower the case of Latin-1 characters and cut by a pattern, most chunks need no call of them.
         latin = "".join(c for c in map(chr, range(256)) if c.isprintable() and c != " ")
         first = settings["pre_tokenizer"].get("pretokenizers", [{}])[0]
@@ -106,10 +108,13 @@ class BytePairs(dict):
     def _word(self, word: str) -> bytes:
         ids = self.words.get(word)
         if ids is None:
+            ids = self.older_words.get(word)
+            if ids is None:
+                found = self.merged(word)
+                ids = pack(f"<{len(found)}I", *found)
             if len(self.words) >= KNOWN_WORDS:
-                self.words.clear()
-            found = self.merged(word)
-            ids = self.words[word] = pack(f"<{len(found)}I", *found)
+                self.older_words, self.words = self.words, {}
+            self.words[word] = ids
         return ids
 
     def _words(self, text: str) -> list[str]:
@@ -122,16 +127,23 @@ class BytePairs(dict):
         return [word for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(normal)]
 
     def __missing__(self, chunk: bytes) -> bytes:
-        text, ids = chunk.decode(), []
+        found = self.older_chunks.get(chunk)
+        if found is None:
+            found = self._ids(chunk.decode())
+        if len(self) >= KNOWN_CHUNKS:
+            self.older_chunks = dict(self)
+            self.clear()
+        self[chunk] = found
+        return found
+
+    def _ids(self, text: str) -> bytes:
+        ids = []
         for part in self.special_pattern.split(text) if self.special and self.special_pattern.search(text) else [text]:
             if part in self.special:
                 ids.append(pack("<I", self.special[part]))
             elif part:
                 ids += map(self._word, self._words(part))
-        if len(self) >= KNOWN_CHUNKS:
-            self.clear()
-        found = self[chunk] = b"".join(ids)
-        return found
+        return b"".join(ids)
 
     def of(self, text: bytes | None) -> bytes:
         return b"".join([self[chunk] for chunk in (text or b"").split()])
