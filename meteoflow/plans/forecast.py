@@ -11,15 +11,15 @@ history is reduced before any place is looked at:
 1. readings before D are aggregated per (station, reading hour) into
    n = count, sv = sum of values, yn = sum of ky and ysv = sum of ky * value
    (one pass, map-side combined; the busiest station collapses to at most
-   24 rows per target date). With many target dates at once the readings
-   first become running totals per (station, hour, day of the 365-day
-   cycle), and each date takes the last total before it (see
-   :func:`history_pairs`);
+   24 rows per target date);
 2. the 24 reading hours are folded into the target hours that are asked for,
    weighted with kh;
 3. places meet the stations of their date, kd is computed once for each
    (place, station) and the sums are added up over the stations.
 
+A queue of requests has too many dates for such a table of each; see
+:mod:`meteoflow.plans.queue`.
+
 sum kernel:     sum[(kd + ky + kh) v] / sum[kd + ky + kh]
 product kernel: sum[kd ky kh v] / sum[kd ky kh]  (null when the weight is 0)
 """
@@ -36,6 +36,7 @@ from meteoflow.functions.geo import haversine_km
 from meteoflow.functions.kernels import day_gap, gaussian, hour_gap
 from meteoflow.operators.filters import before, with_value
 from meteoflow.operators.joins import placed_stations
+from meteoflow.plans.queue import forecast_queue
 
 # Default model: the place, the day and the target hours of the standard
 # forecast, and its bandwidths (200 km, 12 days, 2 hours).
@@ -317,12 +318,12 @@ def batch_forecast(t: DataFrame, stations: DataFrame, requests: DataFrame,
     coordinates, no valid hour or no history gives no rows.
     """
     places = valid_requests(requests)
-    dates = places.select("D").distinct()
-    summary = history_summary(t, stations, dates, bandwidths[1])
-    out = forecast_places(summary, places, bandwidths)
-    return out.select(
-        F.col("place_id").alias("request_id"), F.col("hour").cast("int"), "temp_sum", "temp_product"
-    )
+    asked = places.select("place_id", "plat", "plon", _epoch_day(F.col("D")).alias("day"), F.explode("hours").alias("hour"))
+    earlier = with_value(t).where(F.col("date") < places.agg(F.max("D")).scalar())
+    readings = earlier.join(placed_stations(stations), "station").select(
+        "lat", "lon", hour_of("time").alias("h"), _epoch_day(F.col("date")).alias("day"), "value").where("h is not null")
+    return forecast_queue(readings, asked, bandwidths).select(
+        F.col("place_id").alias("request_id"), F.col("hour").cast("int"), "temp_sum", "temp_product")
 
 
 def valid_requests(requests: DataFrame) -> DataFrame:
