@@ -107,42 +107,54 @@ def day_vectors(t: DataFrame, fewest: int = 3) -> DataFrame:
     return days.where((F.col("n") >= fewest) & (F.col("size") > 0)).select("date", scaled.alias("values"))
 
 
+#: Stations whose anomalies are multiplied at once.
+STATIONS_AT_ONCE = 256
+
+
 def similar_days(t: DataFrame, most: int = 10, block_days: int = 4000) -> DataFrame:
     """For every day the ``most`` days of other years whose anomalies point the same way.
 
     Days are compared exactly, in blocks of ``block_days`` successive days. The calendar bounds the number of
-    blocks, so more stations make longer vectors but no more comparisons. Each pair of blocks
-    is one matrix product in one task, of which only the best of every day go on.
+    blocks. Each pair of blocks is a sum of matrix products in one task, one for every few
+    stations, so more stations take more steps but no more memory. Only the best of every day go on.
     """
-    block = F.floor(F.unix_date("date") / block_days)
-    ends = t.agg(F.min(block).alias("a"), F.max(block).alias("b")).first()
-    days = day_vectors(t).withColumn("block", block)
-    other = F.explode(F.sequence(F.lit(ends.a or 0), F.lit(ends.b or 0)))
-    pairs = days.withColumn("other", other).select(
-        F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"), "block", "date",
-        F.col("values.station").alias("stations"), F.col("values.a").alias("a"))
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        dates = rows["date"].to_numpy()
-        years = np.array([d.year for d in dates])
-        _, columns = np.unique(np.concatenate(list(rows["stations"])), return_inverse=True)
-        matrix = np.zeros((len(rows), columns.max() + 1))
-        matrix[np.repeat(np.arange(len(rows)), rows["a"].map(len)), columns] = np.concatenate(list(rows["a"]))
-        low = (rows["block"] == rows["p"]).to_numpy()
-        sides = [(low, low)] if low.all() else [(low, ~low), (~low, low)]
-        found = []
-        for mine, theirs in sides:
-            if not mine.any() or not theirs.any():
-                continue
-            likeness = matrix[mine] @ matrix[theirs].T
-            likeness[years[mine][:, None] == years[theirs][None, :]] = 0
-            top = np.argsort(-likeness, axis=1)[:, :most] if likeness.shape[1] <= most else np.argpartition(-likeness, most, axis=1)[:, :most]
-            found.append(pd.DataFrame({
-                "date": np.repeat(dates[mine], top.shape[1]), "similar_date": dates[theirs][top].ravel(),
-                "likeness": np.take_along_axis(likeness, top, axis=1).ravel()}))
-        kept = pd.concat(found) if found else pd.DataFrame({"date": [], "similar_date": [], "likeness": []}, dtype=object)
-        return kept[kept["likeness"] > 0]
-
-    best = pairs.groupBy("p", "q").applyInPandas(compare, "date date, similar_date date, likeness double")
+    seen = t.agg(F.approx_count_distinct("station").alias("stations"), F.min(F.unix_date("date")).alias("first"), F.max(F.unix_date("date")).alias("last")).first()
+    start, block_days = seen.first or 0, min(block_days, (seen.last or 0) - (seen.first or 0) + 1)
+    day = F.unix_date("date") - start
+    entries = day_vectors(t).select((day / block_days).cast("int").alias("block"), (day % block_days).alias("day"), F.explode("values").alias("v")).select(
+        "block", F.pmod("v.station", F.lit(seen.stations // STATIONS_AT_ONCE + 1)).alias("slice"), F.struct("day", "v.station", "v.a").alias("entry"))
+    blocks = entries.groupBy("block", "slice").agg(F.collect_list("entry").alias("e")).select(
+        "block", "slice", *(F.col(f"e.{c}").alias(c) for c in ("day", "station", "a")))
+    low, high = (blocks.select("slice", *(F.col(c).alias(f"{c}_{side}") for c in ("block", "day", "station", "a"))) for side in "pq")
+    pairs = low.join(high, "slice").where("block_p <= block_q").repartition("block_p", "block_q").sortWithinPartitions("block_p", "block_q")
+
+    def best_of(p: int, q: int, likeness: np.ndarray) -> Iterator[pd.DataFrame]:
+        for mine, theirs, table in [(p, q, likeness)] + [(q, p, likeness.T)] * (p != q):
+            dates, others = (np.datetime64(start + b * block_days, "D") + np.arange(block_days) for b in (mine, theirs))
+            for first in range(0, block_days, 500):
+                rows, own = table[first:first + 500], dates[first:first + 500]
+                rows = np.where(own.astype("datetime64[Y]")[:, None] == others.astype("datetime64[Y]"), 0, rows)
+                top = np.argpartition(-rows, min(most, block_days) - 1, axis=1)[:, :most]
+                found = pd.DataFrame({"date": np.repeat(own, top.shape[1]), "similar_date": others[top].ravel(),
+                                      "likeness": np.take_along_axis(rows, top, axis=1).ravel()})
+                yield found[found["likeness"] > 0]
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pair, likeness = None, None
+        for batch in batches:
+            for row in batch.itertuples():
+                if pair != (row.block_p, row.block_q):
+                    if pair:
+                        yield from best_of(*pair, likeness)
+                    pair, likeness = (row.block_p, row.block_q), np.zeros((block_days, block_days))
+                _, column = np.unique(np.concatenate([row.station_p, row.station_q]), return_inverse=True)
+                sides = np.zeros((2, block_days, column.max() + 1))
+                sides[0, row.day_p, column[:len(row.day_p)]] = row.a_p
+                sides[1, row.day_q, column[len(row.day_p):]] = row.a_q
+                likeness += sides[0] @ sides[1].T
+        if pair:
+            yield from best_of(*pair, likeness)
+
+    best = pairs.mapInPandas(compare, "date date, similar_date date, likeness double")
     place = F.row_number().over(Window.partitionBy("date").orderBy(F.desc("likeness"), "similar_date"))
     return best.withColumn("place", place).where(F.col("place") <= most).drop("place")
