@@ -9,6 +9,14 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_places_are_compared_a_few_at_a_time(monkeypatch, readings, station_table):
+    monkeypatch.setattr(neighbours, "PLACES_AT_ONCE", 2)
+    t = readings([(s, "2000-01-01", v) for s, v in zip("ABCDE", (0.0, 0.0, 0.0, 0.0, 50.0))])
+    where = station_table([(s, 60.0 + i / 10, 15.0) for i, s in enumerate("ABCDE")])
+    found = {r.station: (r.expected, r.neighbours) for r in neighbours.suspect_readings(t, where).collect()}
+    assert found == {"E": (0.0, 4)} | {s: (12.5, 4) for s in "ABCD"}
+
+
 def test_similar_days_in_slices_of_stations(monkeypatch, readings):
     rows = [(s, f"{y}-01-0{d}", float(y % 7 * d + i * d)) for y in (2000, 2001, 2002) for d in (1, 2) for i, s in enumerate("ABCD")]
     found = lambda: {(r.date, r.similar_date): round(r.likeness, 9) for r in network.similar_days(readings(rows)).collect()}
