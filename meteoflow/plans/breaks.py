@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meteoflow.operators.filters import in_years
 from meteoflow.operators import aggregates as A
-from meteoflow.plans.neighbours import station_neighbours
+from meteoflow.plans.neighbours import with_neighbours
 from meteoflow.plans.series import monthly_anomalies
 
 
@@ -45,11 +45,8 @@ def station_series_breaks(t: DataFrame, stations: DataFrame, first: int = 1960,
     month of the range, which bounds what a task cuts at once.
     """
     anomalies = monthly_anomalies(A.station_monthly_mean(in_years(t, first, last)))
-    others = station_neighbours(stations, km).where("station != target")
-    # Each anomaly goes to the stations around it; a month of the target then meets their mean.
-    around = anomalies.join(others, "station").groupBy(F.col("target").alias("station"), "year", "month").agg(F.avg("anomaly").alias("expected"))
-    series = anomalies.join(around, ["station", "year", "month"]).select(
-        "station", F.make_date("year", "month", F.lit(1)).alias("month"), (F.col("anomaly") - F.col("expected")).alias("d"))
+    met = with_neighbours(anomalies.withColumnRenamed("anomaly", "value"), stations, km, ["year", "month"], "month")
+    series = met.select("station", F.make_date("year", "month", F.lit(1)).alias("month"), (F.col("value") - F.col("expected")).alias("d"))
 
     def cut(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("month")
