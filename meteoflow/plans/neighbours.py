@@ -67,24 +67,3 @@ def suspect_readings(t: DataFrame, stations: DataFrame, threshold: float = 10.0,
     met = with_neighbours(hourly, stations, km, ["date"], "hour")
     return met.withColumn("difference", F.round(F.col("value") - F.col("expected"), 6)).where(
         F.abs("difference") > threshold).select("station", "date", "hour", "value", "expected", "difference", "neighbours")
-
-
-def station_neighbours(stations: DataFrame, km: float) -> DataFrame:
-    """(station, target): every placed station with the stations at most ``km`` away, itself included.
-
-    Stations are put into cubes of ``km`` length around the Earth's centre.
-    Those in reach are in the same cube or one that touches it, so no station
-    is compared with the whole network, near the poles neither.
-    """
-    lat, lon = F.radians("lat"), F.radians("lon")
-    axes = [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
-    cubes = placed_stations(stations).withColumns(
-        {name: F.floor(axis * (EARTH_RADIUS_KM / km)) for name, axis in zip("xyz", axes)})
-    near = cubes.select("station", "lat", "lon", *(
-        F.explode(F.sequence(F.col(c) - 1, F.col(c) + 1)).alias(c) if c == "x" else c for c in "xyz"))
-    for c in "yz":
-        near = near.withColumn(c, F.explode(F.sequence(F.col(c) - 1, F.col(c) + 1)))
-    targets = cubes.select(F.col("station").alias("target"), F.col("lat").alias("tlat"), F.col("lon").alias("tlon"), *"xyz")
-    distance = haversine_km(F.col("tlat"), F.col("tlon"), F.col("lat"), F.col("lon"))
-    return near.join(targets, ["x", "y", "z"]).where((distance <= km) | (F.col("station") == F.col("target"))).select(
-        "station", "target")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from meteoflow.operators import aggregates as A
 from meteoflow.operators.components import connected_components
 from meteoflow.operators.filters import finite
 from meteoflow.operators.joins import placed_stations
-from meteoflow.plans.neighbours import station_neighbours
+from meteoflow.plans.neighbours import near_places
 
 
 def _at_moments(readings: DataFrame) -> DataFrame:
@@ -68,14 +70,26 @@ def heavy_rain_storms(p: DataFrame, stations: DataFrame, heavy: float = 10.0, km
     """Storms: station-days with at least ``heavy`` mm, joined where stations are at most
     ``km`` apart and dates at most a day, directly or through others.
 
-    A wet day meets only those of neighbouring stations on three dates. Days are named by date
+    Each date's wet days are joined with each other and with those of the next date in one task, which names
+    one wet day of every group instead of all pairs. Days are named by date
     and station, so the smallest name in a storm is its first date and first station.
     """
     daily = A.station_daily_total(p).withColumn("total", F.round("total_precip", 6)).where(F.col("total") >= heavy)
     wet = daily.join(placed_stations(stations), "station").withColumn("day", F.concat_ws("/", "date", "station"))
-    around = F.explode(F.array(*(F.date_add("date", n) for n in (-1, 0, 1)))).alias("date")
-    near = wet.select("day", "station", around).join(station_neighbours(stations, km), "station").select(F.col("day").alias("a"), F.col("target").alias("station"), "date")
-    links = near.join(wet.select("station", "date", F.col("day").alias("b")), ["station", "date"]).where("a < b").select("a", "b")
+
+    def join(days: pd.DataFrame) -> pd.DataFrame:
+        days = days.sort_values("lat")
+        group, known = np.arange(len(days)), None
+        while not np.array_equal(group, known):
+            known, group = group, group.copy()
+            for mine, others, near in near_places(days["lat"].to_numpy(), days["lon"].to_numpy(), km):
+                group[mine] = np.where(near, known[others], len(days)).min(axis=1)
+            group = group[group]
+        names = days["day"].to_numpy()
+        return pd.DataFrame({"a": names, "b": names[group]})[group != np.arange(len(days))]
+
+    two_dates = wet.select("day", "lat", "lon", F.explode(F.array("date", F.date_sub("date", 1))).alias("first"))
+    links = two_dates.groupBy("first").applyInPandas(join, "a string, b string")
     storm = F.coalesce("root", "day")
     return wet.join(connected_components(links).withColumnRenamed("node", "day"), "day", "left").groupBy(storm.alias("storm")).agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count_distinct("station").alias("stations"),

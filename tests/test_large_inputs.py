@@ -17,6 +17,14 @@ def test_places_are_compared_a_few_at_a_time(monkeypatch, readings, station_tabl
     assert found == {"E": (0.0, 4)} | {s: (12.5, 4) for s in "ABCD"}
 
 
+def test_storm_needs_no_link_for_every_pair(monkeypatch, readings, station_table):
+    links, join = [], rain.connected_components
+    monkeypatch.setattr(rain, "connected_components", lambda pairs: links.append(pairs.count()) or join(pairs))
+    p = readings([(f"S{i}", "2001-01-01", 20.0) for i in range(8)])
+    [storm] = rain.heavy_rain_storms(p, station_table([(f"S{i}", 60.0, 15.0) for i in range(8)])).collect()
+    assert storm.station_days == 8 and links[0] <= 16
+
+
 def test_similar_days_in_slices_of_stations(monkeypatch, readings):
     rows = [(s, f"{y}-01-0{d}", float(y % 7 * d + i * d)) for y in (2000, 2001, 2002) for d in (1, 2) for i, s in enumerate("ABCD")]
     found = lambda: {(r.date, r.similar_date): round(r.likeness, 9) for r in network.similar_days(readings(rows)).collect()}
