@@ -19,6 +19,8 @@ from meteoflow.streaming.alerts import ALERTS, COOLING, alert_silent_stations, r
 from meteoflow.streaming.common import file_stream, landing_place
 from meteoflow.streaming.feed import delivery_times, end_of_feed, feed_in_order
 
+READINGS_PER_FILE = 2_000_000
+
 
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
     base = run_folder(spark, name)
@@ -120,15 +122,17 @@ def compact_stream_results(spark: SparkSession, root: str) -> DataFrame:
     """Station-month means from a stream whose result table is compacted midway and at the end.
 
     The readings land in two deliveries of several files. After each, the many small
-    batches are merged into a new folder, in which the stream then goes on.
+    batches are merged into a new folder, in which the stream then goes on. Files hold a bounded
+    number of readings, and each of three micro-batches takes a third of them.
     """
     out, ck = _folders(spark, "compact_stream_results")
     landing = f"{run_folder(spark, 'landing')}/temperature_readings"
     readings = temperature(spark, root)
+    files_a_batch = 1 + readings.count() // (6 * READINGS_PER_FILE)
     for delivery in (0, 1):
         part = readings.where(F.pmod(F.xxhash64("station", "date"), F.lit(2)) == delivery)
-        part.repartition(3).write.mode("append").parquet(landing)
-        SA.start_monthly_temperature(spark, landing, out, ck, max_files_per_trigger=1)
+        part.repartition(3 * files_a_batch).write.mode("append").parquet(landing)
+        SA.start_monthly_temperature(spark, landing, out, ck, max_files_per_trigger=files_a_batch)
         compacted = f"{out}-{delivery}"
         SA.compact_result(spark, out, compacted, "monthly_temperature")
         out = compacted

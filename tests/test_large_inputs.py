@@ -31,3 +31,9 @@ def test_similar_days_in_slices_of_stations(monkeypatch, readings):
     whole = found()
     monkeypatch.setattr(network, "STATIONS_AT_ONCE", 1)
     assert whole and found() == whole
+
+
+def test_compaction_with_many_files(monkeypatch, spark, data_dir):
+    whole = sorted(map(tuple, streaming.stream_monthly_temperature(spark, f"{data_dir}/sf0.001").collect()))
+    monkeypatch.setattr(streaming, "READINGS_PER_FILE", 500)
+    assert sorted(map(tuple, streaming.compact_stream_results(spark, f"{data_dir}/sf0.001").collect())) == whole
