@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 READING_KEY = ["station", "date", "time"]
+ROWS_PER_PART = 1_000_000
 
 
 def drop_exact_repeats(df: DataFrame) -> DataFrame:
-    """One row per distinct full row; nulls compare equal."""
-    return df.dropDuplicates()
+    """One row per distinct full row; nulls compare equal.
+
+    Most rows differ, so dropping repeats before the shuffle would only hold each task's
+    whole input in memory. Equal rows are brought together first, in parts of bounded size.
+    """
+    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), df.count() // ROWS_PER_PART)
+    return df.repartition(parts, *df.columns).dropDuplicates()
 
 
 def latest_versions(r: DataFrame, keys: list[str] = READING_KEY) -> DataFrame:

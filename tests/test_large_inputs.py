@@ -33,6 +33,12 @@ def test_similar_days_in_slices_of_stations(monkeypatch, readings):
     assert whole and found() == whole
 
 
+def test_repeats_are_dropped_after_the_shuffle(readings):
+    rows = drop_exact_repeats(readings([("A", "2000-01-01", 1.0)] * 3 + [("A", "2000-01-01", None)] * 2))
+    text = plan(rows)
+    assert rows.count() == 2 and text.index("Exchange") > text.rindex("Aggregate")
+
+
 def test_compaction_with_many_files(monkeypatch, spark, data_dir):
     whole = sorted(map(tuple, streaming.stream_monthly_temperature(spark, f"{data_dir}/sf0.001").collect()))
     monkeypatch.setattr(streaming, "READINGS_PER_FILE", 500)
