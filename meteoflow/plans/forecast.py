@@ -378,22 +378,14 @@ def reading_kernel_weights(t: DataFrame, stations: DataFrame, lat: float = DEFAU
     and the kernels' sum and product."""
     d = _date(date)
     km_bw, day_bw, hour_bw = bandwidths
-    h = history(t, stations, d)
-    h = h.withColumns(
-        {
-            "distance_km": haversine_km(F.lit(float(lat)), F.lit(float(lon)), F.col("lat"), F.col("lon")),
-            "day_gap": day_gap(date_lit(d), F.col("date")).cast("int"),
-            "_h": hour_of("time"),
-        }
-    )
+    # Distances are worked out once per station and the season's weight once per reading, before hours multiply the rows.
+    distance = haversine_km(F.lit(float(lat)), F.lit(float(lon)), F.col("lat"), F.col("lon"))
+    places = placed_stations(stations).select("station", distance.alias("distance_km"), gaussian(distance, km_bw).alias("k_distance"))
+    gap = day_gap(date_lit(d), F.col("date")).cast("int")
+    h = before(with_value(t), d).select("station", "date", "time", "value", gap.alias("day_gap"), gaussian(gap, day_bw).alias("k_day"),
+                                        hour_of("time").alias("_h")).join(places, "station")
     h = h.withColumn("hour", F.explode(F.array(*[F.lit(x) for x in target_hours(hours)])))
-    h = h.withColumns(
-        {
-            "hour_gap": hour_gap(F.col("hour"), F.col("_h")).cast("int"),
-            "k_distance": gaussian(F.col("distance_km"), km_bw),
-            "k_day": gaussian(F.col("day_gap"), day_bw),
-        }
-    ).withColumn("k_hour", gaussian(F.col("hour_gap"), hour_bw))
+    h = h.withColumn("hour_gap", hour_gap(F.col("hour"), F.col("_h")).cast("int")).withColumn("k_hour", gaussian(F.col("hour_gap"), hour_bw))
     return h.select(
         "station", "date", "time", "value", F.col("hour").cast("int"), "distance_km", "day_gap", "hour_gap",
         "k_distance", "k_day", "k_hour",

@@ -39,6 +39,11 @@ def test_repeats_are_dropped_after_the_shuffle(readings):
     assert rows.count() == 2 and text.index("Exchange") > text.rindex("Aggregate")
 
 
+def test_season_is_weighed_before_hours_multiply_the_rows(readings, station_table):
+    text = plan(forecast.reading_kernel_weights(readings([("A", "2000-01-01", 1.0)]), station_table([("A", 60.0, 15.0)])))
+    assert "EXP(" in text[text.index("Generate"):]
+
+
 def test_compaction_with_many_files(monkeypatch, spark, data_dir):
     whole = sorted(map(tuple, streaming.stream_monthly_temperature(spark, f"{data_dir}/sf0.001").collect()))
     monkeypatch.setattr(streaming, "READINGS_PER_FILE", 500)
