@@ -15,7 +15,7 @@ from meteoflow.jobs._tables import default_region, precipitation, region_station
 from meteoflow.session import run_folder
 from meteoflow.streaming import aggregates as SA
 from meteoflow.streaming import batches as SB
-from meteoflow.streaming.alerts import ALERTS, COOLING, alert_silent_stations, report_rain_cooling
+from meteoflow.streaming.alerts import ALERTS, alert_silent_stations, cooling_reports, report_rain_cooling
 from meteoflow.streaming.common import file_stream, landing_place
 from meteoflow.streaming.feed import delivery_times, end_of_feed, feed_in_order
 
@@ -107,7 +107,7 @@ def stream_rain_cooling(spark: SparkSession, root: str, deliveries: int = 3) ->
     for folder, readings in ((warmth, t), (rain, p)):
         end_of_feed(t.select(*readings.columns).union(p.select(*readings.columns))).write.mode("append").parquet(folder)
     run()
-    return spark.read.schema(COOLING).parquet(out)
+    return cooling_reports(spark, out)
 
 
 def stream_merge_reading_corrections(spark: SparkSession, root: str) -> DataFrame:

@@ -20,9 +20,10 @@ def with_copy_number(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).cast("int").alias("copies"))
 
 
-def read_copies(spark: SparkSession, path: str) -> DataFrame:
-    """The rows appended through :func:`with_copy_number`, as they were before it."""
-    once = spark.read.parquet(path).distinct()
+def read_copies(spark: SparkSession, path: str, before_batch: int | None = None) -> DataFrame:
+    """The rows appended through :func:`with_copy_number`, as they were before it; only those of earlier batches, if one is given."""
+    rows = spark.read.parquet(path)
+    once = (rows if before_batch is None else rows.where(F.col("batch_id") < before_batch)).distinct()
     return once.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies", "batch_id")
 
 
