@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meteoflow.jobs._tables import precipitation, raw_lines, temperature
 from meteoflow.jobs.loading import LOAD_TEMPERATURE_LINES_SQL
-from meteoflow.operators.dedupe import latest_versions
 from meteoflow.plans import quality as Q
 from meteoflow.plans.loading import load_readings_lines, quarantine_malformed_lines
 from meteoflow.schemas import TEMPERATURE_FILE
@@ -50,12 +49,14 @@ def apply_delivery(lines: DataFrame, table_dir: str, quarantine_dir: str) -> Dat
     """
     write_table(quarantine_malformed_lines(lines, [TEMPERATURE_FILE]), quarantine_dir)
     delivered = load_readings_lines(lines, TEMPERATURE_FILE)
-    # Reads the files there are now, also when the report is worked out later.
-    stored = lines.sparkSession.read.parquet(table_dir)
-    current = latest_versions(Q.in_delivered_months(stored, delivered))
-    compared = Q.compare_delivery(current, delivered)
+    spark = lines.sparkSession
+    stored = spark.read.parquet(table_dir)
+    # Written once, for the changes and for the report, which would each compare the whole delivery again.
+    beside = f"{run_folder(spark, 'delivery')}/compared"
+    write_table(Q.compare_delivery(Q.in_delivered_months(stored, delivered), delivered), beside)
+    compared = spark.read.parquet(beside)
     upsert_current_readings(Q.delivery_changes(compared), table_dir)
-    return Q.delivery_report(current, compared)
+    return Q.delivery_report(compared)
 
 
 def apply_temperature_delivery(spark: SparkSession, root: str) -> DataFrame:

@@ -75,8 +75,11 @@ def start_merge_corrections(spark: SparkSession, source_dir: str, table_dir: str
 
 
 def upsert_current_readings(updates: DataFrame, table_dir: str) -> None:
-    """Upserts ``updates`` into the current-readings table, from a batch job or a stream."""
-    latest_versions(updates, READING_KEY).write.mode("append").parquet(table_dir)
+    """Upserts ``updates`` into the current-readings table, from a batch job or a stream.
+
+    Most keys come once, so sorting the rows of each input file before the shuffle would only fill the disk.
+    """
+    latest_versions(updates.repartition(*READING_KEY), READING_KEY).write.mode("append").parquet(table_dir)
 
 
 def current_readings(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meteoflow.jobs import quality as JQ
 from meteoflow.plans import climate, forecast, model, neighbours, precipitation, regional, series
+from meteoflow.plans import quality as Q
 from meteoflow.schemas import TEMPERATURE_FILE
 from meteoflow.streaming.batches import current_readings, upsert_current_readings
 
@@ -120,3 +121,17 @@ def test_delivery_is_applied_once(spark, readings, scratch):
     assert [r[3:6] for r in rows(again)] == [(0, 0, 3)]
     assert sorted(rows(current_readings(spark, table))) == after
     assert spark.read.parquet(os.path.join(scratch, "bad1")).count() == 1
+
+
+@pytest.mark.parametrize("months_to_send", [0, 100])
+def test_delivery_report_reads_the_current_readings_once(spark, readings, scratch, monkeypatch, months_to_send):
+    # Made-up readings; station 1 has an older version, which must not count.
+    monkeypatch.setattr(Q, "MONTHS_TO_SEND", months_to_send)
+    readings([("1", "2000-01-01", 50.0, "12:00:00", "G", "2000-01-02 00:00:00"), ("1", "2000-01-01", 1.0, "12:00:00", "G", "2000-01-03 00:00:00"),
+              ("1", "2000-01-02", 2.0), ("1", "2000-02-01", 8.0), ("2", "2000-01-01", 7.0)]).write.parquet(os.path.join(scratch, "stored"))
+    stored = spark.read.parquet(os.path.join(scratch, "stored"))
+    delivered = spark.createDataFrame([(1, "1", dt.date(2000, 1, 1), "12:00:00", 4.0, "G"), (2, "1", dt.date(2000, 1, 9), "12:00:00", 6.0, "G"), (3, "3", dt.date(2000, 1, 1), "12:00:00", 5.0, "G")],
+                                      "line_id long, station string, date date, time string, value double, quality string")
+    report = Q.delivery_report(Q.compare_delivery(Q.in_delivered_months(stored, delivered), delivered))
+    assert sorted(rows(report)) == [("1", 2000, 1, 1, 1, 0, 1.5, 4.0), ("3", 2000, 1, 1, 0, 0, None, 5.0)]
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
