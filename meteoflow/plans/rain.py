monthly_snowfall: give rain its temperature in one shuffle

Symptom: Finding the temperature for each wet reading shuffled the temperature readings three times, over five times the size of the tables.
Evidence: On 0.10 GB of readings, 578 MB of shuffle data were written and 718 MB read, in five exchanges, six sort aggregates and seven sorts; 551 JVM CPU seconds a GB.
Fix: Readings and rain are partitioned once by station and calendar month, and a month's last twelve hours also go to the next month. The latest delivery of a moment is picked by the sort order there, not by an aggregate of its own.
Effect: at 1 GB of input CPU 1107 -> 673 s, shuffle 6.09 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.88 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 5047 -> 2304 s, shuffle 37.31 -> 10.75 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 5.33 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 671 -> 302 MB; with hot keys, at 1 GB of input CPU 1023 -> 623 s, shuffle 5.34 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.87 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -40,22 +40,22 @@ def rain_with_temperature(p: DataFrame, t: DataFrame) -> DataFrame:
     """(station, date, at, value, temperature, measured_at): every wet reading with the station's latest
     temperature at most twelve hours before it, null if there is none.
 
-    Both are put into half days. The latest temperature lies in the same half day or is
-    the last one of the half day before, which is handed on. So only readings
-    of one station and half day are sorted together, and none are paired.
+    Both are put into calendar months, and temperatures of a month's last twelve hours into the next month, too.
+    So only readings of one station and month are sorted together, and none are paired.
     """
-    half_day = 2 * F.unix_date(F.to_date("at")) + F.floor(F.hour("at") / 12)
-    # Of several readings for a moment the latest delivered counts, then the highest.
-    measured = _at_moments(t).groupBy("station", "at").agg(F.max(F.struct("loaded_at", "value"))["value"].alias("temperature")).select(
-        "station", half_day.alias("half_day"), F.struct(F.col("at").alias("measured_at"), "temperature").alias("latest"))
-    handed_on = measured.groupBy("station", (F.col("half_day") + 1).alias("half_day")).agg(F.max("latest").alias("latest"))
-    wet = _at_moments(p).where("value > 0").select("station", half_day.alias("half_day"), "at", "date", "value")
-    until = Window.partitionBy("station", "half_day").orderBy("order", F.col("at").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
-    met = measured.union(handed_on).unionByName(wet, allowMissingColumns=True).withColumn("order", F.coalesce("latest.measured_at", "at"))
-    latest = F.last("latest", ignorenulls=True).over(until)
-    near = F.col("at") <= F.col("latest.measured_at") + F.expr("INTERVAL 12 HOURS")
-    return met.withColumn("latest", latest).where("at is not null").select(
-        "station", "date", "at", "value", *(F.when(near, F.col(f"latest.{c}")).alias(c) for c in ("temperature", "measured_at")))
+    reach = F.expr("INTERVAL 12 HOURS")
+    month, reached = F.trunc("at", "month"), F.trunc(F.col("at") + reach, "month")
+    months = F.when(month == reached, F.array(month)).otherwise(F.array(month, reached))
+    measured = _at_moments(t).select("station", F.explode(months).alias("month"), "at", "loaded_at", F.col("value").alias("measured"))
+    wet = _at_moments(p).where("value > 0").select("station", month.alias("month"), "at", "value")
+    # The window's own columns are made after this shuffle, which moves each row once and without them.
+    met = measured.unionByName(wet, allowMissingColumns=True).repartition("station", "month")
+    # Of several readings for a moment the latest delivered counts, then the highest. Rain, which has a value, comes after them.
+    until = Window.partitionBy("station", "month").orderBy("at", F.asc_nulls_first("value"), "loaded_at", "measured").rowsBetween(Window.unboundedPreceding, 0)
+    latest = {"temperature": F.col("measured"), "measured_at": F.when(F.col("value").isNull(), F.col("at"))}
+    near = F.col("at") <= F.col("measured_at") + reach
+    return met.withColumns({name: F.last(c, ignorenulls=True).over(until) for name, c in latest.items()}).where("value is not null").select(
+        "station", F.to_date("at").alias("date"), "at", "value", *(F.when(near, F.col(name)).alias(name) for name in latest))
 
 
 def monthly_snowfall(wet: DataFrame, snow_limit: float = 1.0) -> DataFrame:

@@ -44,6 +44,11 @@ def test_season_is_weighed_before_hours_multiply_the_rows(readings, station_tabl
     assert "EXP(" in text[text.index("Generate"):]
 
 
+def test_readings_meet_rain_in_one_shuffle(readings):
+    one = readings([("A", "2000-01-01", 1.0)])
+    assert plan(rain.rain_with_temperature(one, one)).count("Exchange") == 1
+
+
 def test_compaction_with_many_files(monkeypatch, spark, data_dir):
     whole = sorted(map(tuple, streaming.stream_monthly_temperature(spark, f"{data_dir}/sf0.001").collect()))
     monkeypatch.setattr(streaming, "READINGS_PER_FILE", 500)

@@ -35,6 +35,17 @@ def test_rain_takes_the_latest_temperature_before_it(readings):
         ("A", 1999, 12, 0.0, 0.0, 7.0), ("A", 2000, 1, 8.0, 2.5, 2.0), ("C", 2000, 1, 0.0, 0.0, 0.5)]
 
 
+def test_rain_takes_a_temperature_of_the_month_before(readings):
+    t = readings([("A", "1999-12-31", 1.0, "12:00:00"), ("B", "1999-12-31", 1.0, "11:59:59"), (None, "1999-12-31", 5.0, "23:00:00"), (None, "1999-12-31", 5.0, "23:00:00"),
+                  ("A", "2000-01-31", 7.0, "20:00:00"), ("A", "2000-02-01", 2.0, "01:00:00"), ("A", "2000-02-01", 3.0, "1 am"), ("A", "2000-02-01", math.inf, "02:00:00")])
+    p = readings([(s, "2000-01-01", 1.0, "00:00:00") for s in ("A", "B", None, None)] + [("A", "2000-02-01", v, time) for v, time in ((1.0, "00:30:00"), (2.0, "03:00:00"), (math.nan, "03:00:00"))])
+    found = sorted((r.station or "", r.date.isoformat(), r.value, r.temperature, r.measured_at and r.measured_at.isoformat(" ")) for r in rain.rain_with_temperature(p, t).collect())
+    assert found == [
+        ("", "2000-01-01", 1.0, 5.0, "1999-12-31 23:00:00"), ("", "2000-01-01", 1.0, 5.0, "1999-12-31 23:00:00"), ("A", "2000-01-01", 1.0, 1.0, "1999-12-31 12:00:00"),
+        ("A", "2000-02-01", 1.0, 7.0, "2000-01-31 20:00:00"), ("A", "2000-02-01", 2.0, 2.0, "2000-02-01 01:00:00"), ("B", "2000-01-01", 1.0, None, None)]
+    assert rain.rain_with_temperature(p.limit(0), t).count() == 0 and rain.rain_with_temperature(p, t.limit(0)).where("temperature is null").count() == 6
+
+
 def distance(a, b):
     (p, l), (q, m) = ([math.radians(x) for x in place] for place in (a, b))
     return 2 * 6367 * math.asin(math.sqrt(min(1, math.sin((q - p) / 2) ** 2 + math.cos(p) * math.cos(q) * math.sin((m - l) / 2) ** 2)))
